@@ -273,3 +273,155 @@ def compare_gold_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     a = ensure_gold(spark, source_dir, "main")
     b = ensure_gold(spark, source_dir, "second")
     return quality.compare_datasets(a, b)
+
+
+# Models -----------------------------------------------------------------------------
+
+
+def assemble_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerline.operators import models
+
+    return models.features_as_array(models.assemble_features(ensure_gold(spark, source_dir)))
+
+
+def keyed_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerline.plans import modeling
+
+    return modeling.keyed_rows(ensure_gold(spark, source_dir)).select("invoice_line_id", "date", "sale_dollars", "is_train")
+
+
+def split_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerline.plans import modeling
+
+    rows = modeling.keyed_rows(ensure_gold(spark, source_dir))
+    return rows.agg(
+        F.count_if(F.col("is_train")).alias("train_records"),
+        F.count_if(~F.col("is_train")).alias("test_records"),
+    )
+
+
+def linear_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerline.plans import modeling
+
+    _, fit = modeling.keyed_linear(ensure_gold(spark, source_dir))
+    return modeling.coefficients_frame(spark, fit)
+
+
+def linear_holdout_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerline.operators import models
+    from ledgerline.plans import modeling
+
+    rows, fit = modeling.keyed_linear(ensure_gold(spark, source_dir))
+    return models.split_report(models.predict(fit, rows))
+
+
+def linear_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerline.operators import models
+    from ledgerline.plans import modeling
+
+    rows, fit = modeling.keyed_linear(ensure_gold(spark, source_dir))
+    return (
+        models.predict(fit, rows.where(~F.col("is_train")))
+        .withColumn("residual", F.col("sale_dollars") - F.col("prediction"))
+        .select("invoice_line_id", "date", "sale_dollars", "prediction", "residual")
+    )
+
+
+def linear_feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerline.operators import models
+    from ledgerline.plans import modeling
+
+    rows, fit = modeling.keyed_linear(ensure_gold(spark, source_dir))
+    return models.standardized_weights(rows.where(F.col("is_train")), fit)
+
+
+def run_linear(spark: SparkSession, source_dir: str, gold_label: str = "main") -> DataFrame:
+    from ledgerline.plans import modeling
+
+    ws = workspace(spark, source_dir)
+    result = modeling.linear_job(ensure_gold(spark, source_dir, gold_label))
+    return modeling.save_report(result.report, ws.report("model_linear"))
+
+
+def run_gbt(spark: SparkSession, source_dir: str, mode: str = "subset", min_year: int = 2022) -> DataFrame:
+    from ledgerline.plans import modeling
+
+    ws = workspace(spark, source_dir)
+    result = modeling.gbt_job(ensure_gold(spark, source_dir), mode=mode, min_year=min_year)
+    return modeling.save_report(result.report, ws.report(f"model_gbt_{'subset' if mode == 'subset' else 'full'}"))
+
+
+def run_gbt_subset(spark: SparkSession, source_dir: str) -> DataFrame:
+    return run_gbt(spark, source_dir, "subset", 2022)
+
+
+def run_gbt_full(spark: SparkSession, source_dir: str) -> DataFrame:
+    return run_gbt(spark, source_dir, "full")
+
+
+def gbt_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit the boosted trees as the subset job does, save the model, and describe its trees."""
+    from ledgerline.operators import clean as c
+    from ledgerline.operators import models
+    from ledgerline.plans import modeling
+
+    ws = workspace(spark, source_dir)
+    rows = modeling._split_rows(c.since_year(ensure_gold(spark, source_dir), 2022), 42)
+    model = models.fit_gbt(rows.where(F.col("is_train")))
+    path = ws.path("models", "gbt_subset")
+    model.write().overwrite().save(path)
+    trees = [
+        (i, float(w), int(t.numNodes), int(t.depth), path)
+        for i, (t, w) in enumerate(zip(model.trees, model.treeWeights))
+    ]
+    return spark.createDataFrame(trees, "tree INT, weight DOUBLE, nodes INT, depth INT, model_path STRING")
+
+
+def gbt_feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerline.operators import models
+    from ledgerline.plans import modeling
+
+    result = modeling.gbt_job(ensure_gold(spark, source_dir), mode="subset", min_year=2022)
+    rows = spark.createDataFrame(models.importance_rows(result.model), "feature STRING, _pos INT, importance DOUBLE")
+    return models.rank_rows(rows, F.col("importance")).select("feature", "importance", "rank")
+
+
+def export_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerline.plans import modeling
+
+    ws = workspace(spark, source_dir)
+    result = modeling.linear_job(ensure_gold(spark, source_dir))
+    modeling.save_report(result.report, ws.report("model_linear"))
+    return modeling.export_predictions(result, ws.path("predictions", "linear"))
+
+
+def export_gbt_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerline.plans import modeling
+
+    ws = workspace(spark, source_dir)
+    result = modeling.gbt_job(ensure_gold(spark, source_dir), mode="subset", min_year=2022)
+    modeling.save_report(result.report, ws.report("model_gbt_subset"))
+    return modeling.export_predictions(result, ws.path("predictions", "gbt_subset"))
+
+
+def large_ticket_classifier(spark: SparkSession, source_dir: str, threshold: float = 300.0) -> DataFrame:
+    from ledgerline.operators import models
+    from ledgerline.plans import modeling
+
+    rows = modeling.keyed_rows(ensure_gold(spark, source_dir)).withColumn(
+        "label", F.when(F.col("sale_dollars") > F.lit(threshold), 1.0).otherwise(0.0)
+    ).persist()
+    fit = models.fit_logistic(rows.where(F.col("is_train")))
+    scored = models.classify(fit, rows)
+    return models.classification_report(scored)
+
+
+def sales_anomalies(spark: SparkSession, source_dir: str, threshold: float = 3.0) -> DataFrame:
+    from ledgerline.operators import models
+    from ledgerline.plans import modeling
+
+    rows, fit = modeling.keyed_linear(ensure_gold(spark, source_dir))
+    flagged = models.residual_zscores(models.predict(fit, rows), "store_number", threshold)
+    return flagged.select(
+        "invoice_line_id", "store_number", "item_number", "date", "sale_dollars", "prediction", "residual", "z"
+    )

@@ -2,7 +2,8 @@
 
 The root is the session's ``ledgerline.work.dir`` setting, else a folder
 inside ``spark.checkpoint.dir``, the shared folder a cluster names for
-lineage cuts. Datasets derived from one source folder live under a key made
+lineage cuts, else one inside the session's table warehouse
+(``spark.sql.warehouse.dir``). Datasets derived from one source folder live under a key made
 from that folder's path and the size and time stamp of its files, so a
 changed source never reuses stale outputs.
 """
@@ -37,12 +38,15 @@ def work_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     ckpt = checkpoint_dir(spark)
-    if not ckpt:
+    if ckpt:
+        return storage.join(ckpt, "ledgerline")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not warehouse:
         raise RuntimeError(
             "no work folder: set spark.checkpoint.dir to a shared folder "
             f"(or {WORK_DIR_KEY}) before running ledger jobs"
         )
-    return storage.join(ckpt, "ledgerline")
+    return storage.join(warehouse, "ledgerline")
 
 
 def source_key(spark: SparkSession, source_dir: str, tables: tuple[str, ...] = ("invoice_lines",)) -> str:
