@@ -425,3 +425,132 @@ def sales_anomalies(spark: SparkSession, source_dir: str, threshold: float = 3.0
     return flagged.select(
         "invoice_line_id", "store_number", "item_number", "date", "sale_dollars", "prediction", "residual", "z"
     )
+
+
+# Export check and the whole chain ------------------------------------------------------
+
+
+def validate_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerline.plans import checks
+
+    ensure_bronze(spark, source_dir)
+    return checks.validate_export(spark, _lines(spark, source_dir), workspace(spark, source_dir).bronze)
+
+
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerline.plans.refresh import full_refresh as chain
+
+    return chain(spark, source_dir, label="refresh")
+
+
+# Line changes ---------------------------------------------------------------------------
+
+
+def _revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tables.revisions(spark, source_dir)
+
+
+def _changes_workspace(spark: SparkSession, source_dir: str) -> Workspace:
+    return Workspace(spark, source_dir, ("invoice_lines", "invoice_line_revisions"))
+
+
+def deliveries_glob(source_dir: str) -> str:
+    """Delivery files of the change table: the table itself and any later files beside it."""
+    return storage.join(source_dir, "invoice_line_revisions*.parquet")
+
+
+def apply_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerline.operators import revisions
+
+    return revisions.apply_revisions(_lines(spark, source_dir), _revisions(spark, source_dir))
+
+
+def revision_lag_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerline.operators import revisions
+
+    return revisions.revision_lag_stats(_revisions(spark, source_dir), _lines(spark, source_dir))
+
+
+def merge_revisions_into_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the delivered changes into a gold copy kept for incremental upkeep."""
+    from ledgerline.plans import incremental
+
+    ws = _changes_workspace(spark, source_dir)
+    ensure_gold(spark, source_dir, "merged")
+    path = workspace(spark, source_dir).gold("merged")
+    incremental.merge_revisions_into_gold(spark, path, _revisions(spark, source_dir), ws.path("merge"))
+    return layers.read_gold(spark, path)
+
+
+def refresh_gold_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the touched months of a gold copy kept for month refreshes."""
+    from ledgerline.plans import incremental
+
+    ws = _changes_workspace(spark, source_dir)
+    ensure_gold(spark, source_dir, "refreshed")
+    path = workspace(spark, source_dir).gold("refreshed")
+    incremental.refresh_gold_months(spark, path, _lines(spark, source_dir), _revisions(spark, source_dir), ws.path("refresh"))
+    return layers.read_gold(spark, path)
+
+
+def score_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerline.operators import models, revisions
+    from ledgerline.plans import modeling
+
+    _, fit = modeling.keyed_linear(ensure_gold(spark, source_dir))
+    upserts = revisions.valid_upserts(_revisions(spark, source_dir))
+    featured = clean.add_gold_features(upserts).where(models.usable())
+    return models.predict(fit, featured).select("revision_id", "invoice_line_id", "sale_dollars", "prediction")
+
+
+def _stream_paths(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
+    ws = Workspace(spark, source_dir, ("invoice_line_revisions",))
+    return ws.path("streams", name), ws.checkpoint(name)
+
+
+def land_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land deliveries into the bronze change log, exactly once; record the highest id landed."""
+    import json
+
+    from ledgerline.streaming import revisions as streams
+
+    log, ckpt = _stream_paths(spark, source_dir, "revision_log")
+    landed = streams.land_stream(spark, deliveries_glob(source_dir), log, ckpt)
+    top = landed.agg(F.max("revision_id")).first()[0]
+    storage.write_text(spark, log + "_state.json", json.dumps({"max_revision_id": top}))
+    return landed
+
+
+def stream_dedupe_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerline.streaming import revisions as streams
+
+    sink, ckpt = _stream_paths(spark, source_dir, "unique_revisions")
+    return streams.dedupe_stream(spark, deliveries_glob(source_dir), sink, ckpt)
+
+
+def stream_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerline.streaming import revisions as streams
+
+    sink, ckpt = _stream_paths(spark, source_dir, "monthly_totals")
+    return streams.monthly_totals_stream(spark, deliveries_glob(source_dir), sink, ckpt)
+
+
+def stream_delivery_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerline.streaming import revisions as streams
+
+    sink, ckpt = _stream_paths(spark, source_dir, "delivery_daily_counts")
+    return streams.delivery_daily_counts_stream(spark, deliveries_glob(source_dir), sink, ckpt)
+
+
+def stream_gold_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerline.streaming import revisions as streams
+
+    sink, ckpt = _stream_paths(spark, source_dir, "gold_lines")
+    return streams.gold_lines_stream(spark, deliveries_glob(source_dir), sink, ckpt)
+
+
+def stream_late_window_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerline.streaming import revisions as streams
+
+    sink, ckpt = _stream_paths(spark, source_dir, "late_window_totals")
+    return streams.late_window_totals_stream(spark, deliveries_glob(source_dir), sink, ckpt)
