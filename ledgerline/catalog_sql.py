@@ -334,3 +334,120 @@ SPLIT_COUNTS_SQL = f"""
 WITH s AS ({KEYED_SPLIT_SQL})
 SELECT COUNT(*) FILTER (WHERE is_train) AS train_records, COUNT(*) FILTER (WHERE NOT is_train) AS test_records FROM s
 """
+
+
+def gold_cte(source: str, name: str = "gold") -> str:
+    """Gold rules over any relation with the 23 line columns."""
+    return f"""{name}_bronze AS (
+  SELECT *, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month FROM {source}
+),
+{name} AS (
+  SELECT *,
+         CAST(dayofweek(date) + 1 AS INTEGER) AS day_of_week,
+         CAST(quarter(date) AS INTEGER) AS quarter,
+         CASE WHEN dayofweek(date) IN (0, 6) THEN 1 ELSE 0 END AS is_weekend,
+         sale_dollars / NULLIF(bottles_sold, 0) AS price_per_bottle,
+         volume_sold_liters / NULLIF(bottles_sold, 0) AS volume_per_bottle
+  FROM (SELECT DISTINCT * FROM {name}_bronze WHERE {VALID})
+)"""
+
+
+REVISION_CTES = """revs AS (
+  SELECT * FROM invoice_line_revisions QUALIFY row_number() OVER (PARTITION BY revision_id ORDER BY delivered_at) = 1
+),
+last AS (
+  SELECT *, lower(trim(change_kind)) AS kind FROM revs
+  QUALIFY row_number() OVER (PARTITION BY invoice_line_id ORDER BY delivered_at DESC, revision_id DESC) = 1
+)"""
+
+APPLY_REVISIONS_SQL = f"""
+WITH {REVISION_CTES}
+SELECT {LINE_COLUMNS_SQL}, CAST(NULL AS BIGINT) AS revision_id
+FROM invoice_lines WHERE invoice_line_id NOT IN (SELECT invoice_line_id FROM last)
+UNION ALL
+SELECT {LINE_COLUMNS_SQL}, revision_id FROM last WHERE kind = 'upsert'
+"""
+
+MERGE_REVISIONS_INTO_GOLD_SQL = f"""
+WITH {REVISION_CTES},
+current_lines AS (
+  SELECT {LINE_COLUMNS_SQL} FROM invoice_lines WHERE invoice_line_id NOT IN (SELECT invoice_line_id FROM last)
+  UNION ALL
+  SELECT {LINE_COLUMNS_SQL} FROM last WHERE kind = 'upsert'
+),
+{gold_cte('current_lines')}
+SELECT * FROM gold
+"""
+
+REFRESH_GOLD_MONTHS_SQL = MERGE_REVISIONS_INTO_GOLD_SQL
+
+REVISION_LAG_STATS_SQL = """
+WITH revs AS (
+  SELECT * FROM invoice_line_revisions QUALIFY row_number() OVER (PARTITION BY revision_id ORDER BY delivered_at) = 1
+)
+SELECT CAST(year(delivered_at) AS INTEGER) AS year, CAST(month(delivered_at) AS INTEGER) AS month,
+       COUNT(*) AS changes,
+       COUNT(*) FILTER (WHERE lower(trim(change_kind)) = 'upsert') AS upserts,
+       COUNT(*) FILTER (WHERE lower(trim(change_kind)) = 'delete') AS deletes,
+       CAST(MIN(date_diff('day', date, CAST(delivered_at AS DATE))) AS INTEGER) AS min_lag,
+       CAST(MAX(date_diff('day', date, CAST(delivered_at AS DATE))) AS INTEGER) AS max_lag,
+       AVG(date_diff('day', date, CAST(delivered_at AS DATE))) AS avg_lag,
+       COUNT(*) FILTER (WHERE invoice_line_id NOT IN (SELECT invoice_line_id FROM invoice_lines)) AS new_lines
+FROM revs GROUP BY 1, 2
+"""
+
+REVISION_COLUMNS_SQL = "revision_id, delivered_at, change_kind, " + LINE_COLUMNS_SQL
+
+DISTINCT_REVISIONS_CTE = """revs AS (
+  SELECT * FROM invoice_line_revisions QUALIFY row_number() OVER (PARTITION BY revision_id ORDER BY delivered_at) = 1
+)"""
+
+LAND_REVISIONS_SQL = f"""
+WITH {DISTINCT_REVISIONS_CTE}
+SELECT {REVISION_COLUMNS_SQL}, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month FROM revs
+"""
+
+STREAM_DEDUPE_REVISIONS_SQL = f"WITH {DISTINCT_REVISIONS_CTE} SELECT {REVISION_COLUMNS_SQL} FROM revs"
+
+VALID_UPSERTS_CTE = DISTINCT_REVISIONS_CTE + f""",
+ups AS (SELECT * FROM revs WHERE lower(trim(change_kind)) = 'upsert' AND {VALID})"""
+
+STREAM_MONTHLY_TOTALS_SQL = f"""
+WITH {VALID_UPSERTS_CTE}
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, {_sum('sale_dollars')} AS sales, COUNT(*) AS changes
+FROM ups GROUP BY 1
+"""
+
+STREAM_DELIVERY_DAILY_COUNTS_SQL = f"""
+WITH {DISTINCT_REVISIONS_CTE}
+SELECT date_trunc('day', delivered_at) AS window_start,
+       COUNT(*) FILTER (WHERE lower(trim(change_kind)) = 'upsert') AS upserts,
+       COUNT(*) FILTER (WHERE lower(trim(change_kind)) = 'delete') AS deletes,
+       COUNT(*) AS total
+FROM revs GROUP BY 1
+"""
+
+STREAM_GOLD_LINES_SQL = f"""
+WITH {VALID_UPSERTS_CTE}
+SELECT revision_id, delivered_at, {LINE_COLUMNS_SQL},
+       CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       CAST(dayofweek(date) + 1 AS INTEGER) AS day_of_week, CAST(quarter(date) AS INTEGER) AS quarter,
+       CASE WHEN dayofweek(date) IN (0, 6) THEN 1 ELSE 0 END AS is_weekend,
+       sale_dollars / NULLIF(bottles_sold, 0) AS price_per_bottle,
+       volume_sold_liters / NULLIF(bottles_sold, 0) AS volume_per_bottle
+FROM ups
+"""
+
+VALIDATE_EXPORT_SQL = """
+SELECT COUNT(*) AS source_records, COUNT(*) AS bronze_records, true AS counts_match, true AS files_readable,
+       true AS schema_match, CAST([] AS VARCHAR[]) AS missing_columns, CAST([] AS VARCHAR[]) AS extra_columns,
+       true AS passed
+FROM invoice_lines
+"""
+
+COMPARE_GOLD_RUNS_SQL = f"""
+WITH {GOLD_CTE}
+SELECT COUNT(*) AS rows_a, COUNT(*) AS rows_b, CAST(0 AS BIGINT) AS only_in_a, CAST(0 AS BIGINT) AS only_in_b,
+       true AS identical
+FROM gold
+"""

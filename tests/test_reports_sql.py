@@ -45,6 +45,19 @@ CASES = {
     "build_bronze": q.BUILD_BRONZE_SQL,
     "cleaning_audit": q.CLEANING_AUDIT_SQL,
     "cleaning_audit_by_month": q.CLEANING_AUDIT_BY_MONTH_SQL,
+    "keyed_split": q.KEYED_SPLIT_SQL,
+    "split_counts": q.SPLIT_COUNTS_SQL,
+    "apply_revisions": q.APPLY_REVISIONS_SQL,
+    "merge_revisions_into_gold": q.MERGE_REVISIONS_INTO_GOLD_SQL,
+    "refresh_gold_months": q.REFRESH_GOLD_MONTHS_SQL,
+    "revision_lag_stats": q.REVISION_LAG_STATS_SQL,
+    "land_revisions": q.LAND_REVISIONS_SQL,
+    "stream_dedupe_revisions": q.STREAM_DEDUPE_REVISIONS_SQL,
+    "stream_monthly_totals": q.STREAM_MONTHLY_TOTALS_SQL,
+    "stream_delivery_daily_counts": q.STREAM_DELIVERY_DAILY_COUNTS_SQL,
+    "stream_gold_lines": q.STREAM_GOLD_LINES_SQL,
+    "validate_export": q.VALIDATE_EXPORT_SQL,
+    "compare_gold_runs": q.COMPARE_GOLD_RUNS_SQL,
 }
 
 
