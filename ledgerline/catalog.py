@@ -554,3 +554,18 @@ def stream_late_window_totals(spark: SparkSession, source_dir: str) -> DataFrame
 
     sink, ckpt = _stream_paths(spark, source_dir, "late_window_totals")
     return streams.late_window_totals_stream(spark, deliveries_glob(source_dir), sink, ckpt)
+
+
+# Forecasts and grain-level regression ------------------------------------------------------
+
+
+def monthly_sales_forecast(spark: SparkSession, source_dir: str, by: str = "category", horizon: int = 6) -> DataFrame:
+    from ledgerline.operators import forecast
+
+    return forecast.forecast(ensure_gold(spark, source_dir), key=by, horizon=horizon)
+
+
+def store_item_date_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    from ledgerline.plans import modeling
+
+    return modeling.store_item_date_regression(ensure_gold(spark, source_dir))

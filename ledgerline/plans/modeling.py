@@ -143,3 +143,52 @@ def keyed_linear(gold: DataFrame) -> tuple[DataFrame, models.LinearFit]:
 def coefficients_frame(spark: SparkSession, fit: models.LinearFit) -> DataFrame:
     schema = "position INT, term STRING, coefficient DOUBLE"
     return spark.createDataFrame(models.coefficient_rows(fit), schema)
+
+
+GRAIN_FEATURES = ("bottles", "liters", "lines", "avg_retail", "day_of_week", "month_of_year", "is_weekend")
+
+
+def store_item_date_rows(gold: DataFrame) -> DataFrame:
+    """Gold rolled up to store, item and date, with features known at that grain."""
+    from ledgerline.functions import calendar
+    from ledgerline.functions.sums import exact_sum
+
+    daily = gold.where(F.col("date").isNotNull()).groupBy("store_number", "item_number", "date").agg(
+        exact_sum("sale_dollars").alias("sales"),
+        F.sum("bottles_sold").cast("double").alias("bottles"),
+        exact_sum("volume_sold_liters").alias("liters"),
+        F.count(F.lit(1)).cast("double").alias("lines"),
+        F.avg("state_bottle_retail").alias("avg_retail"),
+    )
+    return daily.withColumns(
+        {
+            "day_of_week": calendar.day_of_week("date").cast("double"),
+            "month_of_year": F.month("date").cast("double"),
+            "is_weekend": calendar.is_weekend("date").cast("double"),
+        }
+    )
+
+
+def store_item_date_regression(gold: DataFrame, seed: int = 42) -> DataFrame:
+    """One boosted-trees model of daily store-item sales; split keyed on (store, item, date)."""
+    rows = store_item_date_rows(gold)
+    rows = rows.where(models.usable(GRAIN_FEATURES) & F.col("sales").isNotNull() & ~F.isnan("sales"))
+    key = F.concat_ws("|", "store_number", "item_number", F.col("date").cast("string"))
+    rows = rows.withColumn("_key", key).withColumn("is_train", models.split_bucket("_key", seed) < 80).persist()
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GBTRegressor
+
+    assembler = VectorAssembler(inputCols=list(GRAIN_FEATURES), outputCol="features")
+    params = {**models.GBT_SETTINGS}
+    model = GBTRegressor(featuresCol="features", labelCol="sales", **params).fit(assembler.transform(rows.where("is_train")))
+    scored = model.transform(assembler.transform(rows)).drop("features")
+    r = models.split_report(scored, label="sales")
+    return r.select(
+        "train_records",
+        "test_records",
+        "r2_score",
+        "rmse",
+        "mae",
+        F.array(*[F.lit(f) for f in GRAIN_FEATURES]).alias("features_used"),
+        F.lit("Gradient Boosted Trees").alias("model_type"),
+    )
