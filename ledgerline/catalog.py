@@ -35,11 +35,22 @@ def ensure_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ensure_gold(spark: SparkSession, source_dir: str, label: str = "main") -> DataFrame:
+    """Gold of ``label``, built when absent.
+
+    A label other than 'main' is a working copy (for incremental upkeep or a
+    second run); it starts as a file-for-file copy of the main gold when that
+    exists, which needs no shuffle because every main file holds one month.
+    """
     ws = workspace(spark, source_dir)
     path = ws.gold(label)
     if not (storage.is_complete(spark, path) and storage.is_complete(spark, ws.report(f"gold_{label}"))):
-        bronze = ensure_bronze(spark, source_dir)
-        layers.build_gold(bronze, path, ws.report(f"gold_{label}"), label=label)
+        main = ws.gold("main")
+        if label != "main" and storage.is_complete(spark, main) and storage.is_complete(spark, ws.report("gold_main")):
+            sinks.write_partitioned(layers.read_gold(spark, main), path)
+            sinks.write_metrics(spark.read.json(ws.report("gold_main")), ws.report(f"gold_{label}"))
+        else:
+            bronze = ensure_bronze(spark, source_dir)
+            layers.build_gold(bronze, path, ws.report(f"gold_{label}"), label=label)
     return layers.read_gold(spark, path)
 
 
@@ -270,8 +281,11 @@ def gold_since_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def compare_gold_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold of the main run against a second, independent run over the same bronze."""
+    ws = workspace(spark, source_dir)
     a = ensure_gold(spark, source_dir, "main")
-    b = ensure_gold(spark, source_dir, "second")
+    if not storage.is_complete(spark, ws.gold("second")):
+        layers.build_gold(ensure_bronze(spark, source_dir), ws.gold("second"), ws.report("gold_second"), label="second")
+    b = layers.read_gold(spark, ws.gold("second"))
     return quality.compare_datasets(a, b)
 
 

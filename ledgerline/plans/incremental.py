@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import clean, revisions
+from ledgerline.operators.joins import small_side
 from ledgerline.plans import layers
 from ledgerline.sources import sinks, storage
 from ledgerline.sources.schemas import GOLD_COLUMNS, LINE_COLUMNS, REVISION_COLUMNS
@@ -38,10 +39,18 @@ def _in_months(months: list[tuple[int | None, int | None]]) -> Column:
 
 
 def _replace_partitions(spark: SparkSession, rows: DataFrame, gold_path: str, staging_root: str) -> None:
+    """Replace the months present in ``rows`` in gold.
+
+    The rows are first landed flat in a staging folder of this run (gold is
+    read by ``rows``, so it cannot be overwritten by the same write). Their
+    per-month counts, read from two integer columns of the staged copy, set
+    the file layout of the final write.
+    """
     staging = storage.join(staging_root, f"staging-{uuid.uuid4().hex}")
-    sinks.write_partitioned(rows.select(*GOLD_COLUMNS), staging)
-    staged = layers.read_gold(spark, staging)
-    sinks.write_partitioned(staged, gold_path, dynamic=True)
+    sinks.export_parquet(rows.select(*GOLD_COLUMNS), staging)
+    staged = spark.read.schema(layers.GOLD_SCHEMA).parquet(staging).select(*GOLD_COLUMNS)
+    counts = layers.month_counts(staged)
+    layers.write_gold_files(staged, gold_path, counts, dynamic=True, name="gold_months")
     storage.remove_own_folder(spark, staging)
 
 
@@ -66,7 +75,7 @@ def merge_revisions_into_gold(spark: SparkSession, gold_path: str, revs: DataFra
     """Upsert delivered changes into gold by line id; returns the recorded state."""
     gold = layers.read_gold(spark, gold_path)
     distinct = revisions.distinct_revisions(revs).persist()
-    ids = distinct.select("invoice_line_id").distinct()
+    ids = small_side(distinct.select("invoice_line_id").distinct())
     new_rows = changed_gold_rows(distinct).persist()
     old_months = gold.join(ids, "invoice_line_id", "left_semi").select("year", "month")
     months = _month_list(old_months.unionByName(new_rows.select("year", "month")))

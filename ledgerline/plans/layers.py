@@ -47,6 +47,20 @@ def bronze_rows(lines: DataFrame) -> DataFrame:
     return clean.add_calendar(lines)
 
 
+def rows_per_landed_file(df: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> int:
+    """File size bound for landing ``df``, in rows.
+
+    Large inputs have more partitions than cores and get the plain bound. A
+    small input read by fewer tasks than cores (one row group, say) is split
+    into about one file per core, so later scans use every core; the split
+    happens inside the writing task, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return rows_per_file
+    return max(1, min(rows_per_file, math.ceil(df.count() / cores)))
+
+
 def build_bronze(lines: DataFrame, path: str, report_path: str | None = None) -> dict:
     """Land ``lines`` at ``path`` as flat Parquet, replacing old contents.
 
@@ -60,7 +74,10 @@ def build_bronze(lines: DataFrame, path: str, report_path: str | None = None) ->
 
     read_obs = Observation("bronze_read")
     observed = lines.observe(read_obs, F.count(F.lit(1)).alias("rows"))
-    written = sinks.observed_write(bronze_rows(observed), "bronze_written", lambda d: sinks.export_parquet(d, path))
+    per_file = rows_per_landed_file(lines)
+    written = sinks.observed_write(
+        bronze_rows(observed), "bronze_written", lambda d: sinks.export_parquet(d, path, max_records_per_file=per_file)
+    )
     report = {
         "phase": "bronze",
         "output_path": path,
@@ -97,7 +114,7 @@ def _layout_bucket(counts, rows_per_file: int):
     total = sum(per_month.values()) or 1
     big = {k: v for k, v in per_month.items() if v > 1 and k[0] is not None}
     if not big:
-        return F.lit(0), total
+        return F.lit(0).cast("long"), total
     keys = []
     for (y, m), k in sorted(big.items()):
         keys += [F.lit(y * 100 + m), F.lit(k)]
@@ -107,6 +124,30 @@ def _layout_bucket(counts, rows_per_file: int):
     return F.pmod(F.xxhash64(*[F.col(c) for c in GOLD_COLUMNS]), k_expr.cast("long")), total
 
 
+def write_gold_files(
+    rows: DataFrame,
+    path: str,
+    counts: list[tuple[int | None, int | None, int]],
+    rows_per_file: int = ROWS_PER_FILE,
+    dynamic: bool = False,
+    name: str = "gold",
+) -> dict:
+    """Write gold rows partitioned by year and month with bounded files per month.
+
+    ``counts`` (rows per month, an upper bound is enough) sets each month's
+    bucket count; one exchange on (year, month, bucket) then puts each bucket
+    in one task, so the file count is the bucket count whatever the task
+    count. With ``dynamic`` only the months present in ``rows`` are replaced.
+    """
+    spark = rows.sparkSession
+    bucket, n_buckets = _layout_bucket(counts, rows_per_file)
+    total = sum(n for _, _, n in counts)
+    parallelism = spark.sparkContext.defaultParallelism
+    n_parts = max(1, min(n_buckets, max(parallelism, math.ceil(total / rows_per_file))))
+    laid_out = rows.withColumn("_bucket", bucket).repartition(n_parts, "year", "month", "_bucket").drop("_bucket")
+    return sinks.observed_write(laid_out, name, lambda d: sinks.write_partitioned(d, path, dynamic=dynamic))
+
+
 def build_gold(
     bronze: DataFrame,
     path: str,
@@ -127,10 +168,8 @@ def build_gold(
     bronze = bronze.select(*[f.name for f in BRONZE_SCHEMA.fields])
     counts = month_counts(bronze)
     records_read = sum(n for _, _, n in counts)
-    bucket, n_parts = _layout_bucket(counts, rows_per_file)
     rows = clean.gold_rows(bronze).select(*GOLD_COLUMNS)
-    laid_out = rows.withColumn("_bucket", bucket).repartition(n_parts, "year", "month", "_bucket").drop("_bucket")
-    written = sinks.observed_write(laid_out, f"gold_{label}", lambda d: sinks.write_partitioned(d, path))
+    written = write_gold_files(rows, path, counts, rows_per_file, name=f"gold_{label}")
     records_cleaned = int(written["rows"])
     audit = cleaning_audit_row(records_read, records_cleaned)
     report = {

@@ -14,9 +14,12 @@ def materialize_table(df: DataFrame, name: str, drop: Sequence[str] = ()) -> Non
         df.sparkSession.sql(f"DROP TABLE IF EXISTS {staging}")
 
 
-def export_parquet(df: DataFrame, path: str) -> None:
+def export_parquet(df: DataFrame, path: str, max_records_per_file: int | None = None) -> None:
     """Many Parquet files in one folder, replacing what the folder held."""
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", max_records_per_file)
+    writer.parquet(path)
 
 
 def write_partitioned(
