@@ -67,9 +67,23 @@ def keyed_split(df: DataFrame, key: str = "invoice_line_id", seed: int = 42, tra
     return df.withColumn("is_train", split_bucket(key, seed) < F.lit(train_pct))
 
 
+# Resolution of the per-row uniform draw.
+UNIFORM_STEPS = 1 << 30
+
+
+def row_uniform(df: DataFrame, seed: int = 42) -> Column:
+    """A seeded pseudo-random number in [0, 1) per row, from a hash of all its columns.
+
+    Unlike ``rand(seed)``, the draw does not depend on how rows are spread over
+    partitions or files, so a rerun on rewritten data gives the same split.
+    """
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
+    return F.pmod(h, F.lit(UNIFORM_STEPS)).cast("double") / F.lit(float(UNIFORM_STEPS))
+
+
 def random_split_flag(df: DataFrame, seed: int = 42, train_share: float = 0.8) -> DataFrame:
-    """Adds ``is_train`` from a seeded uniform draw per row, about ``train_share`` true."""
-    return df.withColumn("is_train", F.rand(seed) < F.lit(train_share))
+    """Adds ``is_train``: a seeded random draw per row, about ``train_share`` true."""
+    return df.withColumn("is_train", row_uniform(df, seed) < F.lit(train_share))
 
 
 # Linear least squares ----------------------------------------------------------

@@ -51,8 +51,8 @@ class JobResult:
 
 def _split_rows(gold: DataFrame, seed: int) -> DataFrame:
     rows = models.training_rows(gold, keep=models.ID_COLUMNS)
-    # The split flag is drawn once and kept with the rows, so the fit, the
-    # metrics and any export see the same sides.
+    # The split flag is a seeded hash of each row, so the fit, the metrics and
+    # any export see the same sides, on this run and every rerun.
     return models.random_split_flag(rows, seed).persist()
 
 

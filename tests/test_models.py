@@ -174,3 +174,14 @@ def test_assemble_features_drops_null_and_nan(spark, sf001):
     assert got.count() == models.training_rows(gold).count()
     first = got.first()
     assert len(first.features) == 7
+
+
+def test_random_split_survives_a_rewrite_of_gold(spark, sf001):
+    gold = catalog.ensure_gold(spark, sf001)
+    first = modeling.linear_job(gold).report.first()
+    again = modeling.linear_job(gold.repartition(5)).report.first()
+    assert (first.train_records, first.test_records) == (again.train_records, again.test_records)
+    assert first.rmse == pytest.approx(again.rmse, rel=1e-9)
+    share = first.test_records / (first.train_records + first.test_records)
+    n = first.train_records + first.test_records
+    assert abs(share - 0.2) <= 3 * np.sqrt(0.16 / n) + 1e-9
