@@ -82,7 +82,10 @@ def merge_revisions_into_gold(spark: SparkSession, gold_path: str, revs: DataFra
     if months:
         kept = gold.where(_in_months(months)).join(ids, "invoice_line_id", "left_anti")
         _replace_partitions(spark, kept.unionByName(new_rows), gold_path, work_path)
-    return _record_state(spark, storage.join(work_path, "merge_state.json"), distinct, months)
+    state = _record_state(spark, storage.join(work_path, "merge_state.json"), distinct, months)
+    new_rows.unpersist()
+    distinct.unpersist()
+    return state
 
 
 def refresh_gold_months(spark: SparkSession, gold_path: str, lines: DataFrame, revs: DataFrame, work_path: str) -> dict:
@@ -93,7 +96,9 @@ def refresh_gold_months(spark: SparkSession, gold_path: str, lines: DataFrame, r
         current = revisions.apply_revisions(lines, distinct).select(*LINE_COLUMNS)
         rebuilt = clean.gold_rows(layers.bronze_rows(current).where(_in_months(months)))
         _replace_partitions(spark, rebuilt, gold_path, work_path)
-    return _record_state(spark, storage.join(work_path, "refresh_state.json"), distinct, months)
+    state = _record_state(spark, storage.join(work_path, "refresh_state.json"), distinct, months)
+    distinct.unpersist()
+    return state
 
 
 def land_batch(batch: DataFrame, log_path: str) -> int:
