@@ -583,3 +583,22 @@ def store_item_date_regression(spark: SparkSession, source_dir: str) -> DataFram
     from ledgerline.plans import modeling
 
     return modeling.store_item_date_regression(ensure_gold(spark, source_dir))
+
+
+# Supplier, region, price and returns views ------------------------------------------------
+
+
+def vendor_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return totals.vendor_totals(ensure_gold(spark, source_dir))
+
+
+def county_month_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return totals.county_month_totals(ensure_gold(spark, source_dir))
+
+
+def item_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return totals.item_price_history(ensure_gold(spark, source_dir))
+
+
+def return_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return totals.return_lines(_lines(spark, source_dir))

@@ -451,3 +451,34 @@ SELECT COUNT(*) AS rows_a, COUNT(*) AS rows_b, CAST(0 AS BIGINT) AS only_in_a, C
        true AS identical
 FROM gold
 """
+
+VENDOR_TOTALS_SQL = f"""
+WITH {GOLD_CTE}
+SELECT vendor_number, {_sum('sale_dollars')} AS sales, SUM(bottles_sold)::BIGINT AS bottles, COUNT(*) AS tx,
+       COUNT(DISTINCT item_number) AS items
+FROM gold GROUP BY vendor_number
+"""
+
+COUNTY_MONTH_TOTALS_SQL = f"""
+WITH {GOLD_CTE}
+SELECT county, CAST(date_trunc('month', date) AS DATE) AS month, {_sum('sale_dollars')} AS sales, COUNT(*) AS tx
+FROM gold WHERE date IS NOT NULL GROUP BY 1, 2
+"""
+
+ITEM_PRICE_HISTORY_SQL = f"""
+WITH {GOLD_CTE}, m AS (
+  SELECT item_number, CAST(date_trunc('month', date) AS DATE) AS month,
+         ({_sum('state_bottle_retail')}) / COUNT(state_bottle_retail) AS avg_retail,
+         MIN(state_bottle_retail) AS min_retail, MAX(state_bottle_retail) AS max_retail, COUNT(*) AS lines
+  FROM gold WHERE date IS NOT NULL GROUP BY 1, 2
+)
+SELECT *, lag(avg_retail) OVER (PARTITION BY item_number ORDER BY month) AS prev_avg_retail,
+       avg_retail - lag(avg_retail) OVER (PARTITION BY item_number ORDER BY month) AS price_change
+FROM m
+"""
+
+RETURN_LINES_SQL = f"""
+SELECT store_number, CAST(date_trunc('month', date) AS DATE) AS month, COUNT(*) AS returned_lines,
+       CAST(-SUM(bottles_sold) AS BIGINT) AS returned_bottles, -({_sum('sale_dollars')}) AS refund_dollars
+FROM invoice_lines WHERE bottles_sold < 0 GROUP BY 1, 2
+"""

@@ -8,7 +8,7 @@ from ledgerline.functions.calendar import (
     year_month,
 )
 from ledgerline.functions.ratios import unit_price, unit_volume
-from ledgerline.functions.sums import exact_sum, total_order_desc
+from ledgerline.functions.sums import exact_avg, exact_sum, total_order_desc
 from ledgerline.functions.text import change_kind, city_key, category_code
 from ledgerline.functions.hashing import split_bucket
 
@@ -20,6 +20,7 @@ __all__ = [
     "year_month",
     "unit_price",
     "unit_volume",
+    "exact_avg",
     "exact_sum",
     "total_order_desc",
     "change_kind",

@@ -39,3 +39,8 @@ def exact_sum(x, scale: int = 6) -> Column:
 def total_order_desc(x) -> Column:
     """Descending order where NaN ranks above every number and null comes last."""
     return _c(x).desc_nulls_last()
+
+
+def exact_avg(x, scale: int = 6) -> Column:
+    """Mean of the non-null values from ``exact_sum``, so it does not depend on row order."""
+    return exact_sum(x, scale) / F.count(_c(x))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import calendar
-from ledgerline.functions.sums import exact_sum
+from ledgerline.functions.sums import exact_avg, exact_sum
 
 PREVIEW_COLUMNS = ("date", "store_number", "city", "category", "item_number", "sale_dollars", "bottles_sold")
 
@@ -247,3 +247,54 @@ def family_totals(gold: DataFrame, codes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("tx"),
         F.count_distinct("_code").alias("categories"),
     )
+
+
+def vendor_totals(gold: DataFrame) -> DataFrame:
+    """Sales, bottles, rows and distinct items per vendor number."""
+    return gold.groupBy("vendor_number").agg(
+        exact_sum("sale_dollars").alias("sales"),
+        F.sum("bottles_sold").alias("bottles"),
+        F.count(F.lit(1)).alias("tx"),
+        F.count_distinct("item_number").alias("items"),
+    )
+
+
+def county_month_totals(gold: DataFrame) -> DataFrame:
+    """Sales and rows per county (as stored) and calendar month; null dates left out."""
+    return (
+        gold.where(F.col("date").isNotNull())
+        .groupBy("county", calendar.month_start("date").alias("month"))
+        .agg(exact_sum("sale_dollars").alias("sales"), F.count(F.lit(1)).alias("tx"))
+    )
+
+
+def item_price_history(gold: DataFrame) -> DataFrame:
+    """Each item's unit retail price per month and its change from the item's previous month.
+
+    The window runs over one row per month of an item, so its size is bounded
+    by the calendar however many lines an item has.
+    """
+    monthly = (
+        gold.where(F.col("date").isNotNull())
+        .groupBy("item_number", calendar.month_start("date").alias("month"))
+        .agg(
+            exact_avg("state_bottle_retail").alias("avg_retail"),
+            F.min("state_bottle_retail").alias("min_retail"),
+            F.max("state_bottle_retail").alias("max_retail"),
+            F.count(F.lit(1)).alias("lines"),
+        )
+    )
+    prev = F.lag("avg_retail").over(Window.partitionBy("item_number").orderBy("month"))
+    return monthly.withColumn("prev_avg_retail", prev).withColumn(
+        "price_change", F.col("avg_retail") - F.col("prev_avg_retail")
+    )
+
+
+def return_lines(lines: DataFrame) -> DataFrame:
+    """Returns (negative quantities) per store and month: lines, bottles and dollars given back."""
+    returns = lines.where(F.col("bottles_sold") < 0)
+    return returns.groupBy("store_number", calendar.month_start("date").alias("month")).agg(
+        F.count(F.lit(1)).alias("returned_lines"),
+        (-F.sum("bottles_sold")).alias("returned_bottles"),
+        (-exact_sum("sale_dollars")).alias("refund_dollars"),
+    )

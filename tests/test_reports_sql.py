@@ -58,6 +58,10 @@ CASES = {
     "stream_gold_lines": q.STREAM_GOLD_LINES_SQL,
     "validate_export": q.VALIDATE_EXPORT_SQL,
     "compare_gold_runs": q.COMPARE_GOLD_RUNS_SQL,
+    "vendor_totals": q.VENDOR_TOTALS_SQL,
+    "county_month_totals": q.COUNTY_MONTH_TOTALS_SQL,
+    "item_price_history": q.ITEM_PRICE_HISTORY_SQL,
+    "return_lines": q.RETURN_LINES_SQL,
 }
 
 
