@@ -21,6 +21,14 @@ MEASURES = ("sale_dollars", "bottles_sold", "volume_sold_liters")
 GOLD_FEATURES = ("day_of_week", "quarter", "is_weekend", "price_per_bottle", "volume_per_bottle")
 
 
+PREVIEW_COLUMNS = ("date", "store_number", "city", "category", "item_number", "sale_dollars", "bottles_sold")
+
+
+def project(df: DataFrame, cols: Sequence[str] = PREVIEW_COLUMNS) -> DataFrame:
+    """Keep ``cols`` in that order (the preview columns by default)."""
+    return df.select(*cols)
+
+
 def measure_ok(name: str) -> Column:
     c = F.col(name)
     return c.isNotNull() & (c > 0)

@@ -86,6 +86,22 @@ def random_split_flag(df: DataFrame, seed: int = 42, train_share: float = 0.8) -
     return df.withColumn("is_train", row_uniform(df, seed) < F.lit(train_share))
 
 
+def train_test_split(
+    df: DataFrame, train: float = 0.8, seed: int = 42, key: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Disjoint train and test sides, about ``train`` and ``1 - train`` of the rows.
+
+    With ``key`` the side follows a hash of that column (rows sharing a key stay
+    together); without it, a seeded hash of the whole row. Either way the
+    split is the same on every run and layout.
+    """
+    if key is not None:
+        flagged = keyed_split(df, key=key, seed=seed, train_pct=round(train * 100))
+    else:
+        flagged = random_split_flag(df, seed, train)
+    return flagged.where(F.col("is_train")).drop("is_train"), flagged.where(~F.col("is_train")).drop("is_train")
+
+
 # Linear least squares ----------------------------------------------------------
 
 
@@ -191,6 +207,23 @@ def error_metrics(label: str = LABEL, prediction: str = "prediction", where: Col
     return [r2.alias("r2_score"), F.sqrt(mse).alias("rmse"), F.avg(F.when(cond, F.abs(e))).alias("mae")]
 
 
+def regression_metrics(scored: DataFrame, label: str = LABEL, prediction: str = "prediction") -> DataFrame:
+    """One row: R², RMSE and MAE of every row of ``scored``."""
+    return scored.agg(*error_metrics(label, prediction))
+
+
+def r2(scored: DataFrame, label: str = LABEL, prediction: str = "prediction") -> float | None:
+    return regression_metrics(scored, label, prediction).first()["r2_score"]
+
+
+def rmse(scored: DataFrame, label: str = LABEL, prediction: str = "prediction") -> float | None:
+    return regression_metrics(scored, label, prediction).first()["rmse"]
+
+
+def mae(scored: DataFrame, label: str = LABEL, prediction: str = "prediction") -> float | None:
+    return regression_metrics(scored, label, prediction).first()["mae"]
+
+
 def split_report(scored: DataFrame, label: str = LABEL) -> DataFrame:
     """One row: train and test sizes and held-out metrics, from one pass over ``scored``."""
     test = ~F.col("is_train")

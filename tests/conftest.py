@@ -35,6 +35,11 @@ def scratch():
 def spark(scratch):
     from ledgerline.session import local_session
 
-    s = local_session(cores=4, shuffle_partitions=4, checkpoint_dir=os.path.join(scratch, "checkpoints"))
+    s = local_session(
+        cores=4,
+        shuffle_partitions=4,
+        checkpoint_dir=os.path.join(scratch, "checkpoints"),
+        spark__sql__warehouse__dir=os.path.join(scratch, "warehouse"),
+    )
     yield s
     s.stop()
