@@ -118,17 +118,50 @@ def monthly_totals_stream(spark: SparkSession, source: str, sink: str, checkpoin
     return spark.read.parquet(sink).select("month", "sales", "changes")
 
 
+DAILY_COUNT_COLUMNS = ["window_start", "upserts", "deletes", "total"]
+
+
 def delivery_daily_counts_stream(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
-    """Records per delivery day in one-day event-time windows."""
+    """Records per delivery day in one-day event-time windows.
+
+    A day is written to the sink once, when the watermark closes its window
+    (append mode, exactly once through the file sink's commit log). The days
+    still open when the available deliveries run out are read from the
+    query's checkpointed state, so the returned table has every day.
+    """
     rows = unique_records(read_deliveries(spark, source))
     agg = rows.groupBy(F.window("event_time", "1 day").alias("w")).agg(
         F.count_if(_kind() == revisions.UPSERT).alias("upserts"),
         F.count_if(_kind() == revisions.DELETE).alias("deletes"),
         F.count(F.lit(1)).alias("total"),
     ).select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "upserts", "deletes", "total")
-    run_to_end(agg.writeStream.outputMode("update").foreachBatch(_snapshot_writer(sink)).option("checkpointLocation", checkpoint))
-    cols = ["window_start", "upserts", "deletes", "total"]
-    return _latest_per_key(spark, sink, ["window_start"], cols)
+    run_to_end(agg.writeStream.outputMode("append").format("parquet").option("path", sink).option("checkpointLocation", checkpoint))
+    closed = spark.read.parquet(sink).select(*DAILY_COUNT_COLUMNS)
+    return closed.unionByName(open_daily_windows(spark, checkpoint))
+
+
+def open_daily_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Windows of the daily counts not yet closed, from the latest committed state.
+
+    The state of a count aggregate holds the three counts in the order they
+    are declared; they are renamed by position.
+    """
+    for operator in range(4):
+        try:
+            state = spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
+        except Exception:
+            break
+        key = state.schema["key"].dataType
+        if "window" in key.fieldNames():
+            counts = F.col("value").cast("struct<upserts:bigint,deletes:bigint,total:bigint>")
+            return state.select(
+                F.col("key.window.start").cast("timestamp_ntz").alias("window_start"),
+                counts.upserts.alias("upserts"),
+                counts.deletes.alias("deletes"),
+                counts.total.alias("total"),
+            )
+    schema = "window_start timestamp_ntz, upserts bigint, deletes bigint, total bigint"
+    return spark.createDataFrame([], schema)
 
 
 def late_window_totals_stream(
