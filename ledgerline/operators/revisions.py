@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import change_kind
 from ledgerline.operators import clean
+from ledgerline.operators.joins import small_side
 from ledgerline.sources.schemas import LINE_COLUMNS, REVISION_COLUMNS
 
 UPSERT = "upsert"
@@ -30,7 +31,11 @@ def with_kind(revs: DataFrame) -> DataFrame:
 
 
 def last_changes(revs: DataFrame) -> DataFrame:
-    """The last change of every changed line: its revision columns plus ``_kind``."""
+    """The last change of every changed line: its revision columns plus ``_kind``.
+
+    Re-sent copies of a record are identical, so they need no removal first:
+    the maximum is the same record either way.
+    """
     payload = F.struct(*[F.col(c) for c in REVISION_COLUMNS])
     latest = (
         with_kind(revs)
@@ -46,8 +51,13 @@ def apply_revisions(lines: DataFrame, revs: DataFrame) -> DataFrame:
     Lines without a change keep all their rows (null ``revision_id``); a line
     whose last change is an upsert becomes that one row; a delete removes it.
     """
-    last = last_changes(distinct_revisions(revs))
-    unchanged = lines.join(last.select("invoice_line_id"), "invoice_line_id", "left_anti").select(
+    last = last_changes(revs)
+    # Any change replaces or removes all of a line's rows, so the lines kept as
+    # they are those whose id has no change record. Changed ids are few next to
+    # the lines: when their count is small they are broadcast and the lines are
+    # filtered where they are read, unshuffled.
+    changed_ids = small_side(revs.select("invoice_line_id").distinct())
+    unchanged = lines.join(changed_ids, "invoice_line_id", "left_anti").select(
         *LINE_COLUMNS, F.lit(None).cast("bigint").alias("revision_id")
     )
     upserted = last.where(F.col("_kind") == UPSERT).select(*LINE_COLUMNS, "revision_id")
@@ -62,7 +72,7 @@ def valid_upserts(revs: DataFrame) -> DataFrame:
 def touched_months(lines: DataFrame, revs: DataFrame) -> DataFrame:
     """(year, month) of the old and new date of every changed line; null dates are one month."""
     changed = distinct_revisions(revs).select("invoice_line_id", "date")
-    ids = changed.select("invoice_line_id").distinct()
+    ids = small_side(changed.select("invoice_line_id").distinct())
     old = lines.join(ids, "invoice_line_id", "left_semi").select("date")
     both = old.unionByName(changed.select("date"))
     return both.select(F.year("date").alias("year"), F.month("date").alias("month")).distinct()
@@ -70,8 +80,17 @@ def touched_months(lines: DataFrame, revs: DataFrame) -> DataFrame:
 
 def revision_lag_stats(revs: DataFrame, lines: DataFrame) -> DataFrame:
     """Per delivery month: changes by kind, days from sale to delivery, and lines new to the table."""
-    known = lines.select("invoice_line_id").distinct().withColumn("_known", F.lit(True))
-    r = with_kind(distinct_revisions(revs)).join(known, "invoice_line_id", "left")
+    unique = with_kind(distinct_revisions(revs))
+    # Only lines whose id was changed are looked up, so the lines table is
+    # filtered by the (size-checked) changed ids instead of shuffled whole.
+    changed_ids = small_side(unique.select("invoice_line_id").distinct())
+    known = (
+        lines.select("invoice_line_id")
+        .join(changed_ids, "invoice_line_id", "left_semi")
+        .distinct()
+        .withColumn("_known", F.lit(True))
+    )
+    r = unique.join(known, "invoice_line_id", "left")
     lag = F.datediff(F.to_date("delivered_at"), F.col("date"))
     return r.groupBy(
         F.year("delivered_at").alias("year"), F.month("delivered_at").alias("month")

@@ -66,7 +66,7 @@ def _record_state(spark: SparkSession, path: str, revs: DataFrame, months) -> di
 
 def changed_gold_rows(revs: DataFrame) -> DataFrame:
     """Gold rows of the lines whose last change is a valid upsert."""
-    last = revisions.last_changes(revisions.distinct_revisions(revs))
+    last = revisions.last_changes(revs)
     upserts = last.where(F.col("_kind") == revisions.UPSERT).select(*LINE_COLUMNS)
     return clean.gold_rows(layers.bronze_rows(upserts)).select(*GOLD_COLUMNS)
 
