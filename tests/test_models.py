@@ -159,13 +159,33 @@ def test_sales_anomalies_brute_force(spark, sf001, keyed):
     assert sorted(got.invoice_line_id) == expected
 
 
-def test_score_revisions_uses_keyed_model(spark, sf001):
-    coef = catalog.linear_coefficients(spark, sf001).orderBy("position").toPandas().coefficient.to_numpy()
-    scored = catalog.score_revisions(spark, sf001).toPandas()
-    assert scored.revision_id.is_unique
-    assert len(scored) > 0
-    assert np.isfinite(scored.prediction).all()
-    assert coef.shape == (8,)
+def test_score_revisions_brute_force(spark, data_dir):
+    import pandas as pd
+
+    src = f"{data_dir}/odd"
+    coef = catalog.linear_coefficients(spark, src).orderBy("position").toPandas().coefficient.to_numpy()
+    revs = pd.read_parquet(f"{src}/invoice_line_revisions.parquet").drop_duplicates("revision_id")
+    kind = revs.change_kind.str.strip().str.lower()
+    # pandas reads a NaN amount as invalid here while Spark keeps it; such rows
+    # then have a NaN unit price and are dropped by the feature rule either way.
+    valid = (revs.sale_dollars > 0) & (revs.bottles_sold > 0) & (revs.volume_sold_liters > 0)
+    r = revs[(kind == "upsert") & valid.fillna(False)].copy()
+    r = r[r.sale_dollars.notna() & r.bottles_sold.notna() & r.volume_sold_liters.notna()]
+    d = pd.to_datetime(r.date)
+    r["day_of_week"] = (d.dt.dayofweek + 1) % 7 + 1
+    r["quarter"] = d.dt.quarter
+    r["is_weekend"] = r.day_of_week.isin([1, 7]).astype(float)
+    r["price_per_bottle"] = r.sale_dollars / r.bottles_sold
+    r["volume_per_bottle"] = r.volume_sold_liters / r.bottles_sold
+    x = r[list(models.FEATURES)].astype(float)
+    r = r[x.notna().all(axis=1)]
+    x = r[list(models.FEATURES)].to_numpy(dtype=float)
+    expected = dict(zip(r.revision_id, coef[0] + x @ coef[1:]))
+    got = catalog.score_revisions(spark, src).toPandas()
+    assert got.revision_id.is_unique
+    assert set(got.revision_id) == set(expected)
+    for rid, pred in zip(got.revision_id, got.prediction):
+        assert pred == pytest.approx(expected[rid], rel=1e-9, abs=1e-6)
 
 
 def test_assemble_features_drops_null_and_nan(spark, sf001):
