@@ -1,8 +1,11 @@
 """Command line: run one named report over a source folder.
 
-    python -m ledgerline REPORT SOURCE_DIR [--out PATH] [--show N] [--master URL]
+    python -m ledgerline REPORT SOURCE_DIR [--param NAME=VALUE ...] [--out PATH] [--show N] [--master URL]
 
-REPORT is a function name of ``ledgerline.catalog`` (see ``--list``). With
+REPORT is a function name of ``ledgerline.catalog`` (see ``--list``);
+``--param`` passes its keyword arguments, such as ``mode=full`` for
+``run_gbt``, ``gold_label=other`` for ``run_linear`` or ``by=store_number``
+for ``monthly_sales_forecast``. With
 ``--out`` the result is written as Parquet, replacing PATH; otherwise the first
 rows are printed. Outputs of the jobs themselves (bronze, gold, logs, reports)
 go to the session's work folder: ``ledgerline.work.dir`` or
@@ -30,6 +33,24 @@ def reports() -> dict:
     return out
 
 
+def _params(fn, pairs: list[str]) -> dict:
+    """NAME=VALUE pairs, converted to the type of the parameter's default."""
+    sig = inspect.signature(fn).parameters
+    out = {}
+    for pair in pairs:
+        name, _, value = pair.partition("=")
+        if name not in sig:
+            raise SystemExit(f"{fn.__name__} has no parameter {name!r}")
+        default = sig[name].default
+        if isinstance(default, bool):
+            out[name] = value.lower() in ("1", "true", "yes")
+        elif isinstance(default, (int, float)) and default is not None:
+            out[name] = type(default)(value)
+        else:
+            out[name] = value
+    return out
+
+
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="ledgerline", description=__doc__.splitlines()[0])
     p.add_argument("report", nargs="?")
@@ -38,6 +59,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--show", type=int, default=20)
     p.add_argument("--master")
     p.add_argument("--list", action="store_true")
+    p.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
     a = p.parse_args(argv)
     known = reports()
     if a.list or not a.report:
@@ -47,7 +69,7 @@ def main(argv: list[str] | None = None) -> None:
     if a.master:
         builder = builder.master(a.master)
     spark = session.configure(builder).getOrCreate()
-    df = known[a.report](spark, a.source_dir)
+    df = known[a.report](spark, a.source_dir, **_params(known[a.report], a.param))
     if a.out:
         df.write.mode("overwrite").parquet(a.out)
     else:

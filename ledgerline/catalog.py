@@ -380,7 +380,7 @@ def gbt_model(spark: SparkSession, source_dir: str) -> DataFrame:
     from ledgerline.plans import modeling
 
     ws = workspace(spark, source_dir)
-    rows = modeling._split_rows(c.since_year(ensure_gold(spark, source_dir), 2022), 42)
+    rows = modeling.split_rows(c.since_year(ensure_gold(spark, source_dir), 2022), 42)
     model = models.fit_gbt(rows.where(F.col("is_train")))
     path = ws.path("models", "gbt_subset")
     model.write().overwrite().save(path)
@@ -451,10 +451,17 @@ def validate_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.validate_export(spark, _lines(spark, source_dir), workspace(spark, source_dir).bronze)
 
 
-def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def full_refresh(
+    spark: SparkSession,
+    source_dir: str,
+    label: str = "refresh",
+    model_gold_label: str = "",
+    gbt_mode: str = "subset",
+) -> DataFrame:
+    """The whole chain under run label ``label``; the models read ``model_gold_label``'s gold if given."""
     from ledgerline.plans.refresh import full_refresh as chain
 
-    return chain(spark, source_dir, label="refresh")
+    return chain(spark, source_dir, label=label, model_gold_label=model_gold_label or None, gbt_mode=gbt_mode)
 
 
 # Line changes ---------------------------------------------------------------------------

@@ -49,7 +49,8 @@ class JobResult:
     model: object
 
 
-def _split_rows(gold: DataFrame, seed: int) -> DataFrame:
+def split_rows(gold: DataFrame, seed: int = 42) -> DataFrame:
+    """Training rows with identifiers and the seeded random ``is_train`` flag, persisted."""
     rows = models.training_rows(gold, keep=models.ID_COLUMNS)
     # The split flag is a seeded hash of each row, so the fit, the metrics and
     # any export see the same sides, on this run and every rerun.
@@ -68,7 +69,7 @@ def _report(scored: DataFrame, constants: dict, schema: T.StructType) -> DataFra
 
 
 def linear_job(gold: DataFrame, seed: int = 42, max_iter: int = 10) -> JobResult:
-    data = _split_rows(gold, seed)
+    data = split_rows(gold, seed)
     fit = models.fit_linear(data.where(F.col("is_train")), max_iter=max_iter)
     scored = models.predict(fit, data)
     report = _report(
@@ -88,7 +89,7 @@ def linear_job(gold: DataFrame, seed: int = 42, max_iter: int = 10) -> JobResult
 def gbt_job(gold: DataFrame, mode: str = "subset", min_year: int = 2022, seed: int = 42) -> JobResult:
     subset = mode == "subset"
     rows = clean.since_year(gold, min_year, mode)
-    data = _split_rows(rows, seed)
+    data = split_rows(rows, seed)
     model = models.fit_gbt(data.where(F.col("is_train")))
     scored = models.predict(model, data, keep=())
     s = models.GBT_SETTINGS

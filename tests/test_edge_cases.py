@@ -174,3 +174,19 @@ def test_gold_input_check_names_the_problem(spark):
     with pytest.raises(SchemaMismatch) as err:
         layers.build_gold(wrong, "/unused")
     assert "missing" in str(err.value) and "sale_dollars is int" in str(err.value)
+
+
+def test_heavy_copies_and_a_hot_store(spark):
+    # a third of the rows are copies of one line, and one store has most lines
+    base = [line(i, D(2020, 1 + i % 12, 1 + i % 28), 10.0 + i, 1 + i % 5, 1.0, store="9001" if i % 3 else str(i)) for i in range(600)]
+    copies = [base[1]] * 300
+    df = spark.createDataFrame(base + copies, INVOICE_LINE_SCHEMA).repartition(6)
+    gold = clean.gold_rows(clean.add_calendar(df))
+    assert gold.count() == 600
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    report = layers.build_gold(clean.add_calendar(df), f"{out}/gold", rows_per_file=40)
+    assert (report["records_read"], report["records_cleaned"], report["records_removed"]) == (900, 600, 300)
+    top = totals.top_stores(layers.read_gold(spark, f"{out}/gold"), 1).first()
+    assert top.store_number == "9001"
+    restated = quality.restated_lines(df).collect()
+    assert restated == []
