@@ -10,6 +10,8 @@ when they are absent; the outputs live in the session's work folder (see
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,9 +47,11 @@ def ensure_gold(spark: SparkSession, source_dir: str, label: str = "main") -> Da
     path = ws.gold(label)
     if not (storage.is_complete(spark, path) and storage.is_complete(spark, ws.report(f"gold_{label}"))):
         main = ws.gold("main")
-        if label != "main" and storage.is_complete(spark, main) and storage.is_complete(spark, ws.report("gold_main")):
+        main_report = storage.read_text(spark, storage.join(ws.report("gold_main"), "report.json"))
+        if label != "main" and storage.is_complete(spark, main) and main_report:
             sinks.write_partitioned(layers.read_gold(spark, main), path)
-            sinks.write_metrics(spark.read.json(ws.report("gold_main")), ws.report(f"gold_{label}"))
+            report = {**json.loads(main_report), "run_label": label, "copied_from": main}
+            sinks.write_report(spark, report, ws.report(f"gold_{label}"))
         else:
             bronze = ensure_bronze(spark, source_dir)
             layers.build_gold(bronze, path, ws.report(f"gold_{label}"), label=label)

@@ -87,7 +87,7 @@ def build_bronze(lines: DataFrame, path: str, report_path: str | None = None) ->
         "completed_at": datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S"),
     }
     if report_path:
-        sinks.write_metrics(spark.createDataFrame([report]), report_path)
+        sinks.write_report(spark, report, report_path)
     return report
 
 
@@ -181,7 +181,7 @@ def build_gold(
         "completed_at": datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S"),
     }
     if report_path:
-        sinks.write_metrics(spark.createDataFrame([report]), report_path)
+        sinks.write_report(spark, report, report_path)
     return report
 
 

@@ -111,9 +111,10 @@ def gbt_job(gold: DataFrame, mode: str = "subset", min_year: int = 2022, seed: i
 
 
 def save_report(report: DataFrame, path: str) -> DataFrame:
-    """Write the report JSON and return the written report read back."""
-    sinks.write_metrics(report, path)
-    return report.sparkSession.read.schema(report.schema).json(path).select(*report.columns)
+    """Compute the one-row report once, write it as JSON, and return that row."""
+    row = report.first()
+    sinks.write_report(report.sparkSession, row.asDict(recursive=True), path)
+    return report.sparkSession.createDataFrame([row], report.schema)
 
 
 def export_predictions(result: JobResult, path: str) -> DataFrame:

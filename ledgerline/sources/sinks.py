@@ -45,6 +45,21 @@ def write_metrics(report_df: DataFrame, path: str) -> None:
     report_df.coalesce(1).write.mode("overwrite").json(path)
 
 
+def write_report(spark, record: dict, path: str) -> None:
+    """A run report already on the driver (one small JSON object) in folder ``path``.
+
+    Written through the file system, without a Spark job: ``report.json`` and a
+    ``_SUCCESS`` marker, so ``spark.read.json(path)`` reads it like a Spark-written
+    report and an interrupted write is never taken for a finished one.
+    """
+    import json
+
+    from ledgerline.sources import storage
+
+    storage.write_text(spark, storage.join(path, "report.json"), json.dumps(record, default=str) + "\n")
+    storage.write_text(spark, storage.join(path, "_SUCCESS"), "")
+
+
 def observed_write(df: DataFrame, name: str, write) -> dict:
     """Run ``write(frame)`` and return the row count seen by that same write.
 

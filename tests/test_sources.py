@@ -62,3 +62,13 @@ def test_split_helpers(spark, sf001):
     scored = rows.withColumn("prediction", F.col("sale_dollars") * 0.5)
     assert models.rmse(scored) >= models.mae(scored)
     assert models.r2(scored) < 1
+
+
+def test_reports_round_trip(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    frame = spark.createDataFrame([(3, 1.5, ["a", "b"])], "records_read bigint, share double, names array<string>")
+    sinks.write_metrics(frame, f"{out}/framed")
+    assert spark.read.schema(frame.schema).json(f"{out}/framed").collect() == frame.collect()
+    sinks.write_report(spark, {"records_read": 3, "share": 1.5, "names": ["a", "b"]}, f"{out}/direct")
+    assert spark.read.schema(frame.schema).json(f"{out}/direct").collect() == frame.collect()
+    assert os.path.exists(f"{out}/direct/_SUCCESS")
