@@ -123,7 +123,7 @@ def _newton_logistic(x, y, iters=50):
     return w
 
 
-def test_large_ticket_classifier_close_to_reference_fit(spark, sf001, keyed):
+def test_large_ticket_classifier_close_to_newton_fit(spark, sf001, keyed):
     _, rows = keyed
     x, amount = _design(rows)
     scale = np.r_[1.0, x[:, 1:].std(axis=0) + 1e-12]
