@@ -26,10 +26,12 @@ from ledgerline.sources.workspace import Workspace
 
 
 def workspace(spark: SparkSession, source_dir: str) -> Workspace:
+    """Paths of everything derived from this source folder."""
     return Workspace(spark, source_dir)
 
 
 def ensure_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze of the source folder, landed first when absent."""
     ws = workspace(spark, source_dir)
     if not storage.is_complete(spark, ws.bronze):
         layers.build_bronze(tables.invoice_lines(spark, source_dir), ws.bronze, ws.report("bronze"))
@@ -82,6 +84,7 @@ def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cleaning_audit_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows read, kept and removed by the gold cleaning per year and month."""
     return clean.cleaning_audit_by_month(ensure_bronze(spark, source_dir))
 
 
@@ -93,10 +96,12 @@ def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def profile_raw_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-row profile of the raw lines: rows, date range, exact cardinalities, amount quantiles, nulls."""
     return profile.profile(_lines(spark, source_dir))
 
 
 def approx_cardinalities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct-count estimates of stores, cities, items and categories (HyperLogLog++, 1% error)."""
     return profile.approx_cardinalities(_lines(spark, source_dir))
 
 
@@ -108,50 +113,62 @@ def approx_top_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten categories with the highest raw sales, with their line counts."""
     return totals.top_categories(_lines(spark, source_dir))
 
 
 def top_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten store and city pairs with the highest raw sales."""
     return totals.top_stores(_lines(spark, source_dir))
 
 
 def latest_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five most recent raw lines, seven preview columns."""
     return totals.latest_rows(_lines(spark, source_dir))
 
 
 def recent_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales of the latest 36 months that have raw lines, ascending."""
     return totals.recent_months(_lines(spark, source_dir), n=36)
 
 
 def sample_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A small random preview: each raw line drawn with probability 0.001 percent, at most five."""
     return totals.preview_sample(_lines(spark, source_dir), percent=0.001, n=5)
 
 
 def category_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sales and line count per category as stored."""
     return totals.category_totals(_lines(spark, source_dir))
 
 
 def store_city_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sales and line count per store and city pair."""
     return totals.store_city_totals(_lines(spark, source_dir))
 
 
 def monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sales and line count per calendar month."""
     return totals.monthly_totals(_lines(spark, source_dir))
 
 
 def completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Null share of amount, category and city, and their summed share."""
     return profile.completeness(_lines(spark, source_dir))
 
 
 def ranked_top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The top-ten category table with ranks and a total row."""
     return totals.ranked_totals(_lines(spark, source_dir), "category", 10)
 
 
 def date_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last sale date and the history length in years."""
     return profile.date_span(_lines(spark, source_dir))
 
 
 def calendar_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year, month, weekday, quarter, weekend flag and month start of every raw line."""
     from ledgerline.functions import calendar
 
     y, m = calendar.year_month("date")
@@ -168,6 +185,7 @@ def calendar_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unit_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price per bottle and litres per bottle of every raw line."""
     from ledgerline.functions import ratios
 
     return _lines(spark, source_dir).select(
@@ -181,10 +199,12 @@ def unit_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def keep_valid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw lines whose amount, quantity and volume are present and positive."""
     return clean.keep_valid(_lines(spark, source_dir))
 
 
 def dedupe_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per distinct raw line (all columns compared)."""
     return clean.dedupe(_lines(spark, source_dir))
 
 
@@ -197,22 +217,27 @@ def invalid_rows_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def removal_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why lines leave the cleaning: per-measure failures, invalid rows, copies, kept rows."""
     return clean.removal_breakdown(_lines(spark, source_dir))
 
 
 def restated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line ids stored with more than one different version."""
     return quality.restated_lines(_lines(spark, source_dir))
 
 
 def store_multi_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores naming two or more cities once case and outer spaces are ignored."""
     return quality.store_multi_city(_lines(spark, source_dir))
 
 
 def city_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cities stored in several spellings differing only in case or outer spaces."""
     return quality.city_spelling_variants(_lines(spark, source_dir))
 
 
 def category_code_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored category values that are not listed codes, and whether they match once normalised."""
     return quality.category_code_check(_lines(spark, source_dir), tables.category_codes(spark, source_dir))
 
 
@@ -220,66 +245,82 @@ def category_code_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gold_top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten categories with the highest sales after cleaning, with line counts."""
     return totals.top_categories(ensure_gold(spark, source_dir))
 
 
 def gold_top_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten store and city pairs with the highest sales after cleaning."""
     return totals.top_stores(ensure_gold(spark, source_dir))
 
 
 def gold_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, lines and bottles per year and month of gold."""
     return totals.gold_monthly_totals(ensure_gold(spark, source_dir))
 
 
 def gold_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-row check figures of gold: rows, null dates, weekend rows, date range, totals."""
     return totals.gold_summary(ensure_gold(spark, source_dir))
 
 
 def gold_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw-line profile computed on gold, to compare before and after cleaning."""
     return profile.profile(ensure_gold(spark, source_dir))
 
 
 def weekday_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, lines and mean sale per day of week after cleaning."""
     return totals.weekday_totals(ensure_gold(spark, source_dir))
 
 
 def quarterly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and lines per year and quarter after cleaning."""
     return totals.quarterly_totals(ensure_gold(spark, source_dir))
 
 
 def yearly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per year after cleaning with growth against the previous calendar year."""
     return totals.yearly_totals(ensure_gold(spark, source_dir))
 
 
 def category_unit_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean, lowest and highest price per bottle per category, with bottles and sales."""
     return totals.category_unit_prices(ensure_gold(spark, source_dir))
 
 
 def category_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of price per bottle per category."""
     return totals.category_price_quantiles(ensure_gold(spark, source_dir))
 
 
 def top_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten items with the highest sales after cleaning, with bottles and lines."""
     return totals.top_items(ensure_gold(spark, source_dir))
 
 
 def monthly_category_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, bottles and lines per month and category after cleaning."""
     return totals.monthly_category_totals(ensure_gold(spark, source_dir))
 
 
 def store_item_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold rolled up to store, item and date."""
     return totals.store_item_daily_totals(ensure_gold(spark, source_dir))
 
 
 def large_ticket_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of gold lines above 300 dollars per year and month."""
     return totals.large_ticket_share(ensure_gold(spark, source_dir), 300.0)
 
 
 def family_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, lines and codes per product family, via the category list."""
     return totals.family_totals(ensure_gold(spark, source_dir), tables.category_codes(spark, source_dir))
 
 
 def gold_since_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold rows from 2022 on, read from those year folders only."""
     return clean.since_year(ensure_gold(spark, source_dir), 2022, "subset")
 
 
@@ -297,18 +338,21 @@ def compare_gold_runs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Training rows: the seven features in order and the sale amount."""
     from ledgerline.operators import models
 
     return models.features_as_array(models.assemble_features(ensure_gold(spark, source_dir)))
 
 
 def keyed_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train or test side of every training row from a hash of its line id."""
     from ledgerline.plans import modeling
 
     return modeling.keyed_rows(ensure_gold(spark, source_dir)).select("invoice_line_id", "date", "sale_dollars", "is_train")
 
 
 def split_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sizes of the two sides of the keyed split."""
     from ledgerline.plans import modeling
 
     rows = modeling.keyed_rows(ensure_gold(spark, source_dir))
@@ -319,6 +363,7 @@ def split_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def linear_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Intercept and coefficients of least squares on the keyed train side."""
     from ledgerline.plans import modeling
 
     _, fit = modeling.keyed_linear(ensure_gold(spark, source_dir))
@@ -326,6 +371,7 @@ def linear_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def linear_holdout_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out R², RMSE and MAE of the keyed least-squares model."""
     from ledgerline.operators import models
     from ledgerline.plans import modeling
 
@@ -334,6 +380,7 @@ def linear_holdout_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def linear_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keyed test rows with prediction and residual."""
     from ledgerline.operators import models
     from ledgerline.plans import modeling
 
@@ -346,6 +393,7 @@ def linear_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def linear_feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Features ranked by their standardised least-squares coefficients."""
     from ledgerline.operators import models
     from ledgerline.plans import modeling
 
@@ -354,6 +402,7 @@ def linear_feature_importance(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def run_linear(spark: SparkSession, source_dir: str, gold_label: str = "main") -> DataFrame:
+    """The least-squares job: seeded 80/20 split, fit, held-out metrics, report JSON."""
     from ledgerline.plans import modeling
 
     ws = workspace(spark, source_dir)
@@ -362,6 +411,7 @@ def run_linear(spark: SparkSession, source_dir: str, gold_label: str = "main") -
 
 
 def run_gbt(spark: SparkSession, source_dir: str, mode: str = "subset", min_year: int = 2022) -> DataFrame:
+    """The boosted-trees job in 'subset' mode (years from ``min_year``) or any other mode (all years)."""
     from ledgerline.plans import modeling
 
     ws = workspace(spark, source_dir)
@@ -370,10 +420,12 @@ def run_gbt(spark: SparkSession, source_dir: str, mode: str = "subset", min_year
 
 
 def run_gbt_subset(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The boosted-trees job on gold from 2022 on."""
     return run_gbt(spark, source_dir, "subset", 2022)
 
 
 def run_gbt_full(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The boosted-trees job on all gold years."""
     return run_gbt(spark, source_dir, "full")
 
 
@@ -396,6 +448,7 @@ def gbt_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gbt_feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gain-based importance of the seven features in the subset boosted-trees model, ranked."""
     from ledgerline.operators import models
     from ledgerline.plans import modeling
 
@@ -405,6 +458,7 @@ def gbt_feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def export_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out least-squares predictions with line identifiers, written and read back."""
     from ledgerline.plans import modeling
 
     ws = workspace(spark, source_dir)
@@ -414,6 +468,7 @@ def export_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def export_gbt_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out boosted-trees predictions with line identifiers, written and read back."""
     from ledgerline.plans import modeling
 
     ws = workspace(spark, source_dir)
@@ -423,6 +478,7 @@ def export_gbt_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def large_ticket_classifier(spark: SparkSession, source_dir: str, threshold: float = 300.0) -> DataFrame:
+    """Logistic classifier of lines above ``threshold`` dollars: held-out accuracy, precision, recall, F1."""
     from ledgerline.operators import models
     from ledgerline.plans import modeling
 
@@ -435,6 +491,7 @@ def large_ticket_classifier(spark: SparkSession, source_dir: str, threshold: flo
 
 
 def sales_anomalies(spark: SparkSession, source_dir: str, threshold: float = 3.0) -> DataFrame:
+    """Lines whose least-squares residual is more than ``threshold`` deviations from their store's mean."""
     from ledgerline.operators import models
     from ledgerline.plans import modeling
 
@@ -449,6 +506,7 @@ def sales_anomalies(spark: SparkSession, source_dir: str, threshold: float = 3.0
 
 
 def validate_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze checked against its source: counts, readable files, schema."""
     from ledgerline.plans import checks
 
     ensure_bronze(spark, source_dir)
@@ -485,12 +543,14 @@ def deliveries_glob(source_dir: str) -> str:
 
 
 def apply_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current state of every line after the delivered upserts and deletes."""
     from ledgerline.operators import revisions
 
     return revisions.apply_revisions(_lines(spark, source_dir), _revisions(spark, source_dir))
 
 
 def revision_lag_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivery month: changes by kind, delay from sale to delivery, lines new to the table."""
     from ledgerline.operators import revisions
 
     return revisions.revision_lag_stats(_revisions(spark, source_dir), _lines(spark, source_dir))
@@ -519,6 +579,7 @@ def refresh_gold_months(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def score_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted amount of every valid delivered upsert, from the keyed least-squares model."""
     from ledgerline.operators import models, revisions
     from ledgerline.plans import modeling
 
@@ -547,6 +608,7 @@ def land_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_dedupe_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered change records, each revision once, from the stream."""
     from ledgerline.streaming import revisions as streams
 
     sink, ckpt = _stream_paths(spark, source_dir, "unique_revisions")
@@ -554,6 +616,7 @@ def stream_dedupe_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running sales per sale month of the delivered valid upserts."""
     from ledgerline.streaming import revisions as streams
 
     sink, ckpt = _stream_paths(spark, source_dir, "monthly_totals")
@@ -561,6 +624,7 @@ def stream_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_delivery_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change records per delivery day, in event-time windows."""
     from ledgerline.streaming import revisions as streams
 
     sink, ckpt = _stream_paths(spark, source_dir, "delivery_daily_counts")
@@ -568,6 +632,7 @@ def stream_delivery_daily_counts(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def stream_gold_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered valid upserts in gold form, appended by year and month."""
     from ledgerline.streaming import revisions as streams
 
     sink, ckpt = _stream_paths(spark, source_dir, "gold_lines")
@@ -575,6 +640,7 @@ def stream_gold_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_late_window_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly sales by sale date from the stream, late changes dropped by the watermark."""
     from ledgerline.streaming import revisions as streams
 
     sink, ckpt = _stream_paths(spark, source_dir, "late_window_totals")
@@ -585,12 +651,14 @@ def stream_late_window_totals(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def monthly_sales_forecast(spark: SparkSession, source_dir: str, by: str = "category", horizon: int = 6) -> DataFrame:
+    """Forecast of next months' sales per category (or ``by``), evaluated on the latest months."""
     from ledgerline.operators import forecast
 
     return forecast.forecast(ensure_gold(spark, source_dir), key=by, horizon=horizon)
 
 
 def store_item_date_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One boosted-trees model of daily store-item sales, with held-out metrics."""
     from ledgerline.plans import modeling
 
     return modeling.store_item_date_regression(ensure_gold(spark, source_dir))
@@ -600,16 +668,20 @@ def store_item_date_regression(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def vendor_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, bottles, lines and items per vendor after cleaning."""
     return totals.vendor_totals(ensure_gold(spark, source_dir))
 
 
 def county_month_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and lines per county and month after cleaning."""
     return totals.county_month_totals(ensure_gold(spark, source_dir))
 
 
 def item_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each item's unit retail price per month and its change from the previous month."""
     return totals.item_price_history(ensure_gold(spark, source_dir))
 
 
 def return_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returns per store and month: lines, bottles and dollars given back."""
     return totals.return_lines(_lines(spark, source_dir))
