@@ -6,11 +6,13 @@ still unset, so cluster-wide choices win.
 
 from __future__ import annotations
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Settings the plans rely on: adaptive execution re-plans shuffles at run time
 # (coalescing small partitions, splitting skewed join partitions), UTC keeps
-# date parts stable, and dynamic overwrite is only used where asked for.
+# date parts stable, and stream state (de-duplication keys, open windows) is
+# kept in RocksDB on local disk rather than in executor memory.
 DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -18,12 +20,18 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.compression.codec": "snappy",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
 def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Add the defaults the cluster configuration does not already set."""
+    preset = SparkConf()
     for k, v in DEFAULTS.items():
-        builder = builder.config(k, v)
+        if not preset.contains(k):
+            builder = builder.config(k, v)
     return builder
 
 
