@@ -10,7 +10,11 @@ from __future__ import annotations
 
 
 def _sum(c: str) -> str:
-    return f"CASE WHEN bool_or(isnan({c})) THEN 'NaN'::DOUBLE ELSE SUM({c}::DECIMAL(38,6))::DOUBLE END"
+    # NaN is detected from the plain double sum: after a filter such as
+    # ``sale_dollars > 0`` DuckDB's range statistics fold ``isnan(sale_dollars)``
+    # to false although NaN rows pass. TRY_CAST turns NaN into null, so the
+    # decimal sum sees finite values only.
+    return f"CASE WHEN isnan(SUM({c})) THEN 'NaN'::DOUBLE ELSE SUM(TRY_CAST({c} AS DECIMAL(38,6)))::DOUBLE END"
 
 
 BRONZE_CTE = """bronze AS (

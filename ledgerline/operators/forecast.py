@@ -31,13 +31,15 @@ FORECAST_FEATURES = ("lag1", "lag2", "lag3", "lag12", "mean3", "month_of_year")
 
 
 def monthly_series(gold: DataFrame, key: str = "category") -> DataFrame:
-    """(key, month, sales) for every month with rows of that key; null dates left out.
+    """(key, month, sales) for every month with rows of that key.
 
-    Category series use the normalised code, so '1031100.0' and '1031100' are one series.
+    Lines without a date, and lines whose amount is NaN (a broken record, whose
+    sum would be NaN for the whole month), are left out of the series. Category
+    series use the normalised code, so '1031100.0' and '1031100' are one series.
     """
     series_key = category_code(key) if key == "category" else F.col(key)
     return (
-        gold.where(F.col("date").isNotNull())
+        gold.where(F.col("date").isNotNull() & ~F.isnan("sale_dollars"))
         .groupBy(series_key.alias("series_key"), calendar.month_start("date").alias("month"))
         .agg(exact_sum("sale_dollars").alias("sales"))
     )

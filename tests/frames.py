@@ -26,9 +26,9 @@ def _norm(v):
             return "nan"
         if math.isinf(v):
             return "inf" if v > 0 else "-inf"
-        return float(f"{v:.9g}")
+        return Approx(v)
     if isinstance(v, int):
-        return float(v)
+        return Approx(float(v))
     if isinstance(v, dt.datetime):
         return v.isoformat()
     if isinstance(v, dt.date):
@@ -36,10 +36,31 @@ def _norm(v):
     import decimal
 
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
+        return Approx(float(v))
     return v
 
 
+class Approx(float):
+    """A float that equals another within a relative 1e-9 (or 1e-9 absolute near zero).
+
+    Its ``repr`` is rounded, so rows sort the same way in both engines.
+    """
+
+    def __eq__(self, other):
+        if not isinstance(other, float):
+            return NotImplemented
+        return math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-9)
+
+    def __ne__(self, other):
+        eq = self.__eq__(other)
+        return eq if eq is NotImplemented else not eq
+
+    __hash__ = float.__hash__
+
+    def __repr__(self):
+        return f"{float(self):.6g}"
+
+
 def spark_rows(df) -> list[tuple]:
     return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
 

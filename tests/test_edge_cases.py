@@ -190,3 +190,13 @@ def test_heavy_copies_and_a_hot_store(spark):
     assert top.store_number == "9001"
     restated = quality.restated_lines(df).collect()
     assert restated == []
+
+
+def test_forecast_series_leave_out_nan_amounts(spark):
+    from ledgerline.operators import forecast
+
+    rows = [line(i, D(2020, 1 + i % 12, 1), 10.0, 1, 1.0) for i in range(24)]
+    rows.append(line(99, D(2020, 3, 5), NAN, 1, 1.0))
+    gold = clean.gold_rows(clean.add_calendar(spark.createDataFrame(rows, INVOICE_LINE_SCHEMA)))
+    series = forecast.monthly_series(gold).collect()
+    assert len(series) == 12 and all(not math.isnan(r.sales) for r in series)

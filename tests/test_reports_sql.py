@@ -73,3 +73,16 @@ def test_report_matches_sql(spark, data_dir, name, scale):
     cols, expected = duck_rows(CASES[name], table_views(src))
     assert df.columns == cols
     assert spark_rows(df) == expected
+
+
+# sf0.1 holds gold rows with a NaN amount, which the smaller tables lack.
+NAN_SENSITIVE = ["gold_summary", "gold_top_categories", "category_unit_prices", "top_categories", "weekday_totals"]
+
+
+@pytest.mark.parametrize("name", NAN_SENSITIVE)
+def test_nan_amounts_propagate(spark, data_dir, name):
+    src = f"{data_dir}/sf0.1"
+    df = getattr(catalog, name)(spark, src)
+    cols, expected = duck_rows(CASES[name], table_views(src))
+    assert df.columns == cols
+    assert spark_rows(df) == expected
