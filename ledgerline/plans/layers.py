@@ -30,6 +30,9 @@ from ledgerline.sources.schemas import (
 
 # Rows per gold file. About 30 bytes per row compressed, so roughly 100 MB files.
 ROWS_PER_FILE = 3_000_000
+# Rows per writing task: a task writes a few whole files, which keeps the task
+# count of a very large rewrite in the hundreds of thousands, not millions.
+ROWS_PER_TASK = 10_000_000
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -143,7 +146,8 @@ def write_gold_files(
     bucket, n_buckets = _layout_bucket(counts, rows_per_file)
     total = sum(n for _, _, n in counts)
     parallelism = spark.sparkContext.defaultParallelism
-    n_parts = max(1, min(n_buckets, max(parallelism, math.ceil(total / rows_per_file))))
+    rows_per_task = max(rows_per_file, ROWS_PER_TASK)
+    n_parts = max(1, min(n_buckets, max(parallelism, math.ceil(total / rows_per_task))))
     laid_out = rows.withColumn("_bucket", bucket).repartition(n_parts, "year", "month", "_bucket").drop("_bucket")
     return sinks.observed_write(laid_out, name, lambda d: sinks.write_partitioned(d, path, dynamic=dynamic))
 
