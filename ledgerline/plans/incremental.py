@@ -109,10 +109,16 @@ def land_batch(batch: DataFrame, log_path: str) -> int:
     same deliveries again adds nothing.
     """
     spark = batch.sparkSession
-    fresh = revisions.distinct_revisions(batch).select(*REVISION_COLUMNS)
-    if storage.is_complete(spark, log_path) or storage.exists(spark, log_path):
-        landed = spark.read.parquet(log_path).select("revision_id")
+    fresh = revisions.distinct_revisions(batch).select(*REVISION_COLUMNS).persist()
+    if storage.exists(spark, log_path):
+        lowest = fresh.agg(F.min("revision_id")).first()[0]
+        # Ids grow with recording time and the log is appended in that order,
+        # so only its recent files can hold ids this batch has; the filter
+        # reaches the Parquet scan and older files are skipped by their
+        # min/max statistics.
+        landed = spark.read.parquet(log_path).select("revision_id").where(F.col("revision_id") >= F.lit(lowest))
         fresh = fresh.join(landed, "revision_id", "left_anti")
     out = layers.bronze_rows(fresh).select(*REVISION_COLUMNS, "year", "month")
     written = sinks.observed_write(out, "landed", lambda d: d.write.mode("append").parquet(log_path))
+    fresh.unpersist()
     return int(written["rows"])
