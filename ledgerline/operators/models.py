@@ -43,6 +43,21 @@ def usable(features: Sequence[str] = FEATURES) -> Column:
     )
 
 
+# Partitions per core for rows that iterative fits read many times.
+PARTITIONS_PER_CORE = 4
+
+
+def bounded_partitions(df: DataFrame, per_core: int = PARTITIONS_PER_CORE) -> DataFrame:
+    """At most ``per_core`` partitions per core, merged without a shuffle.
+
+    Boosted trees and L-BFGS pass over their input once per iteration, and
+    each pass pays a cost per partition; a very large input split into
+    hundreds of thousands of scan partitions is merged to a few per core.
+    """
+    limit = per_core * df.sparkSession.sparkContext.defaultParallelism
+    return df.coalesce(limit) if df.rdd.getNumPartitions() > limit else df
+
+
 def training_rows(df: DataFrame, features: Sequence[str] = FEATURES, keep: Sequence[str] = ()) -> DataFrame:
     """Rows with every feature present, as doubles, plus the label and ``keep`` columns."""
     return df.where(usable(features)).select(

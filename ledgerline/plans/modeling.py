@@ -51,7 +51,7 @@ class JobResult:
 
 def split_rows(gold: DataFrame, seed: int = 42) -> DataFrame:
     """Training rows with identifiers and the seeded random ``is_train`` flag, persisted."""
-    rows = models.training_rows(gold, keep=models.ID_COLUMNS)
+    rows = models.bounded_partitions(models.training_rows(gold, keep=models.ID_COLUMNS))
     # The split flag is a seeded hash of each row, so the fit, the metrics and
     # any export see the same sides, on this run and every rerun.
     return models.random_split_flag(rows, seed).persist()
@@ -134,7 +134,8 @@ def export_predictions(result: JobResult, path: str) -> DataFrame:
 
 def keyed_rows(gold: DataFrame, seed: int = 42, train_pct: int = 80) -> DataFrame:
     """Training rows with identifiers and the hash-keyed ``is_train`` flag."""
-    return models.keyed_split(models.training_rows(gold, keep=models.ID_COLUMNS), seed=seed, train_pct=train_pct)
+    rows = models.bounded_partitions(models.training_rows(gold, keep=models.ID_COLUMNS))
+    return models.keyed_split(rows, seed=seed, train_pct=train_pct)
 
 
 def keyed_linear(gold: DataFrame) -> tuple[DataFrame, models.LinearFit]:

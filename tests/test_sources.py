@@ -72,3 +72,13 @@ def test_reports_round_trip(spark):
     sinks.write_report(spark, {"records_read": 3, "share": 1.5, "names": ["a", "b"]}, f"{out}/direct")
     assert spark.read.schema(frame.schema).json(f"{out}/direct").collect() == frame.collect()
     assert os.path.exists(f"{out}/direct/_SUCCESS")
+
+
+def test_training_partitions_are_bounded(spark, sf001):
+    rows = models.training_rows(clean.gold_rows(clean.add_calendar(tables.invoice_lines(spark, sf001))))
+    wide = rows.repartition(200)
+    bounded = models.bounded_partitions(wide)
+    cores = spark.sparkContext.defaultParallelism
+    assert bounded.rdd.getNumPartitions() == models.PARTITIONS_PER_CORE * cores
+    assert bounded.count() == rows.count()
+    assert models.bounded_partitions(rows.coalesce(1)).rdd.getNumPartitions() == 1
