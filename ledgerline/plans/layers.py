@@ -116,13 +116,15 @@ def _layout_bucket(counts, rows_per_file: int):
         per_month[(y, m)] = max(1, math.ceil(n / rows_per_file))
     total = sum(per_month.values()) or 1
     big = {k: v for k, v in per_month.items() if v > 1 and k[0] is not None}
-    if not big:
+    null_k = per_month.get((None, None), 1)
+    if not big and null_k == 1:
         return F.lit(0).cast("long"), total
     keys = []
     for (y, m), k in sorted(big.items()):
         keys += [F.lit(y * 100 + m), F.lit(k)]
-    k_expr = F.coalesce(F.element_at(F.create_map(*keys), F.col("year") * 100 + F.col("month")), F.lit(1))
-    null_k = per_month.get((None, None), 1)
+    k_expr = F.lit(1)
+    if keys:
+        k_expr = F.coalesce(F.element_at(F.create_map(*keys), F.col("year") * 100 + F.col("month")), F.lit(1))
     k_expr = F.when(F.col("year").isNull(), F.lit(null_k)).otherwise(k_expr)
     return F.pmod(F.xxhash64(*[F.col(c) for c in GOLD_COLUMNS]), k_expr.cast("long")), total
 
@@ -189,9 +191,16 @@ def build_gold(
     return report
 
 
+def round_half_up(x: float, digits: int) -> float:
+    """Round as Spark's ``round`` does: half away from zero on the decimal form."""
+    from decimal import ROUND_HALF_UP, Decimal
+
+    return float(Decimal(repr(x)).quantize(Decimal(1).scaleb(-digits), rounding=ROUND_HALF_UP))
+
+
 def cleaning_audit_row(records_read: int, records_cleaned: int) -> dict:
     removed = records_read - records_cleaned
-    pct = None if records_read == 0 else round(100.0 * removed / records_read, 2)
+    pct = None if records_read == 0 else round_half_up(100.0 * removed / records_read, 2)
     return {
         "records_read": records_read,
         "records_cleaned": records_cleaned,

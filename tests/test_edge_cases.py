@@ -200,3 +200,19 @@ def test_forecast_series_leave_out_nan_amounts(spark):
     gold = clean.gold_rows(clean.add_calendar(spark.createDataFrame(rows, INVOICE_LINE_SCHEMA)))
     series = forecast.monthly_series(gold).collect()
     assert len(series) == 12 and all(not math.isnan(r.sales) for r in series)
+
+
+def test_audit_percentage_rounds_half_up():
+    assert layers.cleaning_audit_row(800, 791)["removal_percentage"] == 1.13  # 1.125
+    assert layers.cleaning_audit_row(0, 0)["removal_percentage"] is None
+
+
+def test_null_date_rows_get_their_own_buckets(spark):
+    rows = [line(i, None, 1.0 + i, 1, 1.0) for i in range(30)] + [line(99, D(2024, 1, 1), 5.0, 1, 1.0)]
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    layers.build_gold(clean.add_calendar(spark.createDataFrame(rows, INVOICE_LINE_SCHEMA)), f"{out}/g", rows_per_file=10)
+    import os
+
+    null_files = [f for f in os.listdir(f"{out}/g/year=__HIVE_DEFAULT_PARTITION__/month=__HIVE_DEFAULT_PARTITION__") if f.endswith(".parquet")]
+    assert len(null_files) >= 2
+    assert layers.read_gold(spark, f"{out}/g").count() == 31
