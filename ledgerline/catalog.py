@@ -92,7 +92,7 @@ def cleaning_audit_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return tables.invoice_lines(spark, source_dir)
+    return tables.spread_if_narrow(tables.invoice_lines(spark, source_dir))
 
 
 def profile_raw_sales(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -68,3 +68,19 @@ def revisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def category_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_category_codes(spark, table_path(source_dir, "category_codes"))
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """One partition per core when ``df`` is read by fewer tasks than cores.
+
+    A table stored as a single row group is scanned by one task, and every
+    aggregate above it would then run on one core. Its rows are dealt
+    round-robin to one partition per core; Spark still prunes columns and
+    pushes filters into the scan below. Inputs already split at least that
+    wide (any large table) are returned unchanged, so no shuffle is added at
+    scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
