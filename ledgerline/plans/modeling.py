@@ -117,8 +117,12 @@ def save_report(report: DataFrame, path: str) -> DataFrame:
     return report.sparkSession.createDataFrame([row], report.schema)
 
 
-def export_predictions(result: JobResult, path: str) -> DataFrame:
-    """Held-out rows with identifiers, prediction and residual, replacing ``path``."""
+def export_predictions(result: JobResult, path: str | None = None, table: str | None = None) -> DataFrame:
+    """Held-out rows with identifiers, prediction and residual.
+
+    Written to the Parquet folder ``path`` or, with ``table``, to that catalog
+    table, replacing earlier contents; the rows are returned read back.
+    """
     test = result.scored.where(~F.col("is_train")).select(
         "invoice_line_id",
         "date",
@@ -128,8 +132,12 @@ def export_predictions(result: JobResult, path: str) -> DataFrame:
         "prediction",
         (F.col("sale_dollars") - F.col("prediction")).alias("residual"),
     )
+    spark = result.scored.sparkSession
+    if table:
+        sinks.materialize_table(test, table)
+        return spark.table(table).select(*PREDICTION_COLUMNS)
     sinks.export_parquet(test, path)
-    return result.scored.sparkSession.read.parquet(path).select(*PREDICTION_COLUMNS)
+    return spark.read.parquet(path).select(*PREDICTION_COLUMNS)
 
 
 def keyed_rows(gold: DataFrame, seed: int = 42, train_pct: int = 80) -> DataFrame:

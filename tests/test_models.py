@@ -205,3 +205,13 @@ def test_random_split_survives_a_rewrite_of_gold(spark, sf001):
     share = first.test_records / (first.train_records + first.test_records)
     n = first.train_records + first.test_records
     assert abs(share - 0.2) <= 3 * np.sqrt(0.16 / n) + 1e-9
+
+
+def test_export_predictions_to_a_table(spark, sf001):
+    gold = catalog.ensure_gold(spark, sf001)
+    result = modeling.linear_job(gold)
+    out = modeling.export_predictions(result, table="linear_predictions_export")
+    assert out.count() == result.report.first().test_records
+    again = modeling.export_predictions(result, table="linear_predictions_export")
+    assert again.count() == out.count()
+    spark.sql("DROP TABLE linear_predictions_export")
