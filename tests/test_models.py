@@ -210,8 +210,8 @@ def test_random_split_survives_a_rewrite_of_gold(spark, sf001):
 def test_export_predictions_to_a_table(spark, sf001):
     gold = catalog.ensure_gold(spark, sf001)
     result = modeling.linear_job(gold)
-    out = modeling.export_predictions(result, table="linear_predictions_export")
-    assert out.count() == result.report.first().test_records
-    again = modeling.export_predictions(result, table="linear_predictions_export")
-    assert again.count() == out.count()
+    first = modeling.export_predictions(result, table="linear_predictions_export").count()
+    assert first == result.report.first().test_records
+    # a second export replaces the rows instead of adding to them
+    assert modeling.export_predictions(result, table="linear_predictions_export").count() == first
     spark.sql("DROP TABLE linear_predictions_export")
