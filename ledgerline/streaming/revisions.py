@@ -20,7 +20,7 @@ from ledgerline.functions.text import change_kind
 from ledgerline.operators import clean, revisions
 from ledgerline.plans import layers
 from ledgerline.sources import storage
-from ledgerline.sources.schemas import GOLD_COLUMNS, LINE_COLUMNS, REVISION_COLUMNS, REVISION_SCHEMA
+from ledgerline.sources.schemas import GOLD_COLUMNS, REVISION_COLUMNS, REVISION_SCHEMA
 
 # Event-time tolerance: deliveries are at most a few days out of order.
 LATENESS = "7 days"
@@ -65,12 +65,10 @@ def _latest_per_key(spark: SparkSession, path: str, keys: list[str], schema_cols
 
 
 def _snapshot_writer(path: str):
+    """Each micro-batch's updated groups in folder ``batch_id=<id>``; a replay rewrites its own folder."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .parquet(storage.join(path, f"batch_id={batch_id}"))
-        )
+        batch.write.mode("overwrite").parquet(storage.join(path, f"batch_id={batch_id}"))
 
     return write
 
