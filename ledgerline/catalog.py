@@ -685,3 +685,13 @@ def item_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def return_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Returns per store and month: lines, bottles and dollars given back."""
     return totals.return_lines(_lines(spark, source_dir))
+
+
+def vendor_share_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each vendor's share of its category's sales per year after cleaning."""
+    return totals.vendor_share_by_category(ensure_gold(spark, source_dir))
+
+
+def store_activity_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores with trading months without orders between their first and last month."""
+    return totals.store_activity_gaps(ensure_gold(spark, source_dir))

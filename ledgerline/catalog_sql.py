@@ -486,3 +486,31 @@ SELECT store_number, CAST(date_trunc('month', date) AS DATE) AS month, COUNT(*)
        CAST(-SUM(bottles_sold) AS BIGINT) AS returned_bottles, -({_sum('sale_dollars')}) AS refund_dollars
 FROM invoice_lines WHERE bottles_sold < 0 GROUP BY 1, 2
 """
+
+VENDOR_SHARE_BY_CATEGORY_SQL = f"""
+WITH {GOLD_CTE},
+v AS (SELECT year, category, vendor_number, {_sum('sale_dollars')} AS sales
+      FROM gold WHERE year IS NOT NULL GROUP BY year, category, vendor_number),
+c AS (SELECT year, category, {_sum('sale_dollars')} AS category_sales
+      FROM gold WHERE year IS NOT NULL GROUP BY year, category)
+SELECT v.year, v.category, v.vendor_number, v.sales, c.category_sales,
+       CASE WHEN c.category_sales <> 0 THEN v.sales / c.category_sales END AS share
+FROM v JOIN c ON v.year = c.year AND v.category IS NOT DISTINCT FROM c.category
+"""
+
+STORE_ACTIVITY_GAPS_SQL = f"""
+WITH {GOLD_CTE},
+sm AS (SELECT DISTINCT store_number, CAST(date_trunc('month', date) AS DATE) AS month FROM gold WHERE date IS NOT NULL),
+t AS (SELECT month, row_number() OVER (ORDER BY month) - 1 AS i FROM (SELECT DISTINCT month FROM sm)),
+s AS (SELECT store_number, MIN(month) AS first_month, MAX(month) AS last_month, COUNT(*) AS active_months
+      FROM sm GROUP BY store_number),
+s2 AS (SELECT s.*, CAST(tl.i - tf.i + 1 AS BIGINT) AS span_months
+       FROM s JOIN t tf ON tf.month = s.first_month JOIN t tl ON tl.month = s.last_month),
+miss AS (SELECT s2.store_number, t.month FROM s2 JOIN t ON t.month BETWEEN s2.first_month AND s2.last_month
+         WHERE NOT EXISTS (SELECT 1 FROM sm WHERE sm.store_number = s2.store_number AND sm.month = t.month))
+SELECT s2.store_number, s2.first_month, s2.last_month, s2.active_months, s2.span_months,
+       list_sort(list(miss.month)) AS missing_months
+FROM s2 JOIN miss ON miss.store_number = s2.store_number
+WHERE s2.span_months > s2.active_months
+GROUP BY s2.store_number, s2.first_month, s2.last_month, s2.active_months, s2.span_months
+"""

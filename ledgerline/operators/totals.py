@@ -298,3 +298,63 @@ def return_lines(lines: DataFrame) -> DataFrame:
         (-F.sum("bottles_sold")).alias("returned_bottles"),
         (-exact_sum("sale_dollars")).alias("refund_dollars"),
     )
+
+
+def vendor_share_by_category(gold: DataFrame) -> DataFrame:
+    """Each vendor's share of its category's sales per year (category as stored).
+
+    Two partial aggregates joined on (year, category): the category totals
+    have one row per year and category, however many lines they hold.
+    """
+    dated = gold.where(F.col("year").isNotNull())
+    by_vendor = dated.groupBy("year", "category", "vendor_number").agg(exact_sum("sale_dollars").alias("sales"))
+    by_category = dated.groupBy("year", "category").agg(exact_sum("sale_dollars").alias("category_sales"))
+    # a null category is one group, so the keys are matched null-safely
+    cond = (by_vendor.year == by_category.year) & by_vendor.category.eqNullSafe(by_category.category)
+    joined = by_vendor.join(by_category, cond).select(
+        by_vendor.year, by_vendor.category, "vendor_number", "sales", "category_sales"
+    )
+    share = F.when(F.col("category_sales") != 0, F.col("sales") / F.col("category_sales"))
+    return joined.withColumn("share", share)
+
+
+def store_activity_gaps(gold: DataFrame) -> DataFrame:
+    """Stores with trading months without orders between their first and last month.
+
+    Trading months are the months with any sale in the table, so a month
+    missing everywhere (an outage) is not a gap. Each trading month gets its
+    ordinal from a map of at most one entry per calendar month; the missing
+    months of a store are listed by expanding its span, which is bounded by
+    the calendar.
+    """
+    store_months = (
+        gold.where(F.col("date").isNotNull())
+        .select("store_number", calendar.month_start("date").alias("month"))
+        .distinct()
+    )
+    trading = sorted(r["month"] for r in store_months.select("month").distinct().collect())
+    if not trading:
+        schema = (
+            "store_number string, first_month date, last_month date, active_months bigint, "
+            "span_months bigint, missing_months array<date>"
+        )
+        return gold.sparkSession.createDataFrame([], schema)
+    ordinal = F.create_map(*[x for i, m in enumerate(trading) for x in (F.lit(m), F.lit(i))])
+    spans = store_months.groupBy("store_number").agg(
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"), F.count(F.lit(1)).alias("active_months")
+    )
+    spans = spans.withColumn(
+        "span_months",
+        (F.element_at(ordinal, F.col("last_month")) - F.element_at(ordinal, F.col("first_month")) + 1).cast("bigint"),
+    ).where(F.col("span_months") > F.col("active_months"))
+    calendar_months = F.array(*[F.lit(m) for m in trading])
+    candidates = spans.select(
+        "store_number",
+        F.explode(F.filter(calendar_months, lambda m: (m >= F.col("first_month")) & (m <= F.col("last_month")))).alias("month"),
+    )
+    missing = candidates.join(store_months, ["store_number", "month"], "left_anti").groupBy("store_number").agg(
+        F.sort_array(F.collect_list("month")).alias("missing_months")
+    )
+    return spans.join(missing, "store_number").select(
+        "store_number", "first_month", "last_month", "active_months", "span_months", "missing_months"
+    )

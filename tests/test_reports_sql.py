@@ -62,6 +62,8 @@ CASES = {
     "county_month_totals": q.COUNTY_MONTH_TOTALS_SQL,
     "item_price_history": q.ITEM_PRICE_HISTORY_SQL,
     "return_lines": q.RETURN_LINES_SQL,
+    "vendor_share_by_category": q.VENDOR_SHARE_BY_CATEGORY_SQL,
+    "store_activity_gaps": q.STORE_ACTIVITY_GAPS_SQL,
 }
 
 
