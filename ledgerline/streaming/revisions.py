@@ -51,10 +51,23 @@ def valid_upserts(stream: DataFrame) -> DataFrame:
     return stream.where((_kind() == revisions.UPSERT) & clean.is_valid())
 
 
-def run_to_end(writer) -> None:
-    """Process everything available now, then stop; a rerun resumes from the checkpoint."""
+def run_to_end(writer):
+    """Process everything available now, then stop; a rerun resumes from the checkpoint.
+
+    Returns the finished query, whose progress reports what each micro-batch did.
+    """
     q = writer.trigger(availableNow=True).start()
     q.awaitTermination()
+    return q
+
+
+def rows_dropped_by_watermark(query) -> int:
+    """Input rows the query's stateful operators dropped as late, over its micro-batches."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []):
+            total += int(op.get("numRowsDroppedByWatermark", 0))
+    return total
 
 
 def _latest_per_key(spark: SparkSession, path: str, keys: list[str], schema_cols: list[str]) -> DataFrame:
@@ -169,14 +182,18 @@ def late_window_totals_stream(
     checkpoint: str,
     window: str = "7 days",
     lateness: str = "30 days",
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Sales per sale-date window, with the sale date as event time.
 
     Once the watermark (latest sale date seen minus ``lateness``) passes a
     window, later changes for it are dropped instead of reopening it, so the
-    totals of closed windows are final.
+    totals of closed windows are final. Delivery files are read one per
+    micro-batch by default, in the order they arrived, so lateness is judged
+    against what had been delivered before. The number of dropped rows is
+    written to the run report beside the sink.
     """
-    stream = read_deliveries(spark, source)
+    stream = read_deliveries(spark, source, files_per_batch)
     timed = stream.withColumn("sale_time", F.col("date").cast(T.TimestampType())).where(F.col("sale_time").isNotNull())
     unique = timed.withWatermark("sale_time", lateness).dropDuplicatesWithinWatermark(["revision_id"])
     agg = (
@@ -190,7 +207,12 @@ def late_window_totals_stream(
             "changes",
         )
     )
-    run_to_end(agg.writeStream.outputMode("update").foreachBatch(_snapshot_writer(sink)).option("checkpointLocation", checkpoint))
+    q = run_to_end(
+        agg.writeStream.outputMode("update").foreachBatch(_snapshot_writer(sink)).option("checkpointLocation", checkpoint)
+    )
+    from ledgerline.sources import sinks
+
+    sinks.write_report(spark, {"rows_dropped_by_watermark": rows_dropped_by_watermark(q)}, sink + "_report")
     cols = ["window_start", "window_end", "sales", "changes"]
     return _latest_per_key(spark, sink, ["window_start"], cols)
 

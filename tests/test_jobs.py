@@ -149,3 +149,10 @@ def test_late_window_totals_drop_only_late_changes(spark, sf001):
     assert staged.changes.sum() <= full.changes.sum()
     merged = staged.merge(full, on="window_start", suffixes=("_s", "_f"))
     assert (merged.changes_s <= merged.changes_f).all()
+    # every change missing from the staged totals was dropped as late, and reported
+    import json
+
+    sink = catalog._stream_paths(spark, split, "late_window_totals")[0]
+    report = json.loads(open(sink.replace("file:", "") + "_report/report.json").read())
+    assert report["rows_dropped_by_watermark"] >= full.changes.sum() - staged.changes.sum()
+    assert staged.changes.sum() < full.changes.sum()
