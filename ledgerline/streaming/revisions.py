@@ -20,11 +20,16 @@ from ledgerline.functions.text import change_kind
 from ledgerline.operators import clean, revisions
 from ledgerline.plans import layers
 from ledgerline.sources import storage
-from ledgerline.sources.schemas import GOLD_COLUMNS, REVISION_COLUMNS, REVISION_SCHEMA
+from ledgerline.sources.schemas import BRONZE_SCHEMA, GOLD_COLUMNS, GOLD_SCHEMA, REVISION_COLUMNS, REVISION_SCHEMA
 
 # Event-time tolerance: deliveries are at most a few days out of order.
 LATENESS = "7 days"
 
+GOLD_LINE_SCHEMA = T.StructType(
+    [T.StructField("revision_id", T.LongType()), T.StructField("delivered_at", T.TimestampNTZType())]
+    + list(GOLD_SCHEMA.fields)
+)
+
 
 def read_deliveries(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Change records as a stream; ``path`` is a folder or a glob of delivery files.
@@ -70,9 +75,17 @@ def rows_dropped_by_watermark(query) -> int:
     return total
 
 
-def _latest_per_key(spark: SparkSession, path: str, keys: list[str], schema_cols: list[str]) -> DataFrame:
+def read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A sink read with its declared schema (a ``StructType`` or DDL string);
+    empty until a first micro-batch has written it."""
+    if not storage.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _latest_per_key(spark: SparkSession, path: str, keys: list[str], schema_cols: list[str], schema: str) -> DataFrame:
     """Read per-batch snapshots of updated groups; keep each group's latest version."""
-    snap = spark.read.parquet(path)
+    snap = read_sink(spark, path, schema + ", batch_id bigint")
     latest = snap.groupBy(*keys).agg(F.max_by(F.struct(*schema_cols), F.col("batch_id")).alias("_r"))
     return latest.select("_r.*")
 
@@ -93,7 +106,7 @@ def dedupe_stream(spark: SparkSession, source: str, sink: str, checkpoint: str)
     """Each revision once, all 26 columns, appended to a Parquet folder."""
     out = unique_records(read_deliveries(spark, source)).select(*REVISION_COLUMNS)
     run_to_end(out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint))
-    return spark.read.schema(REVISION_SCHEMA).parquet(sink).select(*REVISION_COLUMNS)
+    return read_sink(spark, sink, REVISION_SCHEMA).select(*REVISION_COLUMNS)
 
 
 def gold_lines_stream(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
@@ -108,7 +121,7 @@ def gold_lines_stream(spark: SparkSession, source: str, sink: str, checkpoint: s
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
     )
-    return spark.read.parquet(sink).select(*cols)
+    return read_sink(spark, sink, GOLD_LINE_SCHEMA).select(*cols)
 
 
 def monthly_totals_stream(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
@@ -126,7 +139,7 @@ def monthly_totals_stream(spark: SparkSession, source: str, sink: str, checkpoin
         batch.write.mode("overwrite").parquet(sink)
 
     run_to_end(agg.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint))
-    return spark.read.parquet(sink).select("month", "sales", "changes")
+    return read_sink(spark, sink, "month date, sales double, changes bigint")
 
 
 DAILY_COUNT_COLUMNS = ["window_start", "upserts", "deletes", "total"]
@@ -147,7 +160,7 @@ def delivery_daily_counts_stream(spark: SparkSession, source: str, sink: str, ch
         F.count(F.lit(1)).alias("total"),
     ).select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "upserts", "deletes", "total")
     run_to_end(agg.writeStream.outputMode("append").format("parquet").option("path", sink).option("checkpointLocation", checkpoint))
-    closed = spark.read.parquet(sink).select(*DAILY_COUNT_COLUMNS)
+    closed = read_sink(spark, sink, "window_start timestamp_ntz, upserts bigint, deletes bigint, total bigint")
     return closed.unionByName(open_daily_windows(spark, checkpoint))
 
 
@@ -214,7 +227,8 @@ def late_window_totals_stream(
 
     sinks.write_report(spark, {"rows_dropped_by_watermark": rows_dropped_by_watermark(q)}, sink + "_report")
     cols = ["window_start", "window_end", "sales", "changes"]
-    return _latest_per_key(spark, sink, ["window_start"], cols)
+    schema = "window_start date, window_end date, sales double, changes bigint"
+    return _latest_per_key(spark, sink, ["window_start"], cols, schema)
 
 
 def land_stream(spark: SparkSession, source: str, log_path: str, checkpoint: str) -> DataFrame:
@@ -225,4 +239,5 @@ def land_stream(spark: SparkSession, source: str, log_path: str, checkpoint: str
         land_batch(batch, log_path)
 
     run_to_end(read_deliveries(spark, source).drop("event_time").writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
-    return spark.read.parquet(log_path).select(*REVISION_COLUMNS, "year", "month")
+    log_schema = T.StructType(list(REVISION_SCHEMA.fields) + list(BRONZE_SCHEMA.fields[-2:]))
+    return read_sink(spark, log_path, log_schema).select(*REVISION_COLUMNS, "year", "month")

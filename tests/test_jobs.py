@@ -156,3 +156,14 @@ def test_late_window_totals_drop_only_late_changes(spark, sf001):
     report = json.loads(open(sink.replace("file:", "") + "_report/report.json").read())
     assert report["rows_dropped_by_watermark"] >= full.changes.sum() - staged.changes.sum()
     assert staged.changes.sum() < full.changes.sum()
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS) + ["stream_late_window_totals"])
+def test_streams_before_any_delivery(spark, sf001, name):
+    folder = tempfile.mkdtemp(prefix="run-src-", dir="/tmp")
+    os.symlink(f"{sf001}/invoice_lines.parquet", f"{folder}/invoice_lines.parquet")
+    got = getattr(catalog, name)(spark, folder)
+    assert got.count() == 0
+    # the first delivery is then picked up from the same checkpoint
+    _add_delivery(folder, sf001, 2010, 2030)
+    assert getattr(catalog, name)(spark, folder).count() > 0
