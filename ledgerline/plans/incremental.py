@@ -38,27 +38,52 @@ def _in_months(months: list[tuple[int | None, int | None]]) -> Column:
     return cond
 
 
-def _replace_partitions(spark: SparkSession, rows: DataFrame, gold_path: str, staging_root: str) -> None:
-    """Replace the months present in ``rows`` in gold.
+def _replace_partitions(
+    spark: SparkSession,
+    rows: DataFrame,
+    gold_path: str,
+    staging_root: str,
+    months: list[tuple[int | None, int | None]],
+) -> list[tuple[int | None, int | None]]:
+    """Replace the touched ``months`` of gold with ``rows``; returns the months left empty.
 
     The rows are first landed flat in a staging folder of this run (gold is
     read by ``rows``, so it cannot be overwritten by the same write). Their
     per-month counts, read from two integer columns of the staged copy, set
-    the file layout of the final write.
+    the file layout of the final write, which by default replaces only the
+    months present in the rows. Dynamic overwrite cannot empty a month, so if
+    the changes leave a touched month without rows the whole table is
+    rewritten instead (from a second staged copy holding the untouched months
+    and the new rows), which keeps the result right at the cost of rewriting
+    untouched months once.
     """
     staging = storage.join(staging_root, f"staging-{uuid.uuid4().hex}")
     sinks.export_parquet(rows.select(*GOLD_COLUMNS), staging)
     staged = spark.read.schema(layers.GOLD_SCHEMA).parquet(staging).select(*GOLD_COLUMNS)
     counts = layers.month_counts(staged)
-    layers.write_gold_files(staged, gold_path, counts, dynamic=True, name="gold_months")
+    present = {(y, m) for y, m, _ in counts}
+    # months that hold gold rows now (partition columns of the touched months only)
+    existing = set(_month_list(layers.read_gold(spark, gold_path).where(_in_months(months))))
+    emptied = [ym for ym in months if ym in existing and ym not in present]
+    if not emptied:
+        layers.write_gold_files(staged, gold_path, counts, dynamic=True, name="gold_months")
+    else:
+        whole = storage.join(staging_root, f"staging-{uuid.uuid4().hex}")
+        untouched = layers.read_gold(spark, gold_path).where(~_in_months(months))
+        sinks.export_parquet(untouched.unionByName(staged), whole)
+        full = spark.read.schema(layers.GOLD_SCHEMA).parquet(whole).select(*GOLD_COLUMNS)
+        layers.write_gold_files(full, gold_path, layers.month_counts(full), name="gold_rewrite")
+        storage.remove_own_folder(spark, whole)
     storage.remove_own_folder(spark, staging)
+    return emptied
 
 
-def _record_state(spark: SparkSession, path: str, revs: DataFrame, months) -> dict:
+def _record_state(spark: SparkSession, path: str, revs: DataFrame, months, emptied=()) -> dict:
     top = revs.agg(F.max("revision_id").alias("m")).first()["m"]
     state = {
         "max_revision_id": None if top is None else int(top),
         "rewritten_months": [{"year": y, "month": m} for y, m in months],
+        "emptied_months": [{"year": y, "month": m} for y, m in emptied],
     }
     storage.write_text(spark, path, json.dumps(state))
     return state
@@ -81,8 +106,10 @@ def merge_revisions_into_gold(spark: SparkSession, gold_path: str, revs: DataFra
     months = _month_list(old_months.unionByName(new_rows.select("year", "month")))
     if months:
         kept = gold.where(_in_months(months)).join(ids, "invoice_line_id", "left_anti")
-        _replace_partitions(spark, kept.unionByName(new_rows), gold_path, work_path)
-    state = _record_state(spark, storage.join(work_path, "merge_state.json"), distinct, months)
+        emptied = _replace_partitions(spark, kept.unionByName(new_rows), gold_path, work_path, months)
+    else:
+        emptied = []
+    state = _record_state(spark, storage.join(work_path, "merge_state.json"), distinct, months, emptied)
     new_rows.unpersist()
     distinct.unpersist()
     return state
@@ -95,8 +122,10 @@ def refresh_gold_months(spark: SparkSession, gold_path: str, lines: DataFrame, r
     if months:
         current = revisions.apply_revisions(lines, distinct).select(*LINE_COLUMNS)
         rebuilt = clean.gold_rows(layers.bronze_rows(current).where(_in_months(months)))
-        _replace_partitions(spark, rebuilt, gold_path, work_path)
-    state = _record_state(spark, storage.join(work_path, "refresh_state.json"), distinct, months)
+        emptied = _replace_partitions(spark, rebuilt, gold_path, work_path, months)
+    else:
+        emptied = []
+    state = _record_state(spark, storage.join(work_path, "refresh_state.json"), distinct, months, emptied)
     distinct.unpersist()
     return state
 

@@ -167,3 +167,34 @@ def test_streams_before_any_delivery(spark, sf001, name):
     # the first delivery is then picked up from the same checkpoint
     _add_delivery(folder, sf001, 2010, 2030)
     assert getattr(catalog, name)(spark, folder).count() > 0
+
+
+def test_deleting_a_whole_month_empties_it(spark, sf001):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    bronze = catalog.ensure_bronze(spark, sf001)
+    lines = tables.invoice_lines(spark, sf001)
+    # change records built for the test: delete every line sold in March 2016
+    from pyspark.sql import functions as F
+
+    march = lines.where((F.year("date") == 2016) & (F.month("date") == 3))
+    deletes = march.select(
+        F.monotonically_increasing_id().alias("revision_id"),
+        F.lit("2016-06-01 00:00:00").cast("timestamp_ntz").alias("delivered_at"),
+        F.lit("delete").alias("change_kind"),
+        *lines.columns,
+    )
+    changes = f"{out}/changes/invoice_line_revisions.parquet"
+    deletes.write.parquet(changes)
+    revs = tables.read_revisions(spark, changes)
+    views = {"invoice_lines": f"{sf001}/invoice_lines.parquet", "invoice_line_revisions": changes, "category_codes": f"{sf001}/category_codes.parquet"}
+    _, expected = duck_rows(q.MERGE_REVISIONS_INTO_GOLD_SQL, views)
+    for job in ("merge", "refresh"):
+        layers.build_gold(bronze, f"{out}/gold_{job}")
+        if job == "merge":
+            state = incremental.merge_revisions_into_gold(spark, f"{out}/gold_{job}", revs, f"{out}/work_{job}")
+        else:
+            state = incremental.refresh_gold_months(spark, f"{out}/gold_{job}", lines, revs, f"{out}/work_{job}")
+        assert state["emptied_months"] == [{"year": 2016, "month": 3}]
+        gold = layers.read_gold(spark, f"{out}/gold_{job}")
+        assert gold.where("year = 2016 AND month = 3").count() == 0
+        assert spark_rows(gold) == expected
