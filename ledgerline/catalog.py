@@ -11,6 +11,8 @@ when they are absent; the outputs live in the session's work folder (see
 from __future__ import annotations
 
 import json
+import threading
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,19 @@ from ledgerline.sources.workspace import Workspace
 
 # Layers ---------------------------------------------------------------------
 
+_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+@contextmanager
+def _exclusive(path: str):
+    """Serialise builds of one output path among threads of this process, so
+    reports run side by side never build the same dataset twice at once."""
+    with _LOCKS_GUARD:
+        lock = _LOCKS.setdefault(path, threading.Lock())
+    with lock:
+        yield
+
 
 def workspace(spark: SparkSession, source_dir: str) -> Workspace:
     """Paths of everything derived from this source folder."""
@@ -33,8 +48,9 @@ def workspace(spark: SparkSession, source_dir: str) -> Workspace:
 def ensure_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze of the source folder, landed first when absent."""
     ws = workspace(spark, source_dir)
-    if not storage.is_complete(spark, ws.bronze):
-        layers.build_bronze(tables.invoice_lines(spark, source_dir), ws.bronze, ws.report("bronze"))
+    with _exclusive(ws.bronze):
+        if not storage.is_complete(spark, ws.bronze):
+            layers.build_bronze(tables.invoice_lines(spark, source_dir), ws.bronze, ws.report("bronze"))
     return layers.read_bronze(spark, ws.bronze)
 
 
@@ -47,23 +63,27 @@ def ensure_gold(spark: SparkSession, source_dir: str, label: str = "main") -> Da
     """
     ws = workspace(spark, source_dir)
     path = ws.gold(label)
-    if not (storage.is_complete(spark, path) and storage.is_complete(spark, ws.report(f"gold_{label}"))):
-        main = ws.gold("main")
-        main_report = storage.read_text(spark, storage.join(ws.report("gold_main"), "report.json"))
-        if label != "main" and storage.is_complete(spark, main) and main_report:
-            sinks.write_partitioned(layers.read_gold(spark, main), path)
-            report = {**json.loads(main_report), "run_label": label, "copied_from": main}
-            sinks.write_report(spark, report, ws.report(f"gold_{label}"))
-        else:
-            bronze = ensure_bronze(spark, source_dir)
-            layers.build_gold(bronze, path, ws.report(f"gold_{label}"), label=label)
+    if label != "main":
+        ensure_gold(spark, source_dir, "main")
+    with _exclusive(path):
+        if not (storage.is_complete(spark, path) and storage.is_complete(spark, ws.report(f"gold_{label}"))):
+            main = ws.gold("main")
+            main_report = storage.read_text(spark, storage.join(ws.report("gold_main"), "report.json"))
+            if label != "main" and storage.is_complete(spark, main) and main_report:
+                sinks.write_partitioned(layers.read_gold(spark, main), path)
+                report = {**json.loads(main_report), "run_label": label, "copied_from": main}
+                sinks.write_report(spark, report, ws.report(f"gold_{label}"))
+            else:
+                bronze = ensure_bronze(spark, source_dir)
+                layers.build_gold(bronze, path, ws.report(f"gold_{label}"), label=label)
     return layers.read_gold(spark, path)
 
 
 def build_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the raw lines as flat Parquet with year and month; return it read back."""
     ws = workspace(spark, source_dir)
-    layers.build_bronze(tables.invoice_lines(spark, source_dir), ws.bronze, ws.report("bronze"))
+    with _exclusive(ws.bronze):
+        layers.build_bronze(tables.invoice_lines(spark, source_dir), ws.bronze, ws.report("bronze"))
     return layers.read_bronze(spark, ws.bronze)
 
 
@@ -71,7 +91,8 @@ def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild gold from bronze (replacing it) and return it read back."""
     ws = workspace(spark, source_dir)
     bronze = ensure_bronze(spark, source_dir)
-    layers.build_gold(bronze, ws.gold("main"), ws.report("gold_main"), label="main")
+    with _exclusive(ws.gold("main")):
+        layers.build_gold(bronze, ws.gold("main"), ws.report("gold_main"), label="main")
     return layers.read_gold(spark, ws.gold("main"))
 
 
@@ -328,8 +349,10 @@ def compare_gold_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold of the main run against a second, independent run over the same bronze."""
     ws = workspace(spark, source_dir)
     a = ensure_gold(spark, source_dir, "main")
-    if not storage.is_complete(spark, ws.gold("second")):
-        layers.build_gold(ensure_bronze(spark, source_dir), ws.gold("second"), ws.report("gold_second"), label="second")
+    bronze = ensure_bronze(spark, source_dir)
+    with _exclusive(ws.gold("second")):
+        if not storage.is_complete(spark, ws.gold("second")):
+            layers.build_gold(bronze, ws.gold("second"), ws.report("gold_second"), label="second")
     b = layers.read_gold(spark, ws.gold("second"))
     return quality.compare_datasets(a, b)
 
@@ -563,7 +586,8 @@ def merge_revisions_into_gold(spark: SparkSession, source_dir: str) -> DataFrame
     ws = _changes_workspace(spark, source_dir)
     ensure_gold(spark, source_dir, "merged")
     path = workspace(spark, source_dir).gold("merged")
-    incremental.merge_revisions_into_gold(spark, path, _revisions(spark, source_dir), ws.path("merge"))
+    with _exclusive(path):
+        incremental.merge_revisions_into_gold(spark, path, _revisions(spark, source_dir), ws.path("merge"))
     return layers.read_gold(spark, path)
 
 
@@ -574,7 +598,9 @@ def refresh_gold_months(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = _changes_workspace(spark, source_dir)
     ensure_gold(spark, source_dir, "refreshed")
     path = workspace(spark, source_dir).gold("refreshed")
-    incremental.refresh_gold_months(spark, path, _lines(spark, source_dir), _revisions(spark, source_dir), ws.path("refresh"))
+    with _exclusive(path):
+        lines, revs = _lines(spark, source_dir), _revisions(spark, source_dir)
+        incremental.refresh_gold_months(spark, path, lines, revs, ws.path("refresh"))
     return layers.read_gold(spark, path)
 
 
@@ -594,6 +620,13 @@ def _stream_paths(spark: SparkSession, source_dir: str, name: str) -> tuple[str,
     return ws.path("streams", name), ws.checkpoint(name)
 
 
+@contextmanager
+def _one_run(spark: SparkSession, source_dir: str, name: str):
+    """One run at a time per stream checkpoint within this process."""
+    with _exclusive(_stream_paths(spark, source_dir, name)[1]):
+        yield
+
+
 def land_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land deliveries into the bronze change log, exactly once; record the highest id landed."""
     import json
@@ -601,7 +634,8 @@ def land_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
     from ledgerline.streaming import revisions as streams
 
     log, ckpt = _stream_paths(spark, source_dir, "revision_log")
-    landed = streams.land_stream(spark, deliveries_glob(source_dir), log, ckpt)
+    with _one_run(spark, source_dir, "revision_log"):
+        landed = streams.land_stream(spark, deliveries_glob(source_dir), log, ckpt)
     top = landed.agg(F.max("revision_id")).first()[0]
     storage.write_text(spark, log + "_state.json", json.dumps({"max_revision_id": top}))
     return landed
@@ -612,7 +646,8 @@ def stream_dedupe_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
     from ledgerline.streaming import revisions as streams
 
     sink, ckpt = _stream_paths(spark, source_dir, "unique_revisions")
-    return streams.dedupe_stream(spark, deliveries_glob(source_dir), sink, ckpt)
+    with _one_run(spark, source_dir, "unique_revisions"):
+        return streams.dedupe_stream(spark, deliveries_glob(source_dir), sink, ckpt)
 
 
 def stream_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -620,7 +655,8 @@ def stream_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     from ledgerline.streaming import revisions as streams
 
     sink, ckpt = _stream_paths(spark, source_dir, "monthly_totals")
-    return streams.monthly_totals_stream(spark, deliveries_glob(source_dir), sink, ckpt)
+    with _one_run(spark, source_dir, "monthly_totals"):
+        return streams.monthly_totals_stream(spark, deliveries_glob(source_dir), sink, ckpt)
 
 
 def stream_delivery_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -628,7 +664,8 @@ def stream_delivery_daily_counts(spark: SparkSession, source_dir: str) -> DataFr
     from ledgerline.streaming import revisions as streams
 
     sink, ckpt = _stream_paths(spark, source_dir, "delivery_daily_counts")
-    return streams.delivery_daily_counts_stream(spark, deliveries_glob(source_dir), sink, ckpt)
+    with _one_run(spark, source_dir, "delivery_daily_counts"):
+        return streams.delivery_daily_counts_stream(spark, deliveries_glob(source_dir), sink, ckpt)
 
 
 def stream_gold_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -636,7 +673,8 @@ def stream_gold_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     from ledgerline.streaming import revisions as streams
 
     sink, ckpt = _stream_paths(spark, source_dir, "gold_lines")
-    return streams.gold_lines_stream(spark, deliveries_glob(source_dir), sink, ckpt)
+    with _one_run(spark, source_dir, "gold_lines"):
+        return streams.gold_lines_stream(spark, deliveries_glob(source_dir), sink, ckpt)
 
 
 def stream_late_window_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -644,7 +682,8 @@ def stream_late_window_totals(spark: SparkSession, source_dir: str) -> DataFrame
     from ledgerline.streaming import revisions as streams
 
     sink, ckpt = _stream_paths(spark, source_dir, "late_window_totals")
-    return streams.late_window_totals_stream(spark, deliveries_glob(source_dir), sink, ckpt)
+    with _one_run(spark, source_dir, "late_window_totals"):
+        return streams.late_window_totals_stream(spark, deliveries_glob(source_dir), sink, ckpt)
 
 
 # Forecasts and grain-level regression ------------------------------------------------------

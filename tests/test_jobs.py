@@ -198,3 +198,17 @@ def test_deleting_a_whole_month_empties_it(spark, sf001):
         gold = layers.read_gold(spark, f"{out}/gold_{job}")
         assert gold.where("year = 2016 AND month = 3").count() == 0
         assert spark_rows(gold) == expected
+
+
+def test_reports_side_by_side_build_gold_once(spark, sf001):
+    from concurrent.futures import ThreadPoolExecutor
+
+    folder = tempfile.mkdtemp(prefix="run-src-", dir="/tmp")
+    for t in ("invoice_lines", "invoice_line_revisions", "category_codes"):
+        os.symlink(f"{sf001}/{t}.parquet", f"{folder}/{t}.parquet")
+    names = ["gold_top_categories", "gold_summary", "weekday_totals", "top_items"]
+    with ThreadPoolExecutor(4) as pool:
+        results = list(pool.map(lambda n: getattr(catalog, n)(spark, folder).collect(), names))
+    assert all(results)
+    serial = catalog.gold_summary(spark, folder).collect()
+    assert results[1] == serial
