@@ -627,7 +627,7 @@ def _one_run(spark: SparkSession, source_dir: str, name: str):
         yield
 
 
-def land_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+def land_revisions(spark: SparkSession, source_dir: str, files_per_batch: int = 0) -> DataFrame:
     """Land deliveries into the bronze change log, exactly once; record the highest id landed."""
     import json
 
@@ -635,55 +635,55 @@ def land_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
     log, ckpt = _stream_paths(spark, source_dir, "revision_log")
     with _one_run(spark, source_dir, "revision_log"):
-        landed = streams.land_stream(spark, deliveries_glob(source_dir), log, ckpt)
+        landed = streams.land_stream(spark, deliveries_glob(source_dir), log, ckpt, files_per_batch=files_per_batch or None)
     top = landed.agg(F.max("revision_id")).first()[0]
     storage.write_text(spark, log + "_state.json", json.dumps({"max_revision_id": top}))
     return landed
 
 
-def stream_dedupe_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_dedupe_revisions(spark: SparkSession, source_dir: str, files_per_batch: int = 0) -> DataFrame:
     """Delivered change records, each revision once, from the stream."""
     from ledgerline.streaming import revisions as streams
 
     sink, ckpt = _stream_paths(spark, source_dir, "unique_revisions")
     with _one_run(spark, source_dir, "unique_revisions"):
-        return streams.dedupe_stream(spark, deliveries_glob(source_dir), sink, ckpt)
+        return streams.dedupe_stream(spark, deliveries_glob(source_dir), sink, ckpt, files_per_batch=files_per_batch or None)
 
 
-def stream_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_monthly_totals(spark: SparkSession, source_dir: str, files_per_batch: int = 0) -> DataFrame:
     """Running sales per sale month of the delivered valid upserts."""
     from ledgerline.streaming import revisions as streams
 
     sink, ckpt = _stream_paths(spark, source_dir, "monthly_totals")
     with _one_run(spark, source_dir, "monthly_totals"):
-        return streams.monthly_totals_stream(spark, deliveries_glob(source_dir), sink, ckpt)
+        return streams.monthly_totals_stream(spark, deliveries_glob(source_dir), sink, ckpt, files_per_batch=files_per_batch or None)
 
 
-def stream_delivery_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_delivery_daily_counts(spark: SparkSession, source_dir: str, files_per_batch: int = 0) -> DataFrame:
     """Change records per delivery day, in event-time windows."""
     from ledgerline.streaming import revisions as streams
 
     sink, ckpt = _stream_paths(spark, source_dir, "delivery_daily_counts")
     with _one_run(spark, source_dir, "delivery_daily_counts"):
-        return streams.delivery_daily_counts_stream(spark, deliveries_glob(source_dir), sink, ckpt)
+        return streams.delivery_daily_counts_stream(spark, deliveries_glob(source_dir), sink, ckpt, files_per_batch=files_per_batch or None)
 
 
-def stream_gold_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_gold_lines(spark: SparkSession, source_dir: str, files_per_batch: int = 0) -> DataFrame:
     """Delivered valid upserts in gold form, appended by year and month."""
     from ledgerline.streaming import revisions as streams
 
     sink, ckpt = _stream_paths(spark, source_dir, "gold_lines")
     with _one_run(spark, source_dir, "gold_lines"):
-        return streams.gold_lines_stream(spark, deliveries_glob(source_dir), sink, ckpt)
+        return streams.gold_lines_stream(spark, deliveries_glob(source_dir), sink, ckpt, files_per_batch=files_per_batch or None)
 
 
-def stream_late_window_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_late_window_totals(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Weekly sales by sale date from the stream, late changes dropped by the watermark."""
     from ledgerline.streaming import revisions as streams
 
     sink, ckpt = _stream_paths(spark, source_dir, "late_window_totals")
     with _one_run(spark, source_dir, "late_window_totals"):
-        return streams.late_window_totals_stream(spark, deliveries_glob(source_dir), sink, ckpt)
+        return streams.late_window_totals_stream(spark, deliveries_glob(source_dir), sink, ckpt, files_per_batch=files_per_batch or None)
 
 
 # Forecasts and grain-level regression ------------------------------------------------------

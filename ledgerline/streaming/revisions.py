@@ -102,16 +102,16 @@ def _snapshot_writer(path: str):
 # Jobs ----------------------------------------------------------------------------------
 
 
-def dedupe_stream(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
+def dedupe_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Each revision once, all 26 columns, appended to a Parquet folder."""
-    out = unique_records(read_deliveries(spark, source)).select(*REVISION_COLUMNS)
+    out = unique_records(read_deliveries(spark, source, files_per_batch)).select(*REVISION_COLUMNS)
     run_to_end(out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint))
     return read_sink(spark, sink, REVISION_SCHEMA).select(*REVISION_COLUMNS)
 
 
-def gold_lines_stream(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
+def gold_lines_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Valid upserts in gold form, appended to a folder partitioned by year and month."""
-    rows = valid_upserts(unique_records(read_deliveries(spark, source)))
+    rows = valid_upserts(unique_records(read_deliveries(spark, source, files_per_batch)))
     gold = clean.add_gold_features(layers.bronze_rows(rows))
     cols = ["revision_id", "delivered_at", *GOLD_COLUMNS]
     run_to_end(
@@ -124,13 +124,13 @@ def gold_lines_stream(spark: SparkSession, source: str, sink: str, checkpoint: s
     return read_sink(spark, sink, GOLD_LINE_SCHEMA).select(*cols)
 
 
-def monthly_totals_stream(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
+def monthly_totals_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Running sales per sale month of the valid upserts; every revision counts once.
 
     The result has one row per calendar month, so each micro-batch rewrites it
     whole (complete mode), which makes a replayed batch harmless.
     """
-    rows = valid_upserts(unique_records(read_deliveries(spark, source)))
+    rows = valid_upserts(unique_records(read_deliveries(spark, source, files_per_batch)))
     agg = rows.groupBy(calendar.month_start("date").alias("month")).agg(
         exact_sum("sale_dollars").alias("sales"), F.count(F.lit(1)).alias("changes")
     )
@@ -145,7 +145,7 @@ def monthly_totals_stream(spark: SparkSession, source: str, sink: str, checkpoin
 DAILY_COUNT_COLUMNS = ["window_start", "upserts", "deletes", "total"]
 
 
-def delivery_daily_counts_stream(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
+def delivery_daily_counts_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Records per delivery day in one-day event-time windows.
 
     A day is written to the sink once, when the watermark closes its window
@@ -153,7 +153,7 @@ def delivery_daily_counts_stream(spark: SparkSession, source: str, sink: str, ch
     still open when the available deliveries run out are read from the
     query's checkpointed state, so the returned table has every day.
     """
-    rows = unique_records(read_deliveries(spark, source))
+    rows = unique_records(read_deliveries(spark, source, files_per_batch))
     agg = rows.groupBy(F.window("event_time", "1 day").alias("w")).agg(
         F.count_if(_kind() == revisions.UPSERT).alias("upserts"),
         F.count_if(_kind() == revisions.DELETE).alias("deletes"),
@@ -231,13 +231,13 @@ def late_window_totals_stream(
     return _latest_per_key(spark, sink, ["window_start"], cols, schema)
 
 
-def land_stream(spark: SparkSession, source: str, log_path: str, checkpoint: str) -> DataFrame:
+def land_stream(spark: SparkSession, source: str, log_path: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Land deliveries into the bronze change log exactly once (see ``land_batch``)."""
     from ledgerline.plans.incremental import land_batch
 
     def write(batch: DataFrame, batch_id: int) -> None:
         land_batch(batch, log_path)
 
-    run_to_end(read_deliveries(spark, source).drop("event_time").writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+    run_to_end(read_deliveries(spark, source, files_per_batch).drop("event_time").writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
     log_schema = T.StructType(list(REVISION_SCHEMA.fields) + list(BRONZE_SCHEMA.fields[-2:]))
     return read_sink(spark, log_path, log_schema).select(*REVISION_COLUMNS, "year", "month")

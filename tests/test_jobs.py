@@ -212,3 +212,17 @@ def test_reports_side_by_side_build_gold_once(spark, sf001):
     assert all(results)
     serial = catalog.gold_summary(spark, folder).collect()
     assert results[1] == serial
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_streams_one_delivery_per_batch(spark, sf001, name):
+    folder = _delivery_folder(sf001, [(y, y) for y in range(2014, 2027)])
+    got = getattr(catalog, name)(spark, folder, files_per_batch=1)
+    views = {
+        "invoice_lines": f"{sf001}/invoice_lines.parquet",
+        "invoice_line_revisions": f"{folder}/invoice_line_revisions_*.parquet",
+        "category_codes": f"{sf001}/category_codes.parquet",
+    }
+    cols, expected = duck_rows(STREAMS[name], views)
+    assert got.columns == cols
+    assert spark_rows(got) == expected
