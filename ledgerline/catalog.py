@@ -433,12 +433,27 @@ def run_linear(spark: SparkSession, source_dir: str, gold_label: str = "main") -
     return modeling.save_report(result.report, ws.report("model_linear"))
 
 
+def _gbt(spark: SparkSession, source_dir: str, mode: str = "subset", min_year: int = 2022):
+    """The job's boosted-trees model, fitted once per gold build and reused."""
+    from ledgerline.plans import modeling
+
+    ws = workspace(spark, source_dir)
+    gold = ensure_gold(spark, source_dir)
+    label = f"gbt_{'subset' if mode == 'subset' else 'full'}_{min_year}"
+    report = storage.read_text(spark, storage.join(ws.report("gold_main"), "report.json")) or ""
+    stamp = json.loads(report).get("completed_at", "") if report else ""
+    path = ws.path("models", label)
+    with _exclusive(path):
+        return gold, modeling.saved_gbt(spark, gold, path, f"{stamp}|{mode}|{min_year}", mode, min_year), path
+
+
 def run_gbt(spark: SparkSession, source_dir: str, mode: str = "subset", min_year: int = 2022) -> DataFrame:
     """The boosted-trees job in 'subset' mode (years from ``min_year``) or any other mode (all years)."""
     from ledgerline.plans import modeling
 
     ws = workspace(spark, source_dir)
-    result = modeling.gbt_job(ensure_gold(spark, source_dir), mode=mode, min_year=min_year)
+    gold, model, _ = _gbt(spark, source_dir, mode, min_year)
+    result = modeling.gbt_job(gold, mode=mode, min_year=min_year, model=model)
     return modeling.save_report(result.report, ws.report(f"model_gbt_{'subset' if mode == 'subset' else 'full'}"))
 
 
@@ -453,16 +468,8 @@ def run_gbt_full(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gbt_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fit the boosted trees as the subset job does, save the model, and describe its trees."""
-    from ledgerline.operators import clean as c
-    from ledgerline.operators import models
-    from ledgerline.plans import modeling
-
-    ws = workspace(spark, source_dir)
-    rows = modeling.split_rows(c.since_year(ensure_gold(spark, source_dir), 2022), 42)
-    model = models.fit_gbt(rows.where(F.col("is_train")))
-    path = ws.path("models", "gbt_subset")
-    model.write().overwrite().save(path)
+    """Fit the boosted trees as the subset job does, keep the saved model, and describe its trees."""
+    _, model, path = _gbt(spark, source_dir, "subset", 2022)
     trees = [
         (i, float(w), int(t.numNodes), int(t.depth), path)
         for i, (t, w) in enumerate(zip(model.trees, model.treeWeights))
@@ -473,10 +480,9 @@ def gbt_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def gbt_feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gain-based importance of the seven features in the subset boosted-trees model, ranked."""
     from ledgerline.operators import models
-    from ledgerline.plans import modeling
 
-    result = modeling.gbt_job(ensure_gold(spark, source_dir), mode="subset", min_year=2022)
-    rows = spark.createDataFrame(models.importance_rows(result.model), "feature STRING, _pos INT, importance DOUBLE")
+    _, model, _ = _gbt(spark, source_dir, "subset", 2022)
+    rows = spark.createDataFrame(models.importance_rows(model), "feature STRING, _pos INT, importance DOUBLE")
     return models.rank_rows(rows, F.col("importance")).select("feature", "importance", "rank")
 
 
@@ -495,7 +501,8 @@ def export_gbt_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     from ledgerline.plans import modeling
 
     ws = workspace(spark, source_dir)
-    result = modeling.gbt_job(ensure_gold(spark, source_dir), mode="subset", min_year=2022)
+    gold, model, _ = _gbt(spark, source_dir, "subset", 2022)
+    result = modeling.gbt_job(gold, mode="subset", min_year=2022, model=model)
     modeling.save_report(result.report, ws.report("model_gbt_subset"))
     return modeling.export_predictions(result, ws.path("predictions", "gbt_subset"))
 

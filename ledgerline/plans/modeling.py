@@ -86,11 +86,13 @@ def linear_job(gold: DataFrame, seed: int = 42, max_iter: int = 10) -> JobResult
     return JobResult(report, scored, fit)
 
 
-def gbt_job(gold: DataFrame, mode: str = "subset", min_year: int = 2022, seed: int = 42) -> JobResult:
+def gbt_job(gold: DataFrame, mode: str = "subset", min_year: int = 2022, seed: int = 42, model=None) -> JobResult:
+    """The boosted-trees job; ``model``, if given, is a model already fitted on this job's train side."""
     subset = mode == "subset"
     rows = clean.since_year(gold, min_year, mode)
     data = split_rows(rows, seed)
-    model = models.fit_gbt(data.where(F.col("is_train")))
+    if model is None:
+        model = models.fit_gbt(data.where(F.col("is_train")))
     scored = models.predict(model, data, keep=())
     s = models.GBT_SETTINGS
     report = _report(
@@ -203,3 +205,23 @@ def store_item_date_regression(gold: DataFrame, seed: int = 42) -> DataFrame:
         F.array(*[F.lit(f) for f in GRAIN_FEATURES]).alias("features_used"),
         F.lit("Gradient Boosted Trees").alias("model_type"),
     )
+
+
+def saved_gbt(spark: SparkSession, gold: DataFrame, path: str, stamp: str, mode: str = "subset", min_year: int = 2022, seed: int = 42):
+    """The boosted-trees model of the job, fitted once and kept at ``path``.
+
+    ``stamp`` names the data it was fitted on (the gold run); a model saved
+    for another stamp is refitted and replaced.
+    """
+    from pyspark.ml.regression import GBTRegressionModel
+
+    from ledgerline.sources import storage
+
+    marker = storage.join(path, "_fitted_on")
+    if storage.read_text(spark, marker) == stamp:
+        return GBTRegressionModel.load(path)
+    data = split_rows(clean.since_year(gold, min_year, mode), seed)
+    model = models.fit_gbt(data.where(F.col("is_train")))
+    model.write().overwrite().save(path)
+    storage.write_text(spark, marker, stamp)
+    return model

@@ -215,3 +215,18 @@ def test_export_predictions_to_a_table(spark, sf001):
     # a second export replaces the rows instead of adding to them
     assert modeling.export_predictions(result, table="linear_predictions_export").count() == first
     spark.sql("DROP TABLE linear_predictions_export")
+
+
+def test_gbt_export_reproduces_the_report_with_one_fit(spark, sf001):
+    report = catalog.run_gbt_subset(spark, sf001).first()
+    out = catalog.export_gbt_predictions(spark, sf001).toPandas()
+    assert len(out) == report.test_records
+    assert np.sqrt(np.mean(out.residual**2)) == pytest.approx(report.rmse, rel=1e-9)
+    assert np.mean(np.abs(out.residual)) == pytest.approx(report.mae, rel=1e-9)
+    trees = catalog.gbt_model(spark, sf001).toPandas()
+    from pyspark.ml.regression import GBTRegressionModel
+
+    saved = GBTRegressionModel.load(trees.model_path.iloc[0])
+    imp = catalog.gbt_feature_importance(spark, sf001).toPandas().set_index("feature")
+    for f, w in zip(models.FEATURES, saved.featureImportances.toArray()):
+        assert imp.loc[f, "importance"] == pytest.approx(w)
