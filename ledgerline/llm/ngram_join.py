@@ -227,3 +227,9 @@ def ngram_join(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "do
         .join(merged, F.col("first") == F.col("node"), "left")
         .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "first", "id").alias("component_id"))
     )
+
+
+def first_of_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without the documents that ``ngram_join`` links to one with a smaller id. Rows with a null id stay."""
+    later = ngram_join(docs, n, percent, id_col, text_col).where(F.col("component_id") < F.col(id_col)).select(F.col(id_col).alias("_id"))
+    return docs.join(small_side(saved(later.distinct())), F.col(id_col) == F.col("_id"), "left_anti")

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.fertility import judged
 from ledgerline.llm.hash_ring import ring_shards
+from ledgerline.llm.line_dedup import drop_similar_lines
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.ngram_join import ngram_join
 from ledgerline.llm.packing import pack_examples
 from ledgerline.llm.permutation_index import permutation_search
+from ledgerline.llm.rule_ensemble import fit_rules, score_documents, training_sample
+from ledgerline.llm.surrogates import replace_entities
 from ledgerline.sources.workspace import table_path
 
 SHARDS = 40
@@ -52,3 +55,23 @@ def fertility_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest of all vectors for every vector whose id is divisible by 20."""
     return permutation_search(spark.read.parquet(table_path(source_dir, "embeddings")), F.col("vec_id") % 20 == 0)
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quality of every document by rules fitted to the labels of four fifths of the ids."""
+    docs = documents(spark, source_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = spark.read.parquet(table_path(source_dir, "labels")).where("quality IS NOT NULL").where(~held_out).select("doc_id", "quality")
+    model = fit_rules(training_sample(docs.select("doc_id", "text"), labels), "quality")
+    scored = score_documents(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
+
+
+def pseudonymised_documents(spark: SparkSession, source_dir: str, key: str = "change-me") -> DataFrame:
+    """All documents with surrogates for personal data and secrets. ``key`` has to be kept secret in production."""
+    return replace_entities(documents(spark, source_dir).select("doc_id", "text"), key)
+
+
+def documents_without_similar_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents, with one line kept of every group of nearly equal lines in the corpus."""
+    return drop_similar_lines(documents(spark, source_dir).select("doc_id", "text"))

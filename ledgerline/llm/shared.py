@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.sources.workspace import checkpoint_dir
@@ -22,14 +22,17 @@ def words(text) -> F.Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` by a checkpoint in the session's shared folder.
-
-    A session without ``spark.checkpoint.dir`` (a local one) gets a new folder.
-    """
-    context = df.sparkSession.sparkContext
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for checkpoints that all executors see; a session without one (a local one) gets a new folder."""
+    context = spark.sparkContext
     if not context.getCheckpointDir():
-        context.setCheckpointDir(checkpoint_dir(df.sparkSession) or tempfile.mkdtemp(prefix="checkpoints-"))
+        context.setCheckpointDir(checkpoint_dir(spark) or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` by a checkpoint in the session's shared folder."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
