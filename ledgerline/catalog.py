@@ -536,11 +536,13 @@ def sales_anomalies(spark: SparkSession, source_dir: str, threshold: float = 3.0
 
 
 def validate_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bronze checked against its source: counts, readable files, schema."""
+    """Bronze checked against its source: counts, readable files, schema. Raises an error if it fails."""
     from ledgerline.plans import checks
 
     ensure_bronze(spark, source_dir)
-    return checks.validate_export(spark, _lines(spark, source_dir), workspace(spark, source_dir).bronze)
+    found = checks.validate_export(spark, _lines(spark, source_dir), workspace(spark, source_dir).bronze)
+    checks.require_passed(found)
+    return found
 
 
 def full_refresh(

@@ -3,7 +3,8 @@
 A double sum changes in its last bits with the order rows are added, so the
 same report can differ between two runs of one job. ``exact_sum`` adds the
 finite values as decimals, which is exact for amounts with up to ``scale``
-decimal places, and only then converts to double. Non-finite values keep IEEE
+decimal places, and only then converts to double. A group with an amount that
+such a decimal cannot hold, tiny or huge, gets the plain double sum. Non-finite values keep IEEE
 meaning: any NaN, or both infinities, give NaN; otherwise an infinity wins.
 Nulls are skipped, and a group of nulls only sums to null.
 """
@@ -16,6 +17,10 @@ from pyspark.sql import functions as F
 NAN = float("nan")
 INF = float("inf")
 
+# Relative error up to which a decimal stands for an amount: prices and ratios keep
+# their order-free sum although their last bits lie beyond the scale.
+HELD_TO = 1e-6
+
 
 def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
@@ -27,7 +32,10 @@ def exact_sum(x, scale: int = 6) -> Column:
     any_nan = F.max(F.isnan(v))
     any_pos = F.max(v == F.lit(INF))
     any_neg = F.max(v == F.lit(-INF))
-    decimal_sum = F.sum(finite.cast(f"decimal(38,{scale})")).cast("double")
+    decimal = finite.try_cast(f"decimal(38,{scale})")
+    off = F.abs(decimal.cast("double") - finite) > F.abs(finite) * HELD_TO
+    held = ~F.coalesce(F.max(off | (decimal.isNull() & finite.isNotNull())), F.lit(False))
+    decimal_sum = F.coalesce(F.when(held, F.try_sum(decimal).cast("double")), F.sum(finite))
     return (
         F.when(any_nan | (any_pos & any_neg), F.lit(NAN))
         .when(any_pos, F.lit(INF))

@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.operators import clean, revisions
 from ledgerline.operators.joins import small_side
@@ -38,6 +39,26 @@ def _in_months(months: list[tuple[int | None, int | None]]) -> Column:
     return cond
 
 
+def _month_folder(gold_path: str, month: tuple[int | None, int | None]) -> str:
+    names = ["__HIVE_DEFAULT_PARTITION__" if x is None else str(x) for x in month]
+    return storage.join(gold_path, f"year={names[0]}", f"month={names[1]}")
+
+
+def _write_staged(spark: SparkSession, staging: str, gold_path: str, months: list[tuple[int | None, int | None]]) -> list[tuple[int | None, int | None]]:
+    """Put the staged rows in place of ``months``; running it again gives the same gold."""
+    staged = spark.read.schema(layers.GOLD_SCHEMA).parquet(staging).select(*GOLD_COLUMNS)
+    counts = layers.month_counts(staged)
+    # Dynamic overwrite leaves months without rows alone; those get an empty
+    # file in their own folder.
+    emptied = [ym for ym in months if ym not in {(y, m) for y, m, _ in counts} and storage.exists(spark, _month_folder(gold_path, ym))]
+    if counts:
+        layers.write_gold_files(staged, gold_path, counts, dynamic=True, name="gold_months")
+    fields = [f for f in layers.GOLD_SCHEMA.fields if f.name not in ("year", "month")]
+    for ym in emptied:
+        spark.createDataFrame([], T.StructType(fields)).write.mode("overwrite").parquet(_month_folder(gold_path, ym))
+    return emptied
+
+
 def _replace_partitions(
     spark: SparkSession,
     rows: DataFrame,
@@ -47,37 +68,35 @@ def _replace_partitions(
 ) -> list[tuple[int | None, int | None]]:
     """Replace the touched ``months`` of gold with ``rows``; returns the months left empty.
 
-    The rows are first landed flat in a staging folder of this run (gold is
-    read by ``rows``, so it cannot be overwritten by the same write). Their
-    per-month counts, read from two integer columns of the staged copy, set
-    the file layout of the final write, which by default replaces only the
-    months present in the rows. Dynamic overwrite cannot empty a month, so if
-    the changes leave a touched month without rows the whole table is
-    rewritten instead (from a second staged copy holding the untouched months
-    and the new rows), which keeps the result right at the cost of rewriting
-    untouched months once.
+    The rows are first landed in a staging folder (gold is read by ``rows``, so it
+    cannot be overwritten by the same write), and a marker names that folder until
+    all months are in place. So a run that stops midway, with a month deleted but
+    not yet replaced, loses nothing: the next one finishes from the staged copy.
     """
     staging = storage.join(staging_root, f"staging-{uuid.uuid4().hex}")
     sinks.export_parquet(rows.select(*GOLD_COLUMNS), staging)
-    staged = spark.read.schema(layers.GOLD_SCHEMA).parquet(staging).select(*GOLD_COLUMNS)
-    counts = layers.month_counts(staged)
-    present = {(y, m) for y, m, _ in counts}
-    # months that hold gold rows now (partition columns of the touched months only)
-    existing = set(_month_list(layers.read_gold(spark, gold_path).where(_in_months(months))))
-    emptied = [ym for ym in months if ym in existing and ym not in present]
-    if not emptied:
-        layers.write_gold_files(staged, gold_path, counts, dynamic=True, name="gold_months")
-    else:
-        whole = storage.join(staging_root, f"staging-{uuid.uuid4().hex}")
-        untouched = layers.read_gold(spark, gold_path).where(~_in_months(months))
-        sinks.export_parquet(untouched.unionByName(staged), whole)
-        full = spark.read.schema(layers.GOLD_SCHEMA).parquet(whole).select(*GOLD_COLUMNS)
-        layers.write_gold_files(full, gold_path, layers.month_counts(full), name="gold_rewrite")
-        storage.remove_own_folder(spark, whole)
+    marker = _marker(staging_root)
+    storage.write_text(spark, marker, json.dumps({"staging": staging, "gold": gold_path, "months": months}))
+    emptied = _write_staged(spark, staging, gold_path, months)
+    storage.write_text(spark, marker, "{}")
     storage.remove_own_folder(spark, staging)
     return emptied
 
 
+def _marker(staging_root: str) -> str:
+    return storage.join(staging_root, "unfinished.json")
+
+
+def finish_interrupted(spark: SparkSession, gold_path: str, work_path: str) -> bool:
+    """Complete a replacement of months that an earlier run began; true if there was one."""
+    left = json.loads(storage.read_text(spark, _marker(work_path)) or "{}")
+    if left.get("gold") != gold_path:
+        return False
+    _write_staged(spark, left["staging"], gold_path, [tuple(m) for m in left["months"]])
+    storage.write_text(spark, _marker(work_path), "{}")
+    return True
+
+
 def _record_state(spark: SparkSession, path: str, revs: DataFrame, months, emptied=()) -> dict:
     top = revs.agg(F.max("revision_id").alias("m")).first()["m"]
     state = {
@@ -98,6 +117,7 @@ def changed_gold_rows(revs: DataFrame) -> DataFrame:
 
 def merge_revisions_into_gold(spark: SparkSession, gold_path: str, revs: DataFrame, work_path: str) -> dict:
     """Upsert delivered changes into gold by line id; returns the recorded state."""
+    finish_interrupted(spark, gold_path, work_path)
     gold = layers.read_gold(spark, gold_path)
     distinct = revisions.distinct_revisions(revs).persist()
     ids = small_side(distinct.select("invoice_line_id").distinct())
@@ -117,6 +137,7 @@ def merge_revisions_into_gold(spark: SparkSession, gold_path: str, revs: DataFra
 
 def refresh_gold_months(spark: SparkSession, gold_path: str, lines: DataFrame, revs: DataFrame, work_path: str) -> dict:
     """Rebuild only the months the changes touch from the current line states."""
+    finish_interrupted(spark, gold_path, work_path)
     distinct = revisions.distinct_revisions(revs).persist()
     months = _month_list(revisions.touched_months(lines, distinct))
     if months:
@@ -139,13 +160,14 @@ def land_batch(batch: DataFrame, log_path: str) -> int:
     """
     spark = batch.sparkSession
     fresh = revisions.distinct_revisions(batch).select(*REVISION_COLUMNS).persist()
+    # A log whose first write stopped has no files yet, hence the declared schema.
     if storage.exists(spark, log_path):
         lowest = fresh.agg(F.min("revision_id")).first()[0]
         # Ids grow with recording time and the log is appended in that order,
         # so only its recent files can hold ids this batch has; the filter
         # reaches the Parquet scan and older files are skipped by their
         # min/max statistics.
-        landed = spark.read.parquet(log_path).select("revision_id").where(F.col("revision_id") >= F.lit(lowest))
+        landed = spark.read.schema("revision_id long").parquet(log_path).where(F.col("revision_id") >= F.lit(lowest))
         fresh = fresh.join(landed, "revision_id", "left_anti")
     out = layers.bronze_rows(fresh).select(*REVISION_COLUMNS, "year", "month")
     written = sinks.observed_write(out, "landed", lambda d: d.write.mode("append").parquet(log_path))

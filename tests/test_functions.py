@@ -52,3 +52,14 @@ def test_split_bucket_is_stable(spark):
 
     assert b[0] == int(hashlib.md5(b"42:INV-1").hexdigest()[:8], 16) % 100
     assert df.select(split_bucket(F.col("id"), seed=7).alias("b")).count() == 3
+
+
+def test_exact_sum_of_tiny_and_huge_amounts(spark):
+    df = spark.createDataFrame([("tiny", 1e-7)] * 3 + [("huge", 1e33), ("huge", 1.0), ("plain", 0.1), ("plain", 0.2)], "k string, v double")
+    got = {r.k: r.s for r in df.groupBy("k").agg(exact_sum("v").alias("s")).collect()}
+    assert math.isclose(got["tiny"], 3e-7) and got["huge"] == 1e33 and got["plain"] == 0.3
+
+
+def test_all_white_space_around_keys_is_trimmed(spark):
+    row = spark.createDataFrame([("\tAlder\r\n", "1031100.0\t", "\nUpsert ")], "city string, category string, change_kind string")
+    assert row.select(city_key(), category_code(), change_kind()).first()[:] == ("ALDER", "1031100", "upsert")

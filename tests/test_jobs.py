@@ -7,6 +7,7 @@ import tempfile
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions
 
 from ledgerline import catalog
 from ledgerline import catalog_sql as q
@@ -226,3 +227,71 @@ def test_streams_one_delivery_per_batch(spark, sf001, name):
     cols, expected = duck_rows(STREAMS[name], views)
     assert got.columns == cols
     assert spark_rows(got) == expected
+
+
+def _three_lines(spark, sf001, out):
+    """Gold of a January, a February and an undated line, and a made-up change that deletes the January one."""
+    from pyspark.sql import functions as F
+
+    valid = tables.invoice_lines(spark, sf001).where("sale_dollars > 0 AND bottles_sold > 0 AND volume_sold_liters > 0")
+    valid.orderBy("invoice_line_id").dropDuplicates(["invoice_line_id"]).limit(3).write.parquet(f"{out}/lines")
+    lines = spark.read.parquet(f"{out}/lines")
+    ids = sorted(r[0] for r in lines.select("invoice_line_id").collect())
+    day = F.when(F.col("invoice_line_id") == ids[0], "2020-01-05").when(F.col("invoice_line_id") == ids[1], "2020-02-05")
+    lines = lines.withColumn("date", day.cast("date"))
+    layers.build_gold(layers.bronze_rows(lines), f"{out}/gold")
+    lines.where(F.col("invoice_line_id") == ids[0]).select(
+        F.lit(1).cast("long").alias("revision_id"), F.lit("2020-03-01 00:00:00").cast("timestamp_ntz").alias("delivered_at"), F.lit("delete\t").alias("change_kind"), *lines.columns
+    ).write.parquet(f"{out}/changes")
+    return lines, tables.read_revisions(spark, f"{out}/changes"), ids
+
+
+@pytest.mark.parametrize("job", ["merge", "refresh"])
+def test_emptied_month_leaves_other_rows_and_files(spark, sf001, job):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines, revs, ids = _three_lines(spark, sf001, out)
+    before = {k: v for k, v in _digests(f"{out}/gold").items() if "month=1" not in k}
+    if job == "merge":
+        incremental.merge_revisions_into_gold(spark, f"{out}/gold", revs, f"{out}/work")
+    else:
+        incremental.refresh_gold_months(spark, f"{out}/gold", lines, revs, f"{out}/work")
+    assert sorted(r[0] for r in layers.read_gold(spark, f"{out}/gold").select("invoice_line_id").collect()) == ids[1:]
+    after = _digests(f"{out}/gold")
+    assert before and all(after[k] == v for k, v in before.items())
+
+
+def test_interrupted_merge_is_finished_by_the_next(spark, sf001, monkeypatch):
+    """The first run stops after a month's folder is gone and before the new one is in place."""
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines, revs, ids = _three_lines(spark, sf001, out)
+    changed = revs.withColumn("change_kind", functions.lit("upsert"))
+
+    def stop(*args, **kwargs):
+        os.rename(f"{out}/gold/year=2020/month=1", f"{out}/lost")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(layers, "write_gold_files", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            incremental.merge_revisions_into_gold(spark, f"{out}/gold", changed, f"{out}/work")
+    assert layers.read_gold(spark, f"{out}/gold").count() == 2
+    incremental.merge_revisions_into_gold(spark, f"{out}/gold", changed, f"{out}/work")
+    assert sorted(r[0] for r in layers.read_gold(spark, f"{out}/gold").select("invoice_line_id").collect()) == ids
+
+
+def test_landing_after_a_first_write_that_stopped(spark, sf001):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{out}/log/_temporary/0")
+    revs = tables.revisions(spark, sf001)
+    assert incremental.land_batch(revs, f"{out}/log") == revs.select("revision_id").distinct().count()
+
+
+def test_failed_export_check_raises(spark, sf001):
+    from ledgerline.plans import checks
+
+    folder = _delivery_folder(sf001, [(2014, 2026)])
+    catalog.build_bronze(spark, folder).limit(5).write.parquet(f"{folder}/short")
+    os.rename(catalog.workspace(spark, folder).bronze, f"{folder}/whole")
+    os.rename(f"{folder}/short", catalog.workspace(spark, folder).bronze)
+    with pytest.raises(checks.ExportValidationError):
+        catalog.validate_export(spark, folder)
