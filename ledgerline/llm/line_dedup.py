@@ -25,35 +25,49 @@ BANDS, ROWS = 6, 3  # a pair with a similarity of 0.8 shares a band in 98.6 % of
 # Hubs of a group in each round; in the last all that are left.
 HUBS = (1, 16, None)
 
-_NO_BLANKS = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
-SHINGLES = rf"(?<![\p{{L}}\p{{N}}&&[^{_NO_BLANKS}]])(?=([^ ].{{0,{SHINGLE - 1}}}))"
+AT_WORDS = rf"(?<![^ ])(?=([^ ].{{0,{SHINGLE - 1}}}))"
+AT_CHARACTERS = rf"(?=([^ ].{{0,{SHINGLE - 1}}}))"
 _draw = random.Random(5)
 _TURNS = [_draw.getrandbits(64) - (1 << 63) for _ in range(BANDS * ROWS)]
 
 
 def shingle_set(line) -> F.Column:
-    """Hashes of a line's different shingles."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(SHINGLES), F.lit(1)), lambda s: F.xxhash64(s)))
+    """Hashes of a line's different shingles.
+
+    Scripts without blanks take three bytes a character, so lines with two bytes or
+    more a character on average have a shingle at every character.
+    """
+    found = lambda pattern: F.regexp_extract_all(line, F.lit(pattern), F.lit(1))
+    shingles = F.when(F.octet_length(line) < 2 * F.length(line), found(AT_WORDS)).otherwise(found(AT_CHARACTERS))
+    return F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s)))
 
 
 def band_keys(shingles) -> F.Column:
     """A hash for each band of the MinHash signature. Turning bits over gives every row another order of the hashes."""
-    turned = lambda t: F.transform(shingles, lambda x: x.bitwiseXOR(F.lit(t)))
-    least = [F.array_min(turned(t)) for t in _TURNS]
-    return F.array(*(F.xxhash64(F.lit(b), *least[b * ROWS : (b + 1) * ROWS]) for b in range(BANDS)))
+    turned = lambda found, t: F.transform(found, lambda x: x.bitwiseXOR(F.lit(t)))
+
+    def keys(found: F.Column) -> F.Column:
+        least = [F.array_min(turned(found, t)) for t in _TURNS]
+        return F.array(*(F.xxhash64(F.lit(b), *least[b * ROWS : (b + 1) * ROWS]) for b in range(BANDS)))
+
+    # As a lambda's variable the set is worked out once, not for every row of the signature.
+    return F.transform(F.array(shingles), keys)[0]
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Every line that holds anything but white space: its document, place, trimmed lower-case form and that form's hash."""
     text = F.col(text_col).cast("string")
     each = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    plain = F.lower(F.trim(F.translate("line", SPACES, " " * len(SPACES))))
+    plain = F.lower(F.btrim("line", F.lit(" " + SPACES)))
     return each.withColumn("line", plain).where("line != ''").withColumn("h", F.xxhash64("line"))
 
 
-def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
-    """``node`` and ``component`` of lines (by their hash ``h``) that links of at least ``percent``/100 connect."""
-    keyed = lines.select("h", F.explode(band_keys(shingle_set(F.col("line")))).alias("band"))
+def similar_lines(lines: DataFrame, signed: DataFrame, percent: int = 80) -> DataFrame:
+    """``node`` and ``component`` of lines (by their hash ``h``) that links of at least ``percent``/100 connect.
+
+    ``signed`` has the ``bands`` of each line, so that only candidates are read again.
+    """
+    keyed = signed.select("h", F.explode("bands").alias("band"))
     shared = saved(keyed.groupBy("band").agg(F.min("h").alias("a"), F.max("h").alias("b")).where("a < b").select("band"))
     groups = saved(keyed.join(small_side(shared), "band", "left_semi").distinct())
     involved = saved(groups.select("h").distinct())
@@ -100,9 +114,10 @@ def drop_similar_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id
     text are one document, so they keep the same lines. Other columns pass unchanged.
     """
     lines = _lines(docs, id_col, text_col)
-    similar = saved(similar_lines(lines, percent))
+    signed = saved(lines.select("id", "text_hash", "at", "h", band_keys(shingle_set(F.col("line"))).alias("bands")))
+    similar = saved(similar_lines(lines, signed, percent))
     place = F.struct("id", "text_hash", "at")
-    placed = lines.select("id", "text_hash", "at", "h").join(small_side(similar), F.col("h") == F.col("node"), "left")
+    placed = signed.select("id", "text_hash", "at", "h").join(small_side(similar), F.col("h") == F.col("node"), "left")
     placed = placed.select("id", "text_hash", "at", F.coalesce("component", "h").alias("of"))
     firsts = saved(placed.groupBy("of").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("of", "first"))
     removed = placed.join(small_side(firsts), "of").where(~place.eqNullSafe(F.col("first")))

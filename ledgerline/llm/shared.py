@@ -18,8 +18,7 @@ BROADCAST_ROWS = 1_500_000
 
 def words(text) -> F.Column:
     """The words of a text, as an array; none for a null text."""
-    spaced = F.translate(F.coalesce(text, F.lit("")), SPACES, " " * len(SPACES))
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[ {SPACES}]+"), "")
 
 
 def shared_folder(spark: SparkSession) -> str:

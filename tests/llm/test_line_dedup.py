@@ -9,7 +9,7 @@ SCHEMA = "doc_id long, text string, line string, at int, n_removed string"
 
 
 def shingles(line):
-    return {line[m.start() : m.start() + SHINGLE] for m in re.finditer(r"(?<!\w)(?=\S)", line)}
+    return {line[m.start() : m.start() + SHINGLE] for m in re.finditer(r"(?<!\S)(?=\S)", line)}
 
 
 def expected(docs):
