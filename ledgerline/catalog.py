@@ -340,6 +340,11 @@ def family_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return totals.family_totals(ensure_gold(spark, source_dir), tables.category_codes(spark, source_dir))
 
 
+def county_item_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each product family in a county's sales per year."""
+    return totals.county_family_shares(ensure_gold(spark, source_dir), tables.category_codes(spark, source_dir))
+
+
 def gold_since_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold rows from 2022 on, read from those year folders only."""
     return clean.since_year(ensure_gold(spark, source_dir), 2022, "subset")
@@ -520,18 +525,27 @@ def large_ticket_classifier(spark: SparkSession, source_dir: str, threshold: flo
     return models.classification_report(scored)
 
 
-def sales_anomalies(spark: SparkSession, source_dir: str, threshold: float = 3.0) -> DataFrame:
-    """Lines whose least-squares residual is more than ``threshold`` deviations from their store's mean."""
+def _unusual_lines(spark: SparkSession, source_dir: str, key: str, threshold: float) -> DataFrame:
     from ledgerline.operators import models
     from ledgerline.plans import modeling
 
     rows, fit = modeling.keyed_linear(ensure_gold(spark, source_dir))
-    flagged = models.residual_zscores(models.predict(fit, rows), "store_number", threshold)
+    flagged = models.residual_zscores(models.predict(fit, rows), key, threshold)
     return flagged.select(
         "invoice_line_id", "store_number", "item_number", "date", "sale_dollars", "prediction", "residual", "z"
     )
 
 
+def sales_anomalies(spark: SparkSession, source_dir: str, threshold: float = 3.0) -> DataFrame:
+    """Lines whose least-squares residual is more than ``threshold`` deviations from their store's mean."""
+    return _unusual_lines(spark, source_dir, "store_number", threshold)
+
+
+def item_sales_anomalies(spark: SparkSession, source_dir: str, threshold: float = 3.0) -> DataFrame:
+    """Lines whose least-squares residual is more than ``threshold`` deviations from their item's mean."""
+    return _unusual_lines(spark, source_dir, "item_number", threshold)
+
+
 # Export check and the whole chain ------------------------------------------------------
 
 

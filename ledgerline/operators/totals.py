@@ -249,6 +249,25 @@ def family_totals(gold: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
+def county_family_shares(gold: DataFrame, codes: DataFrame) -> DataFrame:
+    """Sales, rows and share of each product family per county (as stored) and year; null dates left out.
+
+    Sums by stored category come first, so that the category list meets few rows.
+    """
+    from ledgerline.functions.text import category_code
+    from ledgerline.operators.joins import small_side
+
+    dated = gold.where(F.col("date").isNotNull())
+    sums = dated.groupBy("county", "year", "category").agg(exact_sum("sale_dollars").alias("sales"), F.count(F.lit(1)).alias("tx"))
+    families = small_side(codes.select(F.col("category").alias("_code"), "family"))
+    mix = (
+        sums.withColumn("_code", category_code("category")).join(families, "_code", "left")
+        .groupBy("county", "year", "family").agg(exact_sum("sales").alias("sales"), F.sum("tx").alias("tx"))
+    )
+    # One row per family: a window over few rows.
+    return mix.withColumn("share", F.col("sales") / F.sum("sales").over(Window.partitionBy("county", "year")))
+
+
 def vendor_totals(gold: DataFrame) -> DataFrame:
     """Sales, bottles, rows and distinct items per vendor number."""
     return gold.groupBy("vendor_number").agg(

@@ -216,3 +216,22 @@ def test_null_date_rows_get_their_own_buckets(spark):
     null_files = [f for f in os.listdir(f"{out}/g/year=__HIVE_DEFAULT_PARTITION__/month=__HIVE_DEFAULT_PARTITION__") if f.endswith(".parquet")]
     assert len(null_files) >= 2
     assert layers.read_gold(spark, f"{out}/g").count() == 31
+
+
+def test_county_item_mix_laws(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from ledgerline import catalog
+
+    gold, mix = catalog.ensure_gold(spark, sf001), catalog.county_item_mix(spark, sf001)
+    assert mix.columns == ["county", "year", "family", "sales", "tx", "share"]
+    assert mix.agg(F.sum("tx")).first()[0] == gold.where("date IS NOT NULL").count()
+    off = mix.groupBy("county", "year").agg(F.sum("share").alias("s")).where("NOT isnan(s) AND abs(s - 1) > 1e-9")
+    assert off.count() == 0 and mix.select("county", "year", "family").distinct().count() == mix.count()
+
+
+def test_item_anomalies_are_unusual_for_their_item(spark, sf001):
+    from ledgerline import catalog
+
+    rows = catalog.item_sales_anomalies(spark, sf001, threshold=2.0).collect()
+    assert rows and all(abs(r.z) > 2 and abs(r.residual - (r.sale_dollars - r.prediction)) < 1e-6 for r in rows)
