@@ -18,40 +18,46 @@ import random
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.shared import SPACES, components, saved, small_side
+from ledgerline.llm.shared import SPACES, components, gathered, if_small, saved, small_side
 
 SHINGLE = 12  # characters
 BANDS, ROWS = 6, 3  # a pair with a similarity of 0.8 shares a band in 98.6 % of cases, one of 0.9 in all but 1 of 2,500
 # Hubs of a group in each round; in the last all that are left.
 HUBS = (1, 16, None)
 
-AT_WORDS = rf"(?<![^ ])(?=([^ ].{{0,{SHINGLE - 1}}}))"
+# A blank goes before the line, so that every word starts after one.
+AT_WORDS = rf" (?=([^ ].{{0,{SHINGLE - 1}}}))"
 AT_CHARACTERS = rf"(?=([^ ].{{0,{SHINGLE - 1}}}))"
 _draw = random.Random(5)
-_TURNS = [_draw.getrandbits(64) - (1 << 63) for _ in range(BANDS * ROWS)]
+_TURNS = [_draw.getrandbits(32) - (1 << 31) for _ in range(BANDS * ROWS)]
 
 
-def shingle_set(line) -> F.Column:
-    """Hashes of a line's different shingles.
+def shingles(line) -> F.Column:
+    """A line's shingles, in order.
 
     Scripts without blanks take three bytes a character, so lines with two bytes or
     more a character on average have a shingle at every character.
     """
-    found = lambda pattern: F.regexp_extract_all(line, F.lit(pattern), F.lit(1))
-    shingles = F.when(F.octet_length(line) < 2 * F.length(line), found(AT_WORDS)).otherwise(found(AT_CHARACTERS))
-    return F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s)))
+    found = lambda text, pattern: F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
+    return F.when(F.octet_length(line) < 2 * F.length(line), found(F.concat(F.lit(" "), line), AT_WORDS)).otherwise(found(line, AT_CHARACTERS))
+
 
+def shingle_set(line) -> F.Column:
+    """Hashes of a line's different shingles."""
+    return F.array_distinct(F.transform(shingles(line), lambda s: F.xxhash64(s)))
 
-def band_keys(shingles) -> F.Column:
-    """A hash for each band of the MinHash signature. Turning bits over gives every row another order of the hashes."""
-    turned = lambda found, t: F.transform(found, lambda x: x.bitwiseXOR(F.lit(t)))
 
-    def keys(found: F.Column) -> F.Column:
-        least = [F.array_min(turned(found, t)) for t in _TURNS]
-        return F.array(*(F.xxhash64(F.lit(b), *least[b * ROWS : (b + 1) * ROWS]) for b in range(BANDS)))
+def signatures(lines: DataFrame) -> DataFrame:
+    """``h`` and ``bands`` of each different line: a hash for each band of its MinHash signature.
 
-    # As a lambda's variable the set is worked out once, not for every row of the signature.
-    return F.transform(F.array(shingles), keys)[0]
+    Turning bits over gives every row of the signature another order of the shingles'
+    hashes. The least ones come from one aggregate over all shingles, which tasks
+    work out for their own lines before anything is shuffled.
+    """
+    each = lines.select("h", F.explode(shingles(F.col("line"))).alias("shingle")).select("h", F.hash("shingle").alias("x"))
+    least = each.groupBy("h").agg(*(F.min(F.col("x").bitwiseXOR(F.lit(t))).alias(f"m{k}") for k, t in enumerate(_TURNS)))
+    bands = (F.xxhash64(F.lit(b), *(f"m{k}" for k in range(b * ROWS, (b + 1) * ROWS))) for b in range(BANDS))
+    return least.select("h", F.array(*bands).alias("bands"))
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -70,34 +76,36 @@ def similar_lines(lines: DataFrame, signed: DataFrame, percent: int = 80) -> Dat
     keyed = signed.select("h", F.explode("bands").alias("band"))
     shared = saved(keyed.groupBy("band").agg(F.min("h").alias("a"), F.max("h").alias("b")).where("a < b").select("band"))
     groups = saved(keyed.join(small_side(shared), "band", "left_semi").distinct())
-    involved = saved(groups.select("h").distinct())
+    n = groups.count()
+    groups = gathered(groups, n)
+    involved = saved(gathered(groups.select("h").distinct(), n))
     texts = lines.select("h", "line").join(small_side(involved), "h", "left_semi")
-    sets = saved(texts.select("h", shingle_set(F.col("line")).alias("set")).dropDuplicates(["h"]))
+    sets = saved(texts.dropDuplicates(["h"]).select("h", shingle_set(F.col("line")).alias("set")))
 
     state = groups.select("band", "h", F.col("h").alias("label"), F.lit(False).alias("asked"))
     links = None
     for hubs in HUBS:
         # Members that carry a group's commonest label are connected already.
-        common = state.groupBy("band", "label").count().groupBy("band").agg(F.max_by("label", F.struct("count", "label")).alias("common"), F.count("*").alias("labels"))
-        left = state.join(common.where("labels > 1"), "band").where("NOT asked AND label != common").select("band", "h", "label")
+        common = gathered(state.groupBy("band", "label").count(), n).groupBy("band").agg(F.max_by("label", F.struct("count", "label")).alias("common"), F.count("*").alias("labels"))
+        left = state.join(if_small(common.where("labels > 1"), n), "band").where("NOT asked AND label != common").select("band", "h", "label")
         if hubs:
             left = left.withColumn("n", F.row_number().over(Window.partitionBy("band").orderBy("h"))).where(F.col("n") <= hubs).drop("n")
-        left = saved(left)
+        left = saved(gathered(left, n))
         if left.isEmpty():
             break
         hub = left.select("band", F.col("h").alias("hub"), F.col("label").alias("hub_label"))
-        pairs = state.join(hub, "band").where("label != hub_label").select(F.least("h", "hub").alias("x"), F.greatest("h", "hub").alias("y")).distinct()
+        pairs = state.join(if_small(hub, n), "band").where("label != hub_label").select(F.least("h", "hub").alias("x"), F.greatest("h", "hub").alias("y")).distinct()
         both = pairs.join(sets.select(F.col("h").alias("x"), F.col("set").alias("x_set")), "x").join(sets.select(F.col("h").alias("y"), F.col("set").alias("y_set")), "y")
         size = F.size("x_set") + F.size("y_set")
         likely = 100 * F.least(F.size("x_set"), F.size("y_set")) >= percent * F.greatest(F.size("x_set"), F.size("y_set"))
         common_size = F.size(F.array_intersect("x_set", "y_set"))
         near = both.where(likely).where(100 * common_size >= percent * (size - common_size)).select("x", "y")
         # Components found so far stand for the links that made them.
-        found = saved(components(near if links is None else near.union(links)))
+        found = saved(gathered(components(near if links is None else near.union(links)), n))
         links = found.select("node", "component")
         state = saved(
-            state.drop("label").join(found, F.col("h") == F.col("node"), "left")
-            .join(left.select(F.col("band"), F.col("h"), F.lit(True).alias("now")), ["band", "h"], "left")
+            state.drop("label").join(if_small(found, n), F.col("h") == F.col("node"), "left")
+            .join(if_small(left.select(F.col("band"), F.col("h"), F.lit(True).alias("now")), n), ["band", "h"], "left")
             .select("band", "h", F.coalesce("component", "h").alias("label"), (F.col("asked") | F.coalesce("now", F.lit(False))).alias("asked"))
         )
     return links if links is not None else groups.select(F.col("h").alias("node"), F.col("h").alias("component")).limit(0)
@@ -114,10 +122,9 @@ def drop_similar_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id
     text are one document, so they keep the same lines. Other columns pass unchanged.
     """
     lines = _lines(docs, id_col, text_col)
-    signed = saved(lines.select("id", "text_hash", "at", "h", band_keys(shingle_set(F.col("line"))).alias("bands")))
-    similar = saved(similar_lines(lines, signed, percent))
+    similar = saved(similar_lines(lines, saved(signatures(lines)), percent))
     place = F.struct("id", "text_hash", "at")
-    placed = signed.select("id", "text_hash", "at", "h").join(small_side(similar), F.col("h") == F.col("node"), "left")
+    placed = saved(lines.select("id", "text_hash", "at", "h")).join(small_side(similar), F.col("h") == F.col("node"), "left")
     placed = placed.select("id", "text_hash", "at", F.coalesce("component", "h").alias("of"))
     firsts = saved(placed.groupBy("of").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("of", "first"))
     removed = placed.join(small_side(firsts), "of").where(~place.eqNullSafe(F.col("first")))

@@ -14,6 +14,8 @@ SPACES = "\t\n\x0b\x0c\r"
 
 # Rows of two numbers that may be sent whole to every task: tens of megabytes.
 BROADCAST_ROWS = 1_500_000
+# Links or other short rows that one task of a small step handles.
+ROWS_PER_TASK = 100_000
 
 
 def words(text) -> F.Column:
@@ -37,7 +39,17 @@ def saved(df: DataFrame) -> DataFrame:
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow, saved frame for broadcast if it has at most ``max_rows`` rows; else it is shuffled."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return if_small(df, df.count(), max_rows)
+
+
+def if_small(df: DataFrame, rows: int, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a narrow frame known to have at most ``rows`` rows for broadcast if these are no more than ``max_rows``."""
+    return F.broadcast(df) if rows <= max_rows else df
+
+
+def gathered(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` in no more tasks than its number of ``rows`` needs, so that small steps don't write a file for every pair of tasks."""
+    return df.coalesce(rows // ROWS_PER_TASK + 1)
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -60,14 +72,13 @@ def components(edges: DataFrame) -> DataFrame:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
             break
-        before = state
-        both = links.union(links.select("v", "u"))
+        before, n = state, state[0]
+        both = gathered(links.union(links.select("v", "u")), n)
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(lowest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        links = saved(small.union(lowest.select("u", "m")).distinct())
+        large = both.where("v > u").join(if_small(lowest, 2 * n), "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = gathered(large.distinct(), n)
+        lowest = gathered(large.groupBy("u").agg(F.min("v").alias("m")), n)
+        small = large.join(if_small(lowest, 2 * n), "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = saved(gathered(gathered(small.union(lowest.select("u", "m")), n).distinct(), n))
     roots = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
-
-
