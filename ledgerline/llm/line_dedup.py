@@ -6,9 +6,10 @@ sets are cut into bands; lines that share a band are candidates, and their exact
 similarity decides. Linked lines form components by union-find, of which the first line
 stays.
 
-In a band's group every line is first compared with one hub. Only lines that this
-leaves unconnected become hubs themselves, so a group of a million copies costs a
-million comparisons, not their square, and no link is lost. All of it is SQL functions.
+In a band's group every line is first compared with one hub. Lines that this leaves
+unconnected meet a few of the connected ones, and only those still left are compared
+with the whole group. So a group of a million near copies costs some millions of
+comparisons, not their square, and no link is lost. All of it is SQL functions.
 """
 
 from __future__ import annotations
@@ -22,8 +23,7 @@ from ledgerline.llm.shared import SPACES, components, gathered, if_small, saved,
 
 SHINGLE = 12  # characters
 BANDS, ROWS = 6, 3  # a pair with a similarity of 0.8 shares a band in 98.6 % of cases, one of 0.9 in all but 1 of 2,500
-# Hubs of a group in each round; in the last all that are left.
-HUBS = (1, 16, None)
+ANCHORS = 16  # connected members of a group with which each unconnected one is compared before it meets the whole group
 
 # A blank goes before the line, so that every word starts after one.
 AT_WORDS = rf" (?=([^ ].{{0,{SHINGLE - 1}}}))"
@@ -44,7 +44,7 @@ def shingles(line) -> F.Column:
 
 def shingle_set(line) -> F.Column:
     """Hashes of a line's different shingles."""
-    return F.array_distinct(F.transform(shingles(line), lambda s: F.xxhash64(s)))
+    return F.array_distinct(F.transform(shingles(line), lambda s: F.hash(s)))
 
 
 def signatures(lines: DataFrame) -> DataFrame:
@@ -60,6 +60,17 @@ def signatures(lines: DataFrame) -> DataFrame:
     return least.select("h", F.array(*bands).alias("bands"))
 
 
+def marks(sets: DataFrame) -> DataFrame:
+    """``h``, the set's ``size`` and four words of bits, in which every shingle turns one bit over.
+
+    Two sets differ in at least as many shingles as their bits do, which rules out most
+    pairs that aren't similar without reading the sets.
+    """
+    each = sets.select("h", F.size("set").alias("size"), F.explode("set").alias("x"))
+    turned = (F.coalesce(F.bit_xor(F.expr(f"CASE WHEN (x & 3) = {k} THEN shiftleft(1L, shiftright(x, 2) & 63) END")), F.lit(0).cast("long")) for k in range(4))
+    return each.groupBy("h", "size").agg(F.array(*turned).alias("bits"))
+
+
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Every line that holds anything but white space: its document, place, trimmed lower-case form and that form's hash."""
     text = F.col(text_col).cast("string")
@@ -82,32 +93,35 @@ def similar_lines(lines: DataFrame, signed: DataFrame, percent: int = 80) -> Dat
     texts = lines.select("h", "line").join(small_side(involved), "h", "left_semi")
     sets = saved(texts.dropDuplicates(["h"]).select("h", shingle_set(F.col("line")).alias("set")))
 
-    state = groups.select("band", "h", F.col("h").alias("label"), F.lit(False).alias("asked"))
+    marked = saved(gathered(marks(sets), n))
+    state = groups.join(if_small(marked, n), "h").select("band", "h", "size", "bits", F.col("h").alias("label"))
+    first = Window.partitionBy("band").orderBy("h")
     links = None
-    for hubs in HUBS:
+    for step in ("hub", "anchors", "all"):
         # Members that carry a group's commonest label are connected already.
         common = gathered(state.groupBy("band", "label").count(), n).groupBy("band").agg(F.max_by("label", F.struct("count", "label")).alias("common"), F.count("*").alias("labels"))
-        left = state.join(if_small(common.where("labels > 1"), n), "band").where("NOT asked AND label != common").select("band", "h", "label")
-        if hubs:
-            left = left.withColumn("n", F.row_number().over(Window.partitionBy("band").orderBy("h"))).where(F.col("n") <= hubs).drop("n")
-        left = saved(gathered(left, n))
-        if left.isEmpty():
+        split = saved(gathered(state.join(if_small(common.where("labels > 1"), n), "band").select("band", "h", "size", "bits", "label", (F.col("label") == F.col("common")).alias("joined")), n))
+        if split.isEmpty():
             break
-        hub = left.select("band", F.col("h").alias("hub"), F.col("label").alias("hub_label"))
-        pairs = state.join(if_small(hub, n), "band").where("label != hub_label").select(F.least("h", "hub").alias("x"), F.greatest("h", "hub").alias("y")).distinct()
+        left, others = split.where("NOT joined"), split
+        if step == "hub":
+            left = split.withColumn("n", F.row_number().over(first)).where("n = 1")
+        elif step == "anchors":
+            others = split.where("joined").withColumn("n", F.row_number().over(first)).where(F.col("n") <= ANCHORS)
+        hub = left.select("band", F.col("h").alias("hub"), F.col("label").alias("hub_label"), F.col("size").alias("hub_size"), F.col("bits").alias("hub_bits"))
+        apart = sum(F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("hub_bits")[k])) for k in range(4))
+        sizes = F.col("size") + F.col("hub_size")
+        possible = (F.col("label") != F.col("hub_label")) & ((100 - percent) * sizes >= (100 + percent) * apart)
+        pairs = others.join(if_small(hub, n), "band").where(possible).select(F.least("h", "hub").alias("x"), F.greatest("h", "hub").alias("y")).distinct()
         both = pairs.join(sets.select(F.col("h").alias("x"), F.col("set").alias("x_set")), "x").join(sets.select(F.col("h").alias("y"), F.col("set").alias("y_set")), "y")
         size = F.size("x_set") + F.size("y_set")
-        likely = 100 * F.least(F.size("x_set"), F.size("y_set")) >= percent * F.greatest(F.size("x_set"), F.size("y_set"))
         common_size = F.size(F.array_intersect("x_set", "y_set"))
-        near = both.where(likely).where(100 * common_size >= percent * (size - common_size)).select("x", "y")
+        near = both.where(100 * common_size >= percent * (size - common_size)).select("x", "y")
         # Components found so far stand for the links that made them.
         found = saved(gathered(components(near if links is None else near.union(links)), n))
         links = found.select("node", "component")
-        state = saved(
-            state.drop("label").join(if_small(found, n), F.col("h") == F.col("node"), "left")
-            .join(if_small(left.select(F.col("band"), F.col("h"), F.lit(True).alias("now")), n), ["band", "h"], "left")
-            .select("band", "h", F.coalesce("component", "h").alias("label"), (F.col("asked") | F.coalesce("now", F.lit(False))).alias("asked"))
-        )
+        moved = state.drop("label").join(if_small(found, n), F.col("h") == F.col("node"), "left")
+        state = saved(moved.select("band", "h", "size", "bits", F.coalesce("component", "h").alias("label")))
     return links if links is not None else groups.select(F.col("h").alias("node"), F.col("h").alias("component")).limit(0)
 
 
