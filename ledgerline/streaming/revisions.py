@@ -34,13 +34,18 @@ GOLD_LINE_SCHEMA = T.StructType(
 def read_deliveries(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Change records as a stream; ``path`` is a folder or a glob of delivery files.
 
-    Adds ``event_time``, the delivery time as a session-zone timestamp, which
-    watermarks and windows need (``delivered_at`` itself carries no zone).
+    Adds ``event_time``, which watermarks and windows need: the delivery time
+    read as UTC, so that days start at midnight whatever the session's zone.
     """
     reader = spark.readStream.schema(REVISION_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path).withColumn("event_time", F.col("delivered_at").cast(T.TimestampType()))
+    return reader.parquet(path).withColumn("event_time", F.concat(F.col("delivered_at").cast("string"), F.lit("Z")).cast(T.TimestampType()))
+
+
+def utc_date(time: Column) -> Column:
+    """The date in UTC of a timestamp, whatever the session's zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
 
 
 def unique_records(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
@@ -158,7 +163,7 @@ def delivery_daily_counts_stream(spark: SparkSession, source: str, sink: str, ch
         F.count_if(_kind() == revisions.UPSERT).alias("upserts"),
         F.count_if(_kind() == revisions.DELETE).alias("deletes"),
         F.count(F.lit(1)).alias("total"),
-    ).select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "upserts", "deletes", "total")
+    ).select(utc_date(F.col("w.start")).cast("timestamp_ntz").alias("window_start"), "upserts", "deletes", "total")
     run_to_end(agg.writeStream.outputMode("append").format("parquet").option("path", sink).option("checkpointLocation", checkpoint))
     closed = read_sink(spark, sink, "window_start timestamp_ntz, upserts bigint, deletes bigint, total bigint")
     return closed.unionByName(open_daily_windows(spark, checkpoint))
@@ -170,22 +175,17 @@ def open_daily_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     The state of a count aggregate holds the three counts in the order they
     are declared; they are renamed by position.
     """
-    for operator in range(4):
-        try:
-            state = spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
-        except Exception:
-            break
-        key = state.schema["key"].dataType
-        if "window" in key.fieldNames():
-            counts = F.col("value").cast("struct<upserts:bigint,deletes:bigint,total:bigint>")
-            return state.select(
-                F.col("key.window.start").cast("timestamp_ntz").alias("window_start"),
-                counts.upserts.alias("upserts"),
-                counts.deletes.alias("deletes"),
-                counts.total.alias("total"),
-            )
-    schema = "window_start timestamp_ntz, upserts bigint, deletes bigint, total bigint"
-    return spark.createDataFrame([], schema)
+    if not storage.exists(spark, storage.join(checkpoint, "state")):  # nothing has been delivered yet
+        return spark.createDataFrame([], "window_start timestamp_ntz, upserts bigint, deletes bigint, total bigint")
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    operator = operators.where("operatorName = 'stateStoreSave'").first()["operatorId"]
+    counts = F.col("value").cast("struct<upserts:bigint,deletes:bigint,total:bigint>")
+    return spark.read.format("statestore").option("operatorId", operator).load(checkpoint).select(
+        utc_date(F.col("key.window.start")).cast("timestamp_ntz").alias("window_start"),
+        counts.upserts.alias("upserts"),
+        counts.deletes.alias("deletes"),
+        counts.total.alias("total"),
+    )
 
 
 def late_window_totals_stream(
@@ -207,15 +207,15 @@ def late_window_totals_stream(
     written to the run report beside the sink.
     """
     stream = read_deliveries(spark, source, files_per_batch)
-    timed = stream.withColumn("sale_time", F.col("date").cast(T.TimestampType())).where(F.col("sale_time").isNotNull())
+    timed = stream.withColumn("sale_time", F.timestamp_seconds(F.unix_date("date").cast("long") * 86400)).where(F.col("sale_time").isNotNull())
     unique = timed.withWatermark("sale_time", lateness).dropDuplicatesWithinWatermark(["revision_id"])
     agg = (
         valid_upserts(unique)
         .groupBy(F.window("sale_time", window).alias("w"))
         .agg(exact_sum("sale_dollars").alias("sales"), F.count(F.lit(1)).alias("changes"))
         .select(
-            F.to_date(F.col("w.start")).alias("window_start"),
-            F.to_date(F.col("w.end")).alias("window_end"),
+            utc_date(F.col("w.start")).alias("window_start"),
+            utc_date(F.col("w.end")).alias("window_end"),
             "sales",
             "changes",
         )

@@ -136,6 +136,18 @@ def test_streams_resume_across_deliveries(spark, sf001, name):
     assert spark_rows(got) == expected
 
 
+def test_delivery_days_start_at_midnight_in_any_zone(spark, sf001):
+    folder = _delivery_folder(sf001, [(2010, 2030)])
+    views = {"invoice_line_revisions": f"{folder}/invoice_line_revisions_*.parquet"}
+    _, expected = duck_rows(q.STREAM_DELIVERY_DAILY_COUNTS_SQL, views)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        assert spark_rows(catalog.stream_delivery_daily_counts(spark, folder)) == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_late_window_totals_drop_only_late_changes(spark, sf001):
     single = _delivery_folder(sf001, [(2010, 2030)])
     full = catalog.stream_late_window_totals(spark, single).toPandas()
