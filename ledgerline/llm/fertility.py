@@ -142,9 +142,10 @@ def bands(measures: DataFrame, width: float = 7.0) -> DataFrame:
 
     Distances to the median are scaled by the root of the text's length up to
     ``STEADY_WORDS``, as short texts scatter more. A band reaches ``width`` times
-    the distance of the nearer quartile on its side.
+    the distance of the nearer quartile on its side. Each text counts once for a
+    language: many copies of one would otherwise draw the quartiles to the median.
     """
-    prose = measures.where(~F.col("base_failed"))
+    prose = saved(measures.where(~F.col("base_failed")).select("language", "text_hash", "n_words", *MEASURES).dropDuplicates(["language", "text_hash"]))
     middles = prose.groupBy("language").agg(*(F.percentile_approx(m, 0.5, 10_000).alias(m) for m in MEASURES))
     middles = saved(middles.select(F.col("language").alias("of"), *(F.col(m).alias(f"{m}_middle") for m in MEASURES)))
     apart = prose.join(F.broadcast(middles), F.col("language").eqNullSafe(F.col("of")))  # a row per language

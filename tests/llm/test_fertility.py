@@ -60,6 +60,16 @@ def test_verdicts(corpus):
     assert [rows[i].base_failed for i in (1000, 1001, 1002, 5)] == [True, True, True, False]
 
 
+def test_copies_of_one_text_leave_the_bands_wide(spark):
+    """Made-up prose of which a third of the rows are copies of one text."""
+    r = random.Random(6)
+    known = "the of and house water under people never morning garden little reading".split()
+    texts = [" ".join(r.choice(known) + str(r.randrange(90)) * (r.random() < 0.3) for _ in range(r.randrange(60, 400))) for _ in range(300)]
+    rows = list(enumerate(texts + [texts[0]] * 150))
+    kept = {r.doc_id for r in judged(spark.createDataFrame(rows, "doc_id long, text string"), language_col=None).where("kept").collect()}
+    assert len(kept & set(range(300))) >= 0.97 * 300
+
+
 def test_filter_keeps_whole_rows(corpus):
     kept = kept_documents(corpus)
     assert kept.columns == corpus.columns
