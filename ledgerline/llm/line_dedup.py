@@ -1,10 +1,10 @@
 """Keeping one of every group of nearly equal lines in a corpus.
 
-A line is compared by its character shingles: the characters from the start of each
-word on (from every character in scripts without blanks). MinHash signatures of these
-sets are cut into bands; lines that share a band are candidates, and their exact Jaccard
-similarity decides. Linked lines form components by union-find, of which the first line
-stays.
+A line is compared by its shingles: the characters from each of its characters on.
+MinHash signatures are cut into bands; lines that share a band are candidates, and the
+exact Jaccard similarity of their shingles decides. To save time, signatures leave out
+shingles that start early inside a word, but none of a line's characters. Linked lines
+form components by union-find, of which the first line stays.
 
 In a band's group every line is first compared with one hub. Lines that this leaves
 unconnected meet a few of the connected ones, and only those still left are compared
@@ -25,21 +25,27 @@ SHINGLE = 12  # characters
 BANDS, ROWS = 6, 3  # a pair with a similarity of 0.8 shares a band in 98.6 % of cases, one of 0.9 in all but 1 of 2,500
 ANCHORS = 16  # connected members of a group with which each unconnected one is compared before it meets the whole group
 
-# A blank goes before the line, so that every word starts after one.
-AT_WORDS = rf" (?=([^ ].{{0,{SHINGLE - 1}}}))"
-AT_CHARACTERS = rf"(?=([^ ].{{0,{SHINGLE - 1}}}))"
+# A blank goes before the line, so that every word starts after white space. What the word's
+# first shingle doesn't reach has shingles of its own: the rest of links, identifiers and the like.
+AT_WORDS = rf"(?:\s|(?<=\S{{{SHINGLE}}}))(?=(\S.{{0,{SHINGLE - 1}}}))"
+AT_CHARACTERS = rf"(?=(\S.{{0,{SHINGLE - 1}}}))"
 _draw = random.Random(5)
 _TURNS = [_draw.getrandbits(32) - (1 << 31) for _ in range(BANDS * ROWS)]
 
 
 def shingles(line) -> F.Column:
-    """A line's shingles, in order.
+    """The shingles at every character of a line, in order."""
+    return F.regexp_extract_all(line, F.lit(AT_CHARACTERS), F.lit(1))
+
+
+def signed_shingles(line) -> F.Column:
+    """The shingles that a line's signature is made of.
 
     Scripts without blanks take three bytes a character, so lines with two bytes or
     more a character on average have a shingle at every character.
     """
-    found = lambda text, pattern: F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
-    return F.when(F.octet_length(line) < 2 * F.length(line), found(F.concat(F.lit(" "), line), AT_WORDS)).otherwise(found(line, AT_CHARACTERS))
+    at_words = F.regexp_extract_all(F.concat(F.lit(" "), line), F.lit(AT_WORDS), F.lit(1))
+    return F.when(F.octet_length(line) < 2 * F.length(line), at_words).otherwise(shingles(line))
 
 
 def shingle_set(line) -> F.Column:
@@ -54,7 +60,7 @@ def signatures(lines: DataFrame) -> DataFrame:
     hashes. The least ones come from one aggregate over all shingles, which tasks
     work out for their own lines before anything is shuffled.
     """
-    each = lines.select("h", F.explode(shingles(F.col("line"))).alias("shingle")).select("h", F.hash("shingle").alias("x"))
+    each = lines.select("h", F.explode(signed_shingles(F.col("line"))).alias("shingle")).select("h", F.hash("shingle").alias("x"))
     least = each.groupBy("h").agg(*(F.min(F.col("x").bitwiseXOR(F.lit(t))).alias(f"m{k}") for k, t in enumerate(_TURNS)))
     bands = (F.xxhash64(F.lit(b), *(f"m{k}" for k in range(b * ROWS, (b + 1) * ROWS))) for b in range(BANDS))
     return least.select("h", F.array(*bands).alias("bands"))

@@ -9,7 +9,7 @@ SCHEMA = "doc_id long, text string, line string, at int, n_removed string"
 
 
 def shingles(line):
-    return {line[m.start() : m.start() + SHINGLE] for m in re.finditer(r"(?<!\S)(?=\S)", line)}
+    return {line[m.start() : m.start() + SHINGLE] for m in re.finditer(r"\S", line)}
 
 
 def expected(docs):
@@ -54,3 +54,15 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     df = spark.createDataFrame([(None, "a line"), (4, "a line\nmore"), (4, "a line\nmore"), (3, "more")], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.text) for r in drop_similar_lines(df).collect()) == [(0, "a line"), (3, "more"), (4, ""), (4, "")]
     assert drop_similar_lines(df.limit(0)).count() == 0
+
+
+def test_long_words_and_tabs_are_compared_whole(spark):
+    """Made-up links, table rows and identifiers that begin alike but differ, and one that nearly repeats another."""
+    lines = [
+        "https://www.example.org/a", "https://www.wikipedia.org/wiki/x", "2024-01-15\t17\tapples and pears", "2024-01-15\t94\tcopper wire, thick",
+        "identifier_of_the_first_warehouse", "identifier_of_another_customer", "see also: 中文字符没有空格也可以比较", "see also: 中文字符另外一行完全不同的内容",
+    ]
+    path = "https://files.example.net/" + "/".join(f"part{i * 7919}" for i in range(30))
+    df = spark.createDataFrame(list(enumerate([*lines, path, path + "?"])), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_similar_lines(df).collect()}
+    assert [got[i] for i in range(len(lines) + 2)] == [*lines, path, ""]
