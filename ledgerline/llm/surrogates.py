@@ -34,6 +34,10 @@ SURNAME_PARTS = {
     "Cyrillic": (["Бар", "Вол", "Гор", "Дан", "Зор", "Кар", "Лес", "Мор", "Сол", "Тар"], ["а", "е", "и", "о"], ["бин", "вин", "дин", "ков", "лин", "нин", "ров", "сов"]),
 }
 
+# Card numbers in their usual groups: fours, with up to three more digits, or 4-6-5 and 4-6-4.
+_USUAL_CARD = r"(?:(?:[3-6]\d|2[2-7])\d\d(?:[ -]?\d{4}){3}(?:[ -]?\d{1,3}(?![ -]?\d))?|3\d{3}[ -]?\d{6}[ -]?\d{4,5})(?!\d)"
+CARD_LENGTHS = [16, 15, 14, 13, 19, 18, 17]  # the commonest first
+
 _TITLES = "|".join(t for titles in (MEN, WOMEN) for script in titles.values() for t in script)
 PATTERNS = {
     "person": rf"(?<![\p{{L}}\p{{N}}])(?:{_TITLES})\.? (?:\p{{Lu}}\p{{Ll}}+ ){{0,2}}\p{{Lu}}\p{{Ll}}+",
@@ -42,7 +46,8 @@ PATTERNS = {
     "access_key": r"(?<![\p{L}\p{N}])A[KS]IA[0-9A-Z]{16}(?![\p{L}\p{N}])",
     "address": r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?[\p{L}\p{N}])",
     "phone": r"(?<![\p{L}\p{N}+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)",
-    "card": r"(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?!\d)",
+    # Other digits before a card number in its usual groups don't run into it.
+    "card": rf"(?<![\p{{L}}\p{{N}}])(?:{_USUAL_CARD}|\d(?:(?![ -]{_USUAL_CARD})[ -]?\d){{12,18}}(?!\d))",
 }
 PATTERN = "|".join(PATTERNS.values())
 CHECKED = 32  # characters of an entity that have a digit of the hash of their own
@@ -59,6 +64,15 @@ def _luhn(digits) -> F.Column:
     return F.aggregate(each, F.lit(0), lambda a, b: a + b)
 
 
+def _card(found) -> F.Column:
+    """The digits of the card number that ``found`` begins with, null if there is none.
+
+    An expiry date or check code may follow, so every length that ends with a group of digits is tried.
+    """
+    begun = (_digits(F.regexp_extract(found, rf"^\d(?:[ -]?\d){{{n - 1}}}(?!\d)", 0)) for n in CARD_LENGTHS)
+    return F.get(F.filter(F.array(*begun), lambda c: (c != "") & (_luhn(c) % 10 == 0)), F.lit(0))
+
+
 def _kind(found) -> F.Column:
     out = F.lit("card")
     for kind in reversed(list(PATTERNS)[:-1]):
@@ -67,9 +81,10 @@ def _kind(found) -> F.Column:
 
 
 def _value(kind, found) -> F.Column:
-    """What has to be replaced of an entity, in one form however it was written."""
+    """What has to be replaced of an entity, in one form however it was written; null for digits that are no card number."""
     return (
-        F.when(kind.isin("phone", "card"), _digits(found))
+        F.when(kind == "phone", _digits(found))
+        .when(kind == "card", _card(found))
         .when(kind == "email", F.lower(found))
         .when(kind == "secret", F.regexp_extract(found, r"[=:]\s*[\"']?(.*)$", 1))
         .when(kind == "person", F.concat(_gender(found), F.lit(" "), F.element_at(F.split(found, " "), -1)))
@@ -148,9 +163,11 @@ def assign(entities: DataFrame, key: str) -> DataFrame:
 
 def _written(kind, found, value, surrogate, key: str) -> F.Column:
     """The surrogate in the form in which the entity was written."""
+    # Digits after a card number stay.
+    nth = lambda i: F.length(_digits(F.substring(found, F.lit(1), i + 1)))
     number = F.transform(
         F.split(found, ""),
-        lambda c, i: F.when(c.rlike("[0-9]"), F.substring(surrogate, F.length(_digits(F.substring(found, F.lit(1), i + 1))), F.lit(1))).otherwise(c),
+        lambda c, i: F.when(c.rlike("[0-9]") & (nth(i) <= F.length(value)), F.substring(surrogate, nth(i), F.lit(1))).otherwise(c),
     )
     words = F.split(found, " ")
     script = F.when(value.rlike(r"\p{IsCyrillic}"), "Cyrillic").otherwise("Latin")
@@ -182,8 +199,7 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
     hits = saved(hits.groupBy("print").agg(F.first("found").alias("found")))
     places = hits.select("print", F.posexplode("found").alias("at", "found")).withColumn("kind", _kind(F.col("found")))
     places = saved(places.withColumn("value", _value(F.col("kind"), F.col("found"))))
-    wanted = (F.col("kind") != "card") | (F.when(F.col("kind") == "card", _luhn(F.col("value")) % 10) == 0)
-    known = assign(places.where(wanted).select("kind", "value").distinct(), key)
+    known = assign(places.where("value IS NOT NULL").select("kind", "value").distinct(), key)
     new = F.when(F.col("surrogate").isNull(), F.col("found")).otherwise(_written(F.col("kind"), F.col("found"), F.col("value"), F.col("surrogate"), key))
     rewritten = (
         places.join(small_side(known, 500_000), ["kind", "value"], "left")
