@@ -13,6 +13,7 @@ their places are shuffled.
 
 from __future__ import annotations
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,8 @@ from ledgerline.llm.shared import saved, small_side
 
 MEN = {"Latin": ["Mr", "Sir", "Herr", "Monsieur", "Señor"], "Cyrillic": ["Господин", "г-н"]}
 WOMEN = {"Latin": ["Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Señora"], "Cyrillic": ["Госпожа", "г-жа"]}
-# First names by script and gender, and the parts that surnames are put together from.
+# First names by script and gender, and the parts that surnames are put together from: a
+# start, as many middle syllables as the number of names needs, and an end.
 FIRST_NAMES = {
     ("Latin", "m"): ["Adam", "Bruno", "Daniel", "Emil", "Felix", "Hugo", "Leon", "Martin", "Oscar", "Simon", "Thomas", "Victor"],
     ("Latin", "f"): ["Alice", "Clara", "Diana", "Emma", "Helena", "Irene", "Julia", "Laura", "Maria", "Nora", "Sara", "Vera"],
@@ -31,7 +33,7 @@ FIRST_NAMES = {
 }
 SURNAME_PARTS = {
     "Latin": (["Al", "Bar", "Cor", "Dal", "Fen", "Gar", "Hol", "Kel", "Lan", "Mar", "Nor", "Per", "Ros", "Sal", "Tor", "Wil"], ["ba", "de", "go", "li", "me", "no", "ra", "so", "ti", "ve"], ["berg", "dale", "ford", "lin", "mann", "ner", "ris", "son", "ton", "well"]),
-    "Cyrillic": (["Бар", "Вол", "Гор", "Дан", "Зор", "Кар", "Лес", "Мор", "Сол", "Тар"], ["а", "е", "и", "о"], ["бин", "вин", "дин", "ков", "лин", "нин", "ров", "сов"]),
+    "Cyrillic": (["Бар", "Вол", "Гор", "Дан", "Зор", "Кар", "Лес", "Мор", "Сол", "Тар"], ["ба", "ве", "го", "ди", "ла", "ме", "но", "ри", "са", "то"], ["бин", "вин", "дин", "ков", "лин", "нин", "ров", "сов"]),
 }
 
 # Card numbers in their usual groups: fours, with up to three more digits, or 4-6-5 and 4-6-4.
@@ -92,6 +94,12 @@ def _value(kind, found) -> F.Column:
     )
 
 
+def _full_name(kind, found) -> F.Column:
+    """Gender, first names and surname of a person written with first names, whatever the title; else null."""
+    words = F.split(found, " ")
+    return F.when((kind == "person") & (F.size(words) > 2), F.concat_ws(" ", _gender(found), F.slice(words, F.lit(2), F.size(words))))
+
+
 def _gender(found) -> F.Column:
     return F.when(found.rlike(f"^(?:{'|'.join(t for s in WOMEN.values() for t in s)})[. ]"), "f").otherwise("m")
 
@@ -118,8 +126,21 @@ def _pick(options: list[str], seed, part: str) -> F.Column:
     return F.element_at(F.array(*map(F.lit, options)), (at + 1).cast("int"))
 
 
-def draw(kind, value, key: str, attempt: int) -> F.Column:
-    """A surrogate for ``value``, another one for each attempt."""
+def _first_name(value, seed, parts: int) -> F.Column:
+    """A first name of ``parts`` parts for the gender and script of ``value``."""
+    out = F.lit("")
+    for (script, gender), names in FIRST_NAMES.items():
+        wanted = (value.rlike(r"\p{IsCyrillic}") == (script == "Cyrillic")) & (F.substring(value, 1, 1) == gender)
+        out = F.when(wanted, F.concat_ws("-", *(_pick(names, seed, f"first{i}") for i in range(parts)))).otherwise(out)
+    return out
+
+
+def draw(kind, value, key: str, attempt: int, syllables: int = 1) -> F.Column:
+    """A surrogate for ``value``, another one for each attempt. Surnames have so many middle ``syllables``.
+
+    That of a full name has a new first name before the old surname, so that first
+    names differ among those who share a surname. Names grow with the attempts.
+    """
     seed = F.concat(F.lit(f"{key}|{attempt}|"), kind, F.lit("|"), value)
     local, domain = F.split_part(value, F.lit("@"), F.lit(1)), F.split_part(value, F.lit("@"), F.lit(2))
     host = F.regexp_extract(domain, r"^(.*)\.[^.]*$", 1)
@@ -131,7 +152,8 @@ def draw(kind, value, key: str, attempt: int) -> F.Column:
     body = _redrawn(F.substring(value, F.lit(1), F.length(value) - 1), seed)
     check = F.pmod(-_luhn(F.concat(body, F.lit("0"))), F.lit(10)).cast("string")
     surname = {
-        script: F.concat(F.lit(""), *(_pick(p, seed, str(i)) for i, p in enumerate(parts))) for script, parts in SURNAME_PARTS.items()
+        script: F.concat(_pick(start, seed, "start"), *(_pick(middle, seed, f"middle{i}") for i in range(syllables + attempt // 4)), _pick(end, seed, "end"))
+        for script, (start, middle, end) in SURNAME_PARTS.items()
     }
     drawn = (
         F.when(kind == "email", F.concat(_redrawn(local, seed), F.lit("@"), _redrawn(host, F.concat(F.lit(key), host)), top))
@@ -139,18 +161,21 @@ def draw(kind, value, key: str, attempt: int) -> F.Column:
         .when(kind == "card", F.concat(body, check))
         .when(kind == "access_key", F.concat(F.substring(value, 1, 4), _redrawn(F.substring(value, F.lit(5), F.length(value)), seed)))
         .when(kind == "person", F.concat(F.substring(value, 1, 2), F.when(value.rlike(r"\p{IsCyrillic}"), surname["Cyrillic"]).otherwise(surname["Latin"])))
+        .when(kind == "full_name", F.concat_ws(" ", F.substring(value, 1, 1), _first_name(value, seed, 1 + attempt // 2), F.element_at(F.split(value, " "), -1)))
         .otherwise(_redrawn(value, seed))
     )
     # Where a format has run out of values, being different matters more than the format.
-    return F.concat(drawn, F.lit(str(attempt))) if attempt > 8 else drawn
+    return F.when(kind.isin("person", "full_name"), drawn).otherwise(F.concat(drawn, F.lit(str(attempt)))) if attempt > 8 else drawn
 
 
 def assign(entities: DataFrame, key: str) -> DataFrame:
     """``surrogate`` for every (``kind``, ``value``): all different, and none the value of another entity."""
     done, waiting = None, saved(entities)
+    # At least four times as many surnames as needed, of the 80 * 10 ** syllables in the script that has fewer.
+    syllables = max(1, math.ceil(math.log10(max(1, waiting.where("kind = 'person'").count()) / 20)))
     real = waiting.select("kind", F.col("value").alias("surrogate"))
     for attempt in count():
-        tried = waiting.withColumn("surrogate", draw(F.col("kind"), F.col("value"), key, attempt))
+        tried = waiting.withColumn("surrogate", draw(F.col("kind"), F.col("value"), key, attempt, syllables))
         free = tried.join(real, ["kind", "surrogate"], "left_anti")
         if done is not None:
             free = free.join(done, ["kind", "surrogate"], "left_anti")
@@ -161,7 +186,7 @@ def assign(entities: DataFrame, key: str) -> DataFrame:
             return done
 
 
-def _written(kind, found, value, surrogate, key: str) -> F.Column:
+def _written(kind, found, value, surrogate, full_surrogate) -> F.Column:
     """The surrogate in the form in which the entity was written."""
     # Digits after a card number stay.
     nth = lambda i: F.length(_digits(F.substring(found, F.lit(1), i + 1)))
@@ -170,10 +195,7 @@ def _written(kind, found, value, surrogate, key: str) -> F.Column:
         lambda c, i: F.when(c.rlike("[0-9]") & (nth(i) <= F.length(value)), F.substring(surrogate, nth(i), F.lit(1))).otherwise(c),
     )
     words = F.split(found, " ")
-    script = F.when(value.rlike(r"\p{IsCyrillic}"), "Cyrillic").otherwise("Latin")
-    first = F.lit("")
-    for (wanted, gender), names in FIRST_NAMES.items():
-        first = F.when((script == wanted) & (F.substring(value, 1, 1) == gender), _pick(names, F.concat(F.lit(key), found), "first")).otherwise(first)
+    first = F.regexp_extract(full_surrogate, "^. (.*) [^ ]*$", 1)
     name = F.concat_ws(" ", words[0], F.when(F.size(words) > 2, first), F.substring(surrogate, F.lit(3), F.length(surrogate)))
     return (
         F.when(kind.isin("phone", "card"), F.array_join(number, ""))
@@ -199,10 +221,14 @@ def replace_entities(docs: DataFrame, key: str, text_col: str = "text") -> DataF
     hits = saved(hits.groupBy("print").agg(F.first("found").alias("found")))
     places = hits.select("print", F.posexplode("found").alias("at", "found")).withColumn("kind", _kind(F.col("found")))
     places = saved(places.withColumn("value", _value(F.col("kind"), F.col("found"))))
-    known = assign(places.where("value IS NOT NULL").select("kind", "value").distinct(), key)
-    new = F.when(F.col("surrogate").isNull(), F.col("found")).otherwise(_written(F.col("kind"), F.col("found"), F.col("value"), F.col("surrogate"), key))
+    places = places.withColumn("full", _full_name(F.col("kind"), F.col("found")))
+    entities = places.select("kind", "value").union(places.select(F.lit("full_name"), "full")).where("value IS NOT NULL")
+    known = assign(entities.distinct(), key)
+    full_names = known.where("kind = 'full_name'").select(F.col("value").alias("full"), F.col("surrogate").alias("full_surrogate"))
+    new = F.when(F.col("surrogate").isNull(), F.col("found")).otherwise(_written(F.col("kind"), F.col("found"), F.col("value"), F.col("surrogate"), F.col("full_surrogate")))
     rewritten = (
         places.join(small_side(known, 500_000), ["kind", "value"], "left")
+        .join(small_side(full_names, 500_000), "full", "left")
         .groupBy("print").agg(F.sort_array(F.collect_list(F.struct("at", new.alias("new")))).alias("_new"), F.count("surrogate").alias("n_replaced"))
     )
     rewritten = saved(rewritten.select(F.col("print").alias("_print"), F.col("_new.new").alias("_new"), "n_replaced"))
