@@ -6,6 +6,9 @@ cumulative target weights. So every stretch of the mix, not just the whole, hold
 the sources close to their weights. A source's slots are numbered; its documents,
 shuffled, form a sequence that is cut into blocks of a slot's size, and slot k
 takes block k, starting over when the source has been used up.
+
+Sources of few blocks are too small for slots to hit their targets. The mix takes
+exactly as many words of them as it should, in passes over their sequence.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from ledgerline.llm.shared import saved, small_side, words
 GOLDEN = 0.6180339887498949
 SLOTS = 1 << 20
 BUCKETS = 4096
+LEAST_BLOCKS = 1000  # a source with fewer words, or fewer words wanted, than these blocks hold is taken exactly
 
 
 def reshared_targets(sizes: Sequence[int], weights: Sequence[float], most: float) -> list[float]:
@@ -118,7 +122,8 @@ def mix_sources(
         .where(F.col("turn") < most * blocks)
         .groupBy("source_no", (F.col("turn") % blocks).alias("block")).agg(F.count("*").alias("draws"))
     )
-    pieces = begun.where("size > 0").withColumn(
+    exact = F.least(F.col("source_size"), F.col("target")) < LEAST_BLOCKS * block
+    pieces = begun.where("size > 0").where(~exact).withColumn(
         "block", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block)))
     )
     end = F.col("start") + F.col("size")
@@ -127,9 +132,15 @@ def mix_sources(
     key = ["source_no", "start"]  # a document with words begins where no other does
     taken = pieces.join(draws, ["source_no", "block"]).groupBy(*key).agg(F.sum(part * F.col("draws")).alias("taken"), F.max(first).alias("copies"))
     whole = begun.where("size > 0").join(taken, key, "left").unionByName(begun.where("size = 0"), allowMissingColumns=True)
+    wanted = F.when(F.col("target") > 0, F.greatest(F.round("target"), F.lit(1))).otherwise(0).cast("long")
+    passes, rest = F.floor(wanted / F.col("source_size")), wanted % F.col("source_size")
+    small = exact & (F.col("size") > 0)
+    all_of = passes * F.col("size") + F.greatest(F.least(F.col("size"), rest - F.col("start")), F.lit(0))
+    begins = passes + (F.col("start") < rest).cast("int")
     return whole.select(
         F.col("id").alias(id_col), "text_hash", "source", "size", "source_size", "target",
-        F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), F.coalesce("copies", F.lit(0)).cast("long").alias("copies"),
+        F.when(small, all_of).otherwise(F.coalesce("taken", F.lit(0))).cast("long").alias("taken"),
+        F.when(small, begins).otherwise(F.coalesce("copies", F.lit(0))).cast("long").alias("copies"),
     )
 
 

@@ -31,6 +31,14 @@ def test_takes_match_targets(spark):
         assert sorted(map(str, rows)) == sorted(map(str, mix_sources(df.repartition(7), slots=slots).collect()))
 
 
+def test_tiny_sources_beside_a_huge_one_meet_their_targets(spark):
+    rows = [(i, "w " * 1000, "huge") for i in range(400)] + [(1000 + i, "x " * 10, f"tiny{i % 4}") for i in range(20)]
+    found = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), slots=500).collect()
+    for s in {r.source for r in found} - {"huge"}:
+        mine = [r for r in found if r.source == s]
+        assert sum(r.taken for r in mine) == mine[0].target == 150 and {r.copies for r in mine} == {3}
+
+
 def test_every_stretch_of_the_schedule_is_mixed(spark):
     rows = schedule(spark, [10.0, 20.0, 70.0], 2000).orderBy("slot").collect()
     for at in range(0, 2000, 100):
