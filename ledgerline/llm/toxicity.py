@@ -103,10 +103,10 @@ def fit_link(hashes: np.ndarray, owner: np.ndarray, earlier: np.ndarray, label:
     return Link(known[best[full]], w[full].astype(float), w[len(best) : -1].astype(float), float(w[-1]))
 
 
-def fit_chain(hashes: np.ndarray, counts: np.ndarray, labels: np.ndarray, folds: int = FOLDS) -> list[Link]:
-    """Models for the columns of ``labels``, in order."""
+def fit_chain(hashes: np.ndarray, counts: np.ndarray, labels: np.ndarray, texts: np.ndarray, folds: int = FOLDS) -> list[Link]:
+    """Models for the columns of ``labels``, in order. ``texts`` has each text's hash, so that copies share a fold."""
     owner, n = np.repeat(np.arange(len(counts)), counts), len(counts)
-    fold, everything = np.arange(n) % folds, np.arange(n)
+    fold, everything = np.unique(texts, return_inverse=True)[1] % folds, np.arange(n)
     earlier, chain = np.zeros((n, 0)), []
     for k in range(labels.shape[1]):
         label = labels[:, k]
@@ -150,10 +150,10 @@ def train(labelled: DataFrame, categories: Sequence[str], text_col: str = "text"
     share = min(1.0, most / max(labelled.count(), 1))
     found = rows.where(F.pmod("at", F.lit(1_000_000)) < share * 1_000_000).mapInArrow(_sets, "at long, labels array<int>, words array<long>").toArrow().sort_by("at").combine_chunks()
     if not found.num_rows:
-        return fit_chain(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros((0, len(categories))))
+        return fit_chain(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros((0, len(categories))), np.zeros(0, np.int64))
     sets = found["words"].combine_chunks()
     hashes = np.asarray(pc.list_flatten(sets)).view(np.uint64)
-    return fit_chain(hashes, np.asarray(pc.list_value_length(sets)), np.asarray(pc.list_flatten(found["labels"])).reshape(found.num_rows, -1))
+    return fit_chain(hashes, np.asarray(pc.list_value_length(sets)), np.asarray(pc.list_flatten(found["labels"])).reshape(found.num_rows, -1), np.asarray(found["at"]))
 
 
 def score_toxicity(docs: DataFrame, chain: list[Link], categories: Sequence[str], threshold: float = 0.3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
