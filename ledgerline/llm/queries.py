@@ -13,6 +13,8 @@ from ledgerline.llm.ngram_join import ngram_join
 from ledgerline.llm.packing import pack_examples
 from ledgerline.llm.permutation_index import permutation_search
 from ledgerline.llm.rule_ensemble import fit_rules, score_documents, training_sample
+from ledgerline.llm.shared_terms_search import ranked_documents
+from ledgerline.llm.simhash_tiles import simhash_groups
 from ledgerline.llm.surrogates import replace_entities
 from ledgerline.sources.workspace import table_path
 
@@ -75,3 +77,13 @@ def pseudonymised_documents(spark: SparkSession, source_dir: str, key: str = "ch
 def documents_without_similar_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents, with one line kept of every group of nearly equal lines in the corpus."""
     return drop_similar_lines(documents(spark, source_dir).select("doc_id", "text"))
+
+
+def fingerprint_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents grouped by fingerprints of four-word shingles that differ in at most four bits."""
+    return simhash_groups(documents(spark, source_dir), n=4, radius=4)
+
+
+def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents most like the text of each benchmark item, to look for leaked test questions."""
+    return ranked_documents(documents(spark, source_dir), spark.read.parquet(table_path(source_dir, "benchmark")), k=20)
