@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.shared import saved, small_side
-from ledgerline.llm.vocabularies import ByteBpe, PieceBpe
+from ledgerline.llm.vocabularies import byte_bpe, piece_bpe
 from ledgerline.llm.word_arrays import ODD_3, mix, slices, split_words
 
 SYMBOLS = b"#*$%&|<>"
@@ -105,7 +105,7 @@ def text_measures(texts: pa.Array, vocabularies: list) -> dict[str, np.ndarray]:
 
 def _measure(folder: str | None):
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabularies = [PieceBpe(folder), ByteBpe(folder)]
+        vocabularies = [piece_bpe(folder), byte_bpe(folder)]
         for whole in batches:
             for batch in slices(whole):
                 found = text_measures(batch.column("text"), vocabularies)

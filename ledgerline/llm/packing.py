@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.vocabularies import ByteBpe
+from ledgerline.llm.vocabularies import byte_bpe
 from ledgerline.llm.word_arrays import slices
 
 WINDOW = 32_768
@@ -55,13 +55,14 @@ def pack_window(demands: np.ndarray, limits: np.ndarray) -> list[list[int]]:
 
 def _tokenise(tokens: int, loss: int, end_id: int | None, folder: str | None, with_ids: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = ByteBpe(folder).encode
+        encode = byte_bpe(folder).encode
         end = b"" if end_id is None else np.uint32(end_id).tobytes()
+
         for whole in batches:
             for batch in slices(whole):
                 rows = []
-                prompts, texts = (encode(t or "" for t in batch.column(c).to_pylist()) for c in ("prompt", "text"))
-                for row, (prompt, text) in enumerate(zip(prompts, texts)):
+                for row, (prompt, text) in enumerate(zip(batch.column("prompt"), batch.column("text"))):
+                    prompt, text = (encode(t.as_py() or "").tobytes() for t in (prompt, text))
                     ids, free = prompt + text + end, len(prompt) // 4
                     total, start = len(ids) // 4, 0
                     while start < total:

@@ -1,30 +1,35 @@
-"""Public tokenizer vocabularies, applied to the different words of many texts at once.
+"""Public tokenizer vocabularies.
 
-Texts repeat their words, and no token of these vocabularies reaches over the
-blank before a word, so each word is encoded once for a whole batch. The files lie
-in a folder that the caller names, by default the one in ``TOKENIZER_DIR``.
+Their files lie in a folder that the caller names, by default the one in
+``TOKENIZER_DIR``. A process loads each of them once.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_WORDS = 400_000
 
 
 def tokenizer_file(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def stands_alone(word: str) -> bool:
-    """Whether a word between two blanks has tokens of its own: no other white space touches the blanks."""
-    return bool(word) and not word[0].isspace() and not word[-1].isspace()
+@lru_cache
+def byte_bpe(folder: str | None = None) -> ByteBpe:
+    """The vocabulary, loaded once in each process."""
+    return ByteBpe(folder)
+
+
+@lru_cache
+def piece_bpe(folder: str | None = None) -> PieceBpe:
+    """The vocabulary, loaded once in each process."""
+    return PieceBpe(folder)
 
 
 class ByteBpe:
@@ -35,9 +40,8 @@ class ByteBpe:
 
         with open(tokenizer_file("byte_bpe_50k.tiktoken", folder), "rb") as f:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
-        self.plain = tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.model = tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.line_end = ranks[b"\n"]
-        self.known: dict[str, bytes] = {}
         # Ids that are only a part of a character.
         self.partial = np.zeros(max(ranks.values()) + 1, bool)
         for token, i in ranks.items():
@@ -46,41 +50,19 @@ class ByteBpe:
             except UnicodeDecodeError:
                 self.partial[i] = True
 
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text; special tokens in it are ordinary text."""
+        return self.model.encode_to_numpy(text, disallowed_special=())
+
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, each with a blank before it, and their numbers. The words hold no ASCII white space."""
         # One call for all: a line end between two words is a token of its own.
         if not any(c.isspace() for c in set("".join(words))):
-            ids = np.array(self.plain("".join(f" {w}\n" for w in words)), np.uint32)
+            ids = self.encode("".join(f" {w}\n" for w in words))
             ends = np.flatnonzero(ids == self.line_end)
             return ids[ids != self.line_end], np.diff(ends, prepend=-1) - 1
-        each = [self.plain(" " + w) for w in words]
-        return np.fromiter(chain.from_iterable(each), np.uint32), np.fromiter(map(len, each), np.int64, len(each))
-
-    def encode(self, texts: Iterable[str]) -> list[bytes]:
-        """The ids of each text, 32 bits each; special tokens in it are ordinary text."""
-        split = [t.split(" ") for t in texts]
-        new = [w for w in set(chain.from_iterable(split)).difference(self.known) if stands_alone(w) and not w.isspace()]
-        if len(self.known) + len(new) > KEPT_WORDS:
-            self.known = {}
-            new = [w for w in set(chain.from_iterable(split)) if stands_alone(w)]
-        lined = [w for w in new if len(w.split()) > 1]
-        new = [w for w in new if len(w.split()) == 1]
-        ids, counts = self.encode_words(new)
-        raw, ends = ids.tobytes(), (4 * np.cumsum(counts)).tolist()
-        self.known.update(zip(new, (raw[a:b] for a, b in zip([0, *ends], ends))))
-        self.known.update((w, self._whole(" " + w)) for w in lined)
-        found = []
-        for words in split:
-            try:
-                if words[0] and words[0][-1].isspace():
-                    raise KeyError
-                found.append(b"".join([self._whole(words[0]), *map(self.known.__getitem__, words[1:])]))
-            except KeyError:  # more white space beside a blank
-                found.append(self._whole(" ".join(words)))
-        return found
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.plain(text), np.uint32).tobytes()
+        each = [self.encode(" " + w) for w in words]
+        return np.concatenate(each), np.fromiter(map(len, each), np.int64, len(each))
 
 
 class PieceBpe:
@@ -90,14 +72,9 @@ class PieceBpe:
         import sentencepiece
 
         self.model = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model", folder))
-        self.known: dict[str, list[int]] = {}
         self.partial = np.array([self.model.is_byte(i) for i in range(self.model.get_piece_size())])
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, each with a blank before it, and their numbers."""
-        if len(self.known) > KEPT_WORDS:
-            self.known = {}
-        new = [w for w in words if w not in self.known]
-        self.known.update(zip(new, self.model.encode(new, num_threads=1)))
-        each = [self.known[w] for w in words]
+        each = self.model.encode(words, num_threads=1)
         return np.fromiter(chain.from_iterable(each), np.uint32), np.fromiter(map(len, each), np.int64, len(each))
