@@ -2,79 +2,108 @@
 
 A line is compared by its shingles: the characters from each of its characters on.
 MinHash signatures are cut into bands; lines that share a band are candidates, and the
-exact Jaccard similarity of their shingles decides. To save time, signatures leave out
-shingles that start early inside a word, but none of a line's characters. Linked lines
-form components by union-find, of which the first line stays.
-
-In a band's group every line is first compared with one hub. Lines that this leaves
-unconnected meet a few of the connected ones, and only those still left are compared
-with the whole group. So a group of a million near copies costs some millions of
-comparisons, not their square, and no link is lost. All of it is SQL functions.
+exact Jaccard similarity of their shingles decides. Linked lines form components by
+union-find over the cluster, of which the first line stays.
+
+Lines that share a band are compared in one task, which settles near copies by meeting
+one of them and other lines by their rarest shingles. A band with very many lines is cut
+into parts, and tasks take pairs of parts. Signatures and comparisons are NumPy on Arrow
+batches; everything else is SQL functions.
 """
 
 from __future__ import annotations
 
-import random
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.shared import SPACES, components, gathered, if_small, saved, small_side
+from ledgerline.llm.shared import SPACES, components, saved, small_side, tiles
+from ledgerline.llm.similar_sets import distinct, linked_groups
+from ledgerline.llm.word_arrays import ODD_3, mix, slices
 
 SHINGLE = 12  # characters
-BANDS, ROWS = 6, 3  # a pair with a similarity of 0.8 shares a band in 98.6 % of cases, one of 0.9 in all but 1 of 2,500
-ANCHORS = 16  # connected members of a group with which each unconnected one is compared before it meets the whole group
-
-# A blank goes before the line, so that every word starts after white space. What the word's
-# first shingle doesn't reach has shingles of its own: the rest of links, identifiers and the like.
-AT_WORDS = rf"(?:\s|(?<=\S{{{SHINGLE}}}))(?=(\S.{{0,{SHINGLE - 1}}}))"
-AT_CHARACTERS = rf"(?=(\S.{{0,{SHINGLE - 1}}}))"
-_draw = random.Random(5)
-_TURNS = [_draw.getrandbits(32) - (1 << 31) for _ in range(BANDS * ROWS)]
-
-
-def shingles(line) -> F.Column:
-    """The shingles at every character of a line, in order."""
-    return F.regexp_extract_all(line, F.lit(AT_CHARACTERS), F.lit(1))
-
-
-def signed_shingles(line) -> F.Column:
-    """The shingles that a line's signature is made of.
-
-    Scripts without blanks take three bytes a character, so lines with two bytes or
-    more a character on average have a shingle at every character.
-    """
-    at_words = F.regexp_extract_all(F.concat(F.lit(" "), line), F.lit(AT_WORDS), F.lit(1))
-    return F.when(F.octet_length(line) < 2 * F.length(line), at_words).otherwise(shingles(line))
-
-
-def shingle_set(line) -> F.Column:
-    """Hashes of a line's different shingles."""
-    return F.array_distinct(F.transform(shingles(line), lambda s: F.hash(s)))
-
-
-def signatures(lines: DataFrame) -> DataFrame:
-    """``h`` and ``bands`` of each different line: a hash for each band of its MinHash signature.
-
-    Turning bits over gives every row of the signature another order of the shingles'
-    hashes. The least ones come from one aggregate over all shingles, which tasks
-    work out for their own lines before anything is shuffled.
-    """
-    each = lines.select("h", F.explode(signed_shingles(F.col("line"))).alias("shingle")).select("h", F.hash("shingle").alias("x"))
-    least = each.groupBy("h").agg(*(F.min(F.col("x").bitwiseXOR(F.lit(t))).alias(f"m{k}") for k, t in enumerate(_TURNS)))
-    bands = (F.xxhash64(F.lit(b), *(f"m{k}" for k in range(b * ROWS, (b + 1) * ROWS))) for b in range(BANDS))
-    return least.select("h", F.array(*bands).alias("bands"))
-
-
-def marks(sets: DataFrame) -> DataFrame:
-    """``h``, the set's ``size`` and four words of bits, in which every shingle turns one bit over.
-
-    Two sets differ in at least as many shingles as their bits do, which rules out most
-    pairs that aren't similar without reading the sets.
-    """
-    each = sets.select("h", F.size("set").alias("size"), F.explode("set").alias("x"))
-    turned = (F.coalesce(F.bit_xor(F.expr(f"CASE WHEN (x & 3) = {k} THEN shiftleft(1L, shiftright(x, 2) & 63) END")), F.lit(0).cast("long")) for k in range(4))
-    return each.groupBy("h", "size").agg(F.array(*turned).alias("bits"))
+BANDS, ROWS = 8, 3  # a pair with a similarity of 0.8 shares a band in 99.7 % of cases
+PART = 32_768  # lines of one band that a task holds on each side
+SIGNED_BYTES = 250_000  # of lines signed at a time, to stay within a core's cache
+_TURNS = np.random.default_rng(5).integers(0, 1 << 64, (BANDS, ROWS), np.uint64)
+
+
+def window_hashes(codes: np.ndarray, n: int) -> np.ndarray:
+    """A hash of the ``n`` codes from each place on; zeros follow the last one."""
+    ahead = lambda x, k: np.concatenate([x[k:], np.zeros(min(k, len(x)), np.uint64)])
+    power = lambda k: np.uint64(pow(int(ODD_3), k, 1 << 64))
+    total, part, done, width = np.zeros(len(codes), np.uint64), codes, 0, 1
+    while width <= n:
+        # ``part`` covers ``width`` codes; those that add up to n are joined.
+        if n & width:
+            total, done = total * power(width) + ahead(part, done), done + width
+        part, width = part * power(width) + ahead(part, width), 2 * width
+    return total
+
+
+def line_shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the shingles at each character that isn't ASCII white space, line after line, and their numbers."""
+    lengths = np.asarray(pc.utf8_length(lines)).astype(np.int64)
+    text = "".join(f"{x}\n" + "\n" * (SHINGLE - 1) for x in lines.to_pylist())
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    # Lines hold no line ends: these are what parts them, and count as nothing.
+    codes = np.where(codes == 10, np.uint64(0), codes + np.uint64(1))
+    starts = (codes != 0) & (codes != 33) & ((codes < 10) | (codes > 14))
+    ends = np.cumsum(lengths + SHINGLE)
+    before = np.concatenate([[0], np.cumsum(starts)])
+    return mix(window_hashes(codes, SHINGLE)[starts]), before[ends] - before[ends - lengths - SHINGLE]
+
+
+def band_keys(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A hash for each band of each line's MinHash signature: lines x bands. No line is empty."""
+    starts = np.cumsum(counts) - counts
+    keys = np.zeros((len(counts), BANDS), np.uint64)
+    for band, turns in enumerate(_TURNS):
+        keys[:, band] = band + 1
+        for turn in turns:
+            # Turning bits over gives another order of the hashes.
+            keys[:, band] = keys[:, band] * ODD_3 + np.minimum.reduceat(shingles ^ turn, starts)
+    return mix(keys)
+
+
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for batch in slices(whole, "line", SIGNED_BYTES):
+            keys = band_keys(*line_shingles(batch.column("line")))
+            bands = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * BANDS), pa.array(keys.view(np.int64).ravel()))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "text_hash", "at", "h")), bands], ["id", "text_hash", "at", "h", "bands"])
+
+
+def _compare(percent: int):
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def work(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+            table = pa.Table.from_batches(rows).combine_chunks()
+            h, tile = table["h"].to_numpy(), table["tile"].to_numpy()
+            found = [distinct(*line_shingles(b.column("line"))) for r in table.to_batches() for b in slices(r, "line")]
+            shingles, counts = (np.concatenate(x) for x in zip(*found))
+            label = linked_groups(shingles, counts, np.cumsum(np.concatenate([[0], tile[1:] != tile[:-1]])), percent)
+            linked = np.flatnonzero(label != np.arange(len(label)))
+            return pa.RecordBatch.from_arrays([pa.array(h[linked]), pa.array(h[label[linked]])], ["a", "b"])
+
+        for whole in batches:
+            for batch in slices(whole, "line"):
+                tile = batch.column("tile").to_numpy()
+                # Rows arrive tile by tile: all but the last tile of a slice are complete.
+                last = int(np.searchsorted(tile, tile[-1]))
+                if last or (held and held[-1].column("tile")[-1].as_py() != tile[0]):
+                    yield work([*held, *([batch.slice(0, last)] if last else [])])
+                    held = []
+                held.append(batch.slice(last))
+        if held:
+            yield work(held)
+
+    return compare
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -93,42 +122,14 @@ def similar_lines(lines: DataFrame, signed: DataFrame, percent: int = 80) -> Dat
     keyed = signed.select("h", F.explode("bands").alias("band"))
     shared = saved(keyed.groupBy("band").agg(F.min("h").alias("a"), F.max("h").alias("b")).where("a < b").select("band"))
     groups = saved(keyed.join(small_side(shared), "band", "left_semi").distinct())
-    n = groups.count()
-    groups = gathered(groups, n)
-    involved = saved(gathered(groups.select("h").distinct(), n))
-    texts = lines.select("h", "line").join(small_side(involved), "h", "left_semi")
-    sets = saved(texts.dropDuplicates(["h"]).select("h", shingle_set(F.col("line")).alias("set")))
-
-    marked = saved(gathered(marks(sets), n))
-    state = groups.join(if_small(marked, n), "h").select("band", "h", "size", "bits", F.col("h").alias("label"))
-    first = Window.partitionBy("band").orderBy("h")
-    links = None
-    for step in ("hub", "anchors", "all"):
-        # Members that carry a group's commonest label are connected already.
-        common = gathered(state.groupBy("band", "label").count(), n).groupBy("band").agg(F.max_by("label", F.struct("count", "label")).alias("common"), F.count("*").alias("labels"))
-        split = saved(gathered(state.join(if_small(common.where("labels > 1"), n), "band").select("band", "h", "size", "bits", "label", (F.col("label") == F.col("common")).alias("joined")), n))
-        if split.isEmpty():
-            break
-        left, others = split.where("NOT joined"), split
-        if step == "hub":
-            left = split.withColumn("n", F.row_number().over(first)).where("n = 1")
-        elif step == "anchors":
-            others = split.where("joined").withColumn("n", F.row_number().over(first)).where(F.col("n") <= ANCHORS)
-        hub = left.select("band", F.col("h").alias("hub"), F.col("label").alias("hub_label"), F.col("size").alias("hub_size"), F.col("bits").alias("hub_bits"))
-        apart = sum(F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("hub_bits")[k])) for k in range(4))
-        sizes = F.col("size") + F.col("hub_size")
-        possible = (F.col("label") != F.col("hub_label")) & ((100 - percent) * sizes >= (100 + percent) * apart)
-        pairs = others.join(if_small(hub, n), "band").where(possible).select(F.least("h", "hub").alias("x"), F.greatest("h", "hub").alias("y")).distinct()
-        both = pairs.join(sets.select(F.col("h").alias("x"), F.col("set").alias("x_set")), "x").join(sets.select(F.col("h").alias("y"), F.col("set").alias("y_set")), "y")
-        size = F.size("x_set") + F.size("y_set")
-        common_size = F.size(F.array_intersect("x_set", "y_set"))
-        near = both.where(100 * common_size >= percent * (size - common_size)).select("x", "y")
-        # Components found so far stand for the links that made them.
-        found = saved(gathered(components(near if links is None else near.union(links)), n))
-        links = found.select("node", "component")
-        moved = state.drop("label").join(if_small(found, n), F.col("h") == F.col("node"), "left")
-        state = saved(moved.select("band", "h", "size", "bits", F.coalesce("component", "h").alias("label")))
-    return links if links is not None else groups.select(F.col("h").alias("node"), F.col("h").alias("component")).limit(0)
+    # Near copies share most of their bands: of bands with the same lines, one is enough.
+    alike = groups.groupBy("band").agg(F.count("*").alias("n"), F.min("h").alias("first"), F.bit_xor("h").alias("all"))
+    chosen = saved(alike.groupBy("n", "first", "all").agg(F.min("band").alias("band")).select("band"))
+    met = groups.join(small_side(chosen), "band", "left_semi").select("h", F.col("band").alias("key"), F.lit(0).alias("level"))
+    met = saved(tiles(met, ["h"], 0, PART).select("tile", "h"))
+    texts = lines.select("h", "line").join(small_side(saved(met.select("h").distinct())), "h", "left_semi").dropDuplicates(["h"])
+    links = texts.join(met, "h").repartition("tile").sortWithinPartitions("tile", "h").mapInArrow(_compare(percent), "a long, b long")
+    return components(links)
 
 
 def drop_similar_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -142,9 +143,11 @@ def drop_similar_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id
     text are one document, so they keep the same lines. Other columns pass unchanged.
     """
     lines = _lines(docs, id_col, text_col)
-    similar = saved(similar_lines(lines, saved(signatures(lines)), percent))
+    fields = f"id {lines.schema['id'].dataType.simpleString()}, text_hash long, at int, h long"
+    signed = saved(lines.select("id", "text_hash", "at", "h", "line").mapInArrow(_sign, f"{fields}, bands array<long>"))
+    similar = saved(similar_lines(lines, signed, percent))
     place = F.struct("id", "text_hash", "at")
-    placed = saved(lines.select("id", "text_hash", "at", "h")).join(small_side(similar), F.col("h") == F.col("node"), "left")
+    placed = signed.select("id", "text_hash", "at", "h").join(small_side(similar), F.col("h") == F.col("node"), "left")
     placed = placed.select("id", "text_hash", "at", F.coalesce("component", "h").alias("of"))
     firsts = saved(placed.groupBy("of").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("of", "first"))
     removed = placed.join(small_side(firsts), "of").where(~place.eqNullSafe(F.col("first")))

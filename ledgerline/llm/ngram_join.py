@@ -10,9 +10,9 @@ two documents share. Only entries that can reach the threshold are worked out:
   columns. With more blocks than that, some block of both rows is equal, so
   rows without an equal block are never compared. This bound is exact: it loses
   no pair.
-* Rows that equal blocks connect form a tile. Within a tile the overlaps of one
-  row with all others are accumulated at once, over rows whose size allows the
-  threshold, until all rows that remain are known to be connected. Tiles with
+* Rows that equal blocks connect form a tile. Within a tile overlaps are counted
+  for one row with all others, over rows whose size allows the threshold; rows not
+  connected by that meet those that share one of their rarest n-grams. Tiles with
   many n-grams are cut into pairs of smaller ones.
 """
 
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.shared import components, saved, small_side
+from ledgerline.llm.similar_sets import linked_groups
 from ledgerline.llm.word_arrays import ODD_2, mix, shingle_sets, slices
 
 # n-grams of one side of a tile: 16 MB of hashes.
@@ -90,39 +91,6 @@ def block_keys(grams: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.
     return np.concatenate(keys)[order].view(np.int64), np.bincount(owner, minlength=len(counts))
 
 
-def linked_groups(grams: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
-    """Label of each set's group: the sets that links of at least ``percent`` connect.
-
-    Accumulates whole rows of the product of the incidence matrix with its
-    transpose. A row is skipped once its set belongs to the largest group: what
-    it could still link to is compared from the other side.
-    """
-    label = np.arange(len(counts))
-    ends = np.cumsum(counts)
-    _, column = np.unique(grams, return_inverse=True)
-    by_size = np.argsort(counts, kind="stable")
-    sizes = counts[by_size]
-    cells = np.concatenate([column[ends[i] - counts[i] : ends[i]] for i in by_size]) if len(grams) else column
-    bounds = np.concatenate([[0], np.cumsum(sizes)])
-    done, mark = np.zeros(len(counts), bool), np.zeros(column.max(initial=-1) + 1, bool)
-    while True:
-        open_rows = np.flatnonzero(~done & (label != np.bincount(label).argmax()))
-        if not len(open_rows):
-            return label
-        i = open_rows[0]
-        done[i] = True
-        mine = column[ends[i] - counts[i] : ends[i]]
-        a = np.searchsorted(sizes, -(-int(counts[i]) * percent // 100), "left")
-        b = np.searchsorted(sizes, counts[i] * 100 // percent, "right")
-        if b <= a or not counts[i]:
-            continue
-        mark[mine] = True
-        shared = np.add.reduceat(mark[cells[bounds[a] : bounds[b]]], bounds[a:b] - bounds[a], dtype=np.int64)
-        mark[mine] = False
-        near = by_size[a:b][100 * shared >= percent * (counts[i] + sizes[a:b] - shared)]
-        label[np.isin(label, label[near])] = label[near].min()
-
-
 def _signatures(n: int, percent: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -158,14 +126,8 @@ def _tiles(n: int, percent: int):
             ids, tiles = table["id"].to_numpy(), table["tile"].to_numpy()
             sets = [shingle_sets(b.column("text"), n) for r in table.to_batches() for b in slices(r)]
             grams, counts = np.concatenate([s[0] for s in sets]), np.concatenate([s[1] for s in sets])
-            ends = np.cumsum(counts)
-            cuts = [0, *(np.flatnonzero(tiles[1:] != tiles[:-1]) + 1).tolist(), len(tiles)]
-            from_id, to_id = [], []
-            for a, b in zip(cuts, cuts[1:]):
-                label = linked_groups(grams[ends[a] - counts[a] : ends[b - 1]], counts[a:b], percent)
-                from_id.append(ids[a:b])
-                to_id.append(ids[a:b][label])
-            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(from_id)), pa.array(np.concatenate(to_id))], ["a", "b"])
+            label = linked_groups(grams, counts, np.cumsum(np.concatenate([[0], tiles[1:] != tiles[:-1]])), percent)
+            return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[label])], ["a", "b"])
 
         for batch in batches:
             for part in slices(batch):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.sources.workspace import checkpoint_dir
@@ -82,3 +82,32 @@ def components(edges: DataFrame) -> DataFrame:
         links = saved(gathered(gathered(small.union(lowest.select("u", "m")), n).distinct(), n))
     roots = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
+
+
+def tiles(keyed: DataFrame, columns: list[str], reach: int, part: int) -> DataFrame:
+    """What tasks have to compare so that all rows with an equal ``key`` and levels at most ``reach`` apart meet.
+
+    ``keyed`` has ``columns``, a whole number ``key`` and a small whole number ``level``.
+    Returns ``tile``, ``side``, ``columns`` and ``level``. A key of at most ``part`` rows
+    is one tile with a single side. Others are cut into parts by level; each pair of parts
+    that can meet is a tile with two sides, so no tile has many more than twice that many rows.
+    """
+    crowded = saved(keyed.groupBy("key").count().where(F.col("count") > part).select("key"))
+    whole = keyed.join(small_side(crowded), "key", "left_anti").select(F.col("key").alias("tile"), F.lit(0).alias("side"), *columns, "level")
+    if crowded.isEmpty():
+        return whole
+
+    # Rows of one level are dealt over that level's share of the parts by hash.
+    split = keyed.join(small_side(crowded), "key", "left_semi")
+    before = Window.partitionBy("key").orderBy("level").rowsBetween(Window.unboundedPreceding, -1)
+    counts = saved(split.groupBy("key", "level").count().withColumn("base", F.coalesce(F.sum("count").over(before), F.lit(0))))
+    part_of = lambda place: F.floor(place / part)
+    span = F.sequence(part_of(F.col("base")), part_of(F.col("base") + F.col("count") - 1))
+    parts = saved(counts.select("key", "level", F.explode(span).alias("part")).groupBy("key", "part").agg(F.min("level").alias("low"), F.max("level").alias("high")))
+    later = parts.select("key", F.col("part").alias("later"), F.col("low").alias("later_low"))
+    pairs = parts.join(later, "key").where((F.col("part") <= F.col("later")) & (F.col("later_low") - F.col("high") <= reach))
+    pairs = pairs.select("key", "part", "later", F.xxhash64("key", "part", "later").alias("tile"))
+    sides = pairs.select("key", "part", "tile", F.lit(0).alias("side")).union(pairs.where("part < later").select("key", "later", "tile", F.lit(1)))
+    place = F.col("base") + F.pmod(F.xxhash64(*columns, "key"), F.col("count"))
+    placed = split.join(counts, ["key", "level"]).withColumn("part", part_of(place))
+    return whole.union(placed.join(sides, ["key", "part"]).select("tile", "side", *columns, "level"))

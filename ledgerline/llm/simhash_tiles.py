@@ -22,10 +22,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.shared import components, saved, small_side
+from ledgerline.llm.shared import components, saved, small_side, tiles
+from ledgerline.llm.similar_sets import connect
 from ledgerline.llm.word_arrays import slices
 
 BITS = 64
@@ -96,22 +97,6 @@ def near_pairs(prints: np.ndarray, radius: int, other: np.ndarray | None = None,
                 yield x, y
 
 
-def connect(label: np.ndarray, x: np.ndarray, y: np.ndarray) -> None:
-    """Give places that pairs connect their smallest common label, in place.
-
-    ``label`` holds places, each pointing to itself or a smaller one of its group.
-    """
-    while len(x):
-        a, b = label[x], label[y]
-        apart = a != b
-        if not apart.any():
-            return
-        x, y, a, b = x[apart], y[apart], a[apart], b[apart]
-        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
-        while (label[label] != label).any():
-            label[:] = label[label]
-
-
 def _links(radius: int):
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -132,12 +117,12 @@ def _links(radius: int):
             return pa.RecordBatch.from_arrays([pa.array(firsts[joined]), pa.array(firsts[label[joined]])], ["a", "b"])
 
         for batch in batches:
-            tiles = batch.column("tile").to_numpy()
-            if not len(tiles):
+            tile = batch.column("tile").to_numpy()
+            if not len(tile):
                 continue
             # Rows arrive tile by tile: all but the last tile of a batch are complete.
-            last = int(np.searchsorted(tiles, tiles[-1]))
-            if last or (held and held[-1].column("tile")[-1].as_py() != tiles[0]):
+            last = int(np.searchsorted(tile, tile[-1]))
+            if last or (held and held[-1].column("tile")[-1].as_py() != tile[0]):
                 yield work([*held, *([batch.slice(0, last)] if last else [])])
                 held = []
             held.append(batch.slice(last))
@@ -148,29 +133,11 @@ def _links(radius: int):
 
 
 def _tiles(classes: DataFrame, radius: int, part: int) -> DataFrame:
-    """``tile``, ``side``, ``first``, ``print`` and ``ones``: the fingerprints that each comparison takes."""
+    """``tile``, ``side``, ``first``, ``print`` and ``level`` (population count): the fingerprints that each comparison takes."""
     masks = (m if m < 1 << 63 else m - (1 << 64) for m in stretches(radius))
     keys = F.array(*(F.xxhash64(F.lit(k), F.col("print").bitwiseAND(F.lit(m))) for k, m in enumerate(masks)))
-    keyed = classes.select("first", "print", F.bit_count("print").alias("ones"), F.explode(keys).alias("key"))
-    crowded = saved(keyed.groupBy("key").count().where(F.col("count") > part).select("key"))
-    whole = keyed.join(small_side(crowded), "key", "left_anti").select(F.col("key").alias("tile"), F.lit(0).alias("side"), "first", "print", "ones")
-    if crowded.isEmpty():
-        return whole
-
-    # Fingerprints of one population count are dealt over that count's share of the parts by hash.
-    split = keyed.join(small_side(crowded), "key", "left_semi")
-    before = Window.partitionBy("key").orderBy("ones").rowsBetween(Window.unboundedPreceding, -1)
-    counts = saved(split.groupBy("key", "ones").count().withColumn("base", F.coalesce(F.sum("count").over(before), F.lit(0))))
-    part_of = lambda place: F.floor(place / part)
-    reach = F.sequence(part_of(F.col("base")), part_of(F.col("base") + F.col("count") - 1))
-    parts = saved(counts.select("key", "ones", F.explode(reach).alias("part")).groupBy("key", "part").agg(F.min("ones").alias("low"), F.max("ones").alias("high")))
-    later = parts.select("key", F.col("part").alias("later"), F.col("low").alias("later_low"))
-    pairs = parts.join(later, "key").where((F.col("part") <= F.col("later")) & (F.col("later_low") - F.col("high") <= radius))
-    pairs = pairs.select("key", "part", "later", F.xxhash64("key", "part", "later").alias("tile"))
-    sides = pairs.select("key", "part", "tile", F.lit(0).alias("side")).union(pairs.where("part < later").select("key", "later", "tile", F.lit(1)))
-    place = F.col("base") + F.pmod(F.xxhash64("print", "key"), F.col("count"))
-    placed = split.join(counts, ["key", "ones"]).withColumn("part", part_of(place))
-    return whole.union(placed.join(sides, ["key", "part"]).select("tile", "side", "first", "print", "ones"))
+    keyed = classes.select("first", "print", F.bit_count("print").alias("level"), F.explode(keys).alias("key"))
+    return tiles(keyed, ["first", "print"], radius, part)
 
 
 def simhash_groups(docs: DataFrame, n: int = 4, radius: int = 4, part: int = PART, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -189,8 +156,8 @@ def simhash_groups(docs: DataFrame, n: int = 4, radius: int = 4, part: int = PAR
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     signed = saved(rows.mapInArrow(_fingerprints(n), "id long, print long"))
     classes = saved(signed.groupBy("print").agg(F.min("id").alias("first")).where("first IS NOT NULL"))
-    tiles = _tiles(classes, radius, part).repartition("tile").sortWithinPartitions("tile", "side", "ones", "print")
-    links = tiles.select("tile", "side", "first", "print").mapInArrow(_links(radius), "a long, b long")
+    met = _tiles(classes, radius, part).repartition("tile").sortWithinPartitions("tile", "side", "level", "print")
+    links = met.select("tile", "side", "first", "print").mapInArrow(_links(radius), "a long, b long")
     repeated = saved(signed.groupBy("id").count().where("id IS NOT NULL AND count > 1").select("id"))
     named = signed.join(small_side(repeated), "id").join(classes, "print").select("first", "id").distinct()
     merged = components(links.union(named))

@@ -16,13 +16,13 @@ SLICE_BYTES = 2_000_000
 ODD_1, ODD_2, ODD_3 = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about ``SLICE_BYTES`` of text each.
+def slices(batch: pa.RecordBatch, column: str = "text", size: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about ``size`` bytes of text each, by default ``SLICE_BYTES``.
 
     When all are done, Arrow gives back the memory it has kept: Spark's worker processes live on after a task.
     """
     sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0))
-    part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+    part = np.cumsum(sizes, dtype=np.int64) // (size or SLICE_BYTES)
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:

@@ -3,6 +3,9 @@
 import random
 import re
 
+import pytest
+
+from ledgerline.llm import line_dedup
 from ledgerline.llm.line_dedup import SHINGLE, drop_similar_lines
 
 SCHEMA = "doc_id long, text string, line string, at int, n_removed string"
@@ -25,8 +28,11 @@ def expected(docs):
     return {i: "\n".join(x for k, x in enumerate(t.split("\n")) if (i, k) not in gone) if t is not None else None for i, t in docs}
 
 
-def test_equals_all_pairs(spark):
+@pytest.mark.parametrize("part", [None, 5])
+def test_equals_all_pairs(spark, monkeypatch, part):
     """Made-up lines: nearly equal ones differ in one or two of sixty words, so that they all but certainly share a band."""
+    if part:  # bands with far more lines than a task holds
+        monkeypatch.setattr(line_dedup, "PART", part)
     r = random.Random(8)
     vocabulary = [f"{a}{b}" for a in ("river", "stone", "cloud", "light", "green") for b in range(60)]
     fresh = lambda: [r.choice(vocabulary) for _ in range(60)]
@@ -45,8 +51,7 @@ def test_equals_all_pairs(spark):
     assert sorted(out.columns) == sorted(df.columns)
     got = {r.doc_id: r for r in out.collect()}
     want = expected(docs)
-    wrong = [i for i, t in want.items() if got[i].text != t]
-    assert len(wrong) <= 1, [(want[i], got[i].text) for i in wrong[:2]]
+    assert {i: r.text for i, r in got.items()} == want
     assert got[202].text == "Yes." and got[203].text == "No." and got[203].n_removed == 1
 
 
