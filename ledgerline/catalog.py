@@ -438,26 +438,31 @@ def run_linear(spark: SparkSession, source_dir: str, gold_label: str = "main") -
     return modeling.save_report(result.report, ws.report("model_linear"))
 
 
-def _gbt(spark: SparkSession, source_dir: str, mode: str = "subset", min_year: int = 2022):
+def _gold_stamp(spark: SparkSession, source_dir: str, gold_label: str = "main") -> str:
+    """When this gold was built."""
+    report = storage.read_text(spark, storage.join(workspace(spark, source_dir).report(f"gold_{gold_label}"), "report.json"))
+    return json.loads(report).get("completed_at", "") if report else ""
+
+
+def _gbt(spark: SparkSession, source_dir: str, mode: str = "subset", min_year: int = 2022, gold_label: str = "main"):
     """The job's boosted-trees model, fitted once per gold build and reused."""
     from ledgerline.plans import modeling
 
     ws = workspace(spark, source_dir)
-    gold = ensure_gold(spark, source_dir)
-    label = f"gbt_{'subset' if mode == 'subset' else 'full'}_{min_year}"
-    report = storage.read_text(spark, storage.join(ws.report("gold_main"), "report.json")) or ""
-    stamp = json.loads(report).get("completed_at", "") if report else ""
+    gold = ensure_gold(spark, source_dir, gold_label)
+    label = f"gbt_{'subset' if mode == 'subset' else 'full'}_{min_year}_{gold_label}"
+    stamp = _gold_stamp(spark, source_dir, gold_label)
     path = ws.path("models", label)
     with _exclusive(path):
         return gold, modeling.saved_gbt(spark, gold, path, f"{stamp}|{mode}|{min_year}", mode, min_year), path
 
 
-def run_gbt(spark: SparkSession, source_dir: str, mode: str = "subset", min_year: int = 2022) -> DataFrame:
+def run_gbt(spark: SparkSession, source_dir: str, mode: str = "subset", min_year: int = 2022, gold_label: str = "main") -> DataFrame:
     """The boosted-trees job in 'subset' mode (years from ``min_year``) or any other mode (all years)."""
     from ledgerline.plans import modeling
 
     ws = workspace(spark, source_dir)
-    gold, model, _ = _gbt(spark, source_dir, mode, min_year)
+    gold, model, _ = _gbt(spark, source_dir, mode, min_year, gold_label)
     result = modeling.gbt_job(gold, mode=mode, min_year=min_year, model=model)
     return modeling.save_report(result.report, ws.report(f"model_gbt_{'subset' if mode == 'subset' else 'full'}"))
 
@@ -512,6 +517,33 @@ def export_gbt_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     return modeling.export_predictions(result, ws.path("predictions", "gbt_subset"))
 
 
+def model_comparison(spark: SparkSession, source_dir: str, gold_label: str = "main") -> DataFrame:
+    """Both regression models and a constant guess, measured on the same held-out lines of one gold run."""
+    from ledgerline.plans import modeling
+
+    ws = workspace(spark, source_dir)
+    gold = ensure_gold(spark, source_dir, gold_label)
+    return modeling.compare_models(gold, ws.path("predictions", f"comparison_{gold_label}"), ws.report(f"model_comparison_{gold_label}"))
+
+
+def linear_backtest_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The least-squares model of all earlier years, measured on each year."""
+    from ledgerline.operators import least_squares, models
+
+    return least_squares.yearly_backtest(models.training_rows(ensure_gold(spark, source_dir), keep=["year"]))
+
+
+def update_linear_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The least-squares model before and after the delivered changes, updated without a refit."""
+    from ledgerline.plans import model_upkeep
+
+    gold = ensure_gold(spark, source_dir)
+    stamp = "".join(c for c in _gold_stamp(spark, source_dir) if c.isdigit())
+    path = workspace(spark, source_dir).path("models", f"linear_{stamp}")
+    with _exclusive(path):
+        return model_upkeep.update_linear_model(spark, gold, _revisions(spark, source_dir), path)
+
+
 def large_ticket_classifier(spark: SparkSession, source_dir: str, threshold: float = 300.0) -> DataFrame:
     """Logistic classifier of lines above ``threshold`` dollars: held-out accuracy, precision, recall, F1."""
     from ledgerline.operators import models
@@ -606,11 +638,11 @@ def merge_revisions_into_gold(spark: SparkSession, source_dir: str) -> DataFrame
     """Merge the delivered changes into a gold copy kept for incremental upkeep."""
     from ledgerline.plans import incremental
 
-    ws = _changes_workspace(spark, source_dir)
     ensure_gold(spark, source_dir, "merged")
     path = workspace(spark, source_dir).gold("merged")
     with _exclusive(path):
-        incremental.merge_revisions_into_gold(spark, path, _revisions(spark, source_dir), ws.path("merge"))
+        # What was applied is kept inside the gold it was applied to: both go when gold is rebuilt.
+        incremental.merge_revisions_into_gold(spark, path, _revisions(spark, source_dir), storage.join(path, "_changes"))
     return layers.read_gold(spark, path)
 
 
@@ -639,7 +671,8 @@ def score_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _stream_paths(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
-    ws = Workspace(spark, source_dir, ("invoice_line_revisions",))
+    # Named by the folder alone: deliveries added to it continue the stream.
+    ws = Workspace(spark, source_dir, ())
     return ws.path("streams", name), ws.checkpoint(name)
 
 
@@ -719,6 +752,13 @@ def monthly_sales_forecast(spark: SparkSession, source_dir: str, by: str = "cate
     return forecast.forecast(ensure_gold(spark, source_dir), key=by, horizon=horizon)
 
 
+def multi_month_forecast(spark: SparkSession, source_dir: str, horizon: int = 12) -> DataFrame:
+    """Sales of every store and category in each of the next ``horizon`` months, with a backtest on the latest."""
+    from ledgerline.operators import seasonal
+
+    return seasonal.multi_month_forecast(ensure_gold(spark, source_dir), horizon)
+
+
 def store_item_date_regression(spark: SparkSession, source_dir: str) -> DataFrame:
     """One boosted-trees model of daily store-item sales, with held-out metrics."""
     from ledgerline.plans import modeling
@@ -757,3 +797,29 @@ def vendor_share_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
 def store_activity_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores with trading months without orders between their first and last month."""
     return totals.store_activity_gaps(ensure_gold(spark, source_dir))
+
+
+def item_affinities(spark: SparkSession, source_dir: str, min_share: float = 0.001) -> DataFrame:
+    """Items often ordered on one invoice, and how far beyond chance."""
+    from ledgerline.operators import affinity
+
+    return affinity.item_affinities(ensure_gold(spark, source_dir), min_share)
+
+
+# Named tables -------------------------------------------------------------------------------
+
+
+def publish_warehouse_tables(
+    spark: SparkSession, source_dir: str, source: str = "", bronze: str = "ledger_bronze", gold: str = "ledger_gold", predictions: str = "ledger_predictions",
+) -> DataFrame:
+    """Publish bronze, gold and held-out predictions of the table ``source`` under these names.
+
+    Without ``source``, the folder's lines are read through a view of this session.
+    """
+    from ledgerline.plans import warehouse
+
+    if not source:
+        source = "ledger_invoice_lines"
+        tables.invoice_lines(spark, source_dir).createOrReplaceTempView(source)
+    with _exclusive(gold):
+        return warehouse.publish_tables(spark, source, bronze, gold, predictions, workspace(spark, source_dir).path("tables"))

@@ -514,3 +514,18 @@ FROM s2 JOIN miss ON miss.store_number = s2.store_number
 WHERE s2.span_months > s2.active_months
 GROUP BY s2.store_number, s2.first_month, s2.last_month, s2.active_months, s2.span_months
 """
+
+ITEM_AFFINITIES_SQL = f"""
+WITH {GOLD_CTE},
+ordered AS (SELECT DISTINCT left(invoice_line_id, length(invoice_line_id) - 2) AS invoice, item_number AS item FROM gold),
+items AS (SELECT item, COUNT(*) AS n FROM ordered GROUP BY item),
+everything AS (SELECT COUNT(DISTINCT invoice) AS total FROM ordered),
+pairs AS (
+  SELECT a.item AS item_a, b.item AS item_b, COUNT(*) AS invoices
+  FROM ordered a JOIN ordered b ON a.invoice = b.invoice AND a.item < b.item GROUP BY ALL
+)
+SELECT item_a, item_b, invoices, invoices / total AS support, invoices / a.n AS a_to_b, invoices / b.n AS b_to_a,
+       invoices / a.n / (b.n / total) AS lift
+FROM pairs JOIN items a ON a.item = item_a JOIN items b ON b.item = item_b, everything
+WHERE invoices / total >= 0.001
+"""

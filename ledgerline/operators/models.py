@@ -43,18 +43,20 @@ def usable(features: Sequence[str] = FEATURES) -> Column:
     )
 
 
-# Partitions per core for rows that iterative fits read many times.
-PARTITIONS_PER_CORE = 4
+# Input of one partition of rows that iterative fits read many times, and the fewest such partitions.
+PARTITION_BYTES = 512 << 20
+LEAST_PARTITIONS = 64
 
 
-def bounded_partitions(df: DataFrame, per_core: int = PARTITIONS_PER_CORE) -> DataFrame:
-    """At most ``per_core`` partitions per core, merged without a shuffle.
+def bounded_partitions(df: DataFrame, size: int = PARTITION_BYTES, least: int = LEAST_PARTITIONS) -> DataFrame:
+    """At most one partition for each ``size`` bytes of input, merged without a shuffle.
 
-    Boosted trees and L-BFGS pass over their input once per iteration, and
-    each pass pays a cost per partition; a very large input split into
-    hundreds of thousands of scan partitions is merged to a few per core.
+    Boosted trees and L-BFGS pass over their input once per iteration, and each pass pays
+    a cost per partition. The number follows the input, so a table keeps partitions that fit
+    into memory however few executors are there at the moment.
     """
-    limit = per_core * df.sparkSession.sparkContext.defaultParallelism
+    stored = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    limit = max(least, -(-stored // size))
     return df.coalesce(limit) if df.rdd.getNumPartitions() > limit else df
 
 

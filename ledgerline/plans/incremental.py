@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from ledgerline.operators import clean, revisions
 from ledgerline.operators.joins import small_side
 from ledgerline.plans import layers
+from ledgerline.plans.applied_changes import AppliedChanges
 from ledgerline.sources import sinks, storage
 from ledgerline.sources.schemas import GOLD_COLUMNS, LINE_COLUMNS, REVISION_COLUMNS
 
@@ -97,10 +98,9 @@ def finish_interrupted(spark: SparkSession, gold_path: str, work_path: str) -> b
     return True
 
 
-def _record_state(spark: SparkSession, path: str, revs: DataFrame, months, emptied=()) -> dict:
-    top = revs.agg(F.max("revision_id").alias("m")).first()["m"]
+def _write_state(spark: SparkSession, path: str, top: int | None, months, emptied=()) -> dict:
     state = {
-        "max_revision_id": None if top is None else int(top),
+        "max_revision_id": top,
         "rewritten_months": [{"year": y, "month": m} for y, m in months],
         "emptied_months": [{"year": y, "month": m} for y, m in emptied],
     }
@@ -108,31 +108,35 @@ def _record_state(spark: SparkSession, path: str, revs: DataFrame, months, empti
     return state
 
 
-def changed_gold_rows(revs: DataFrame) -> DataFrame:
+def changed_gold_rows(last: DataFrame) -> DataFrame:
     """Gold rows of the lines whose last change is a valid upsert."""
-    last = revisions.last_changes(revs)
     upserts = last.where(F.col("_kind") == revisions.UPSERT).select(*LINE_COLUMNS)
     return clean.gold_rows(layers.bronze_rows(upserts)).select(*GOLD_COLUMNS)
 
 
 def merge_revisions_into_gold(spark: SparkSession, gold_path: str, revs: DataFrame, work_path: str) -> dict:
-    """Upsert delivered changes into gold by line id; returns the recorded state."""
+    """Upsert the delivered changes that gold doesn't hold yet, by line id; returns the recorded state.
+
+    What was applied to each line is kept under ``work_path``, so a run without new
+    changes reads only revision ids and writes nothing, and one with few rewrites their
+    months only.
+    """
     finish_interrupted(spark, gold_path, work_path)
-    gold = layers.read_gold(spark, gold_path)
-    distinct = revisions.distinct_revisions(revs).persist()
-    ids = small_side(distinct.select("invoice_line_id").distinct())
-    new_rows = changed_gold_rows(distinct).persist()
-    old_months = gold.join(ids, "invoice_line_id", "left_semi").select("year", "month")
-    months = _month_list(old_months.unionByName(new_rows.select("year", "month")))
-    if months:
-        kept = gold.where(_in_months(months)).join(ids, "invoice_line_id", "left_anti")
-        emptied = _replace_partitions(spark, kept.unionByName(new_rows), gold_path, work_path, months)
-    else:
-        emptied = []
-    state = _record_state(spark, storage.join(work_path, "merge_state.json"), distinct, months, emptied)
-    new_rows.unpersist()
-    distinct.unpersist()
-    return state
+    applied = AppliedChanges(spark, storage.join(work_path, "applied"))
+    pending = applied.pending(revs).persist()
+    months, emptied = [], []
+    if not pending.isEmpty():
+        gold, ids = layers.read_gold(spark, gold_path), small_side(pending.select("invoice_line_id"))
+        new_rows = changed_gold_rows(pending).persist()
+        old_months = gold.join(ids, "invoice_line_id", "left_semi").select("year", "month")
+        months = _month_list(old_months.unionByName(new_rows.select("year", "month")))
+        if months:
+            kept = gold.where(_in_months(months)).join(ids, "invoice_line_id", "left_anti")
+            emptied = _replace_partitions(spark, kept.unionByName(new_rows), gold_path, work_path, months)
+        applied.record(pending, revs)
+        new_rows.unpersist()
+    pending.unpersist()
+    return _write_state(spark, storage.join(work_path, "merge_state.json"), applied.state.get("position", [None])[0], months, emptied)
 
 
 def refresh_gold_months(spark: SparkSession, gold_path: str, lines: DataFrame, revs: DataFrame, work_path: str) -> dict:
@@ -146,7 +150,8 @@ def refresh_gold_months(spark: SparkSession, gold_path: str, lines: DataFrame, r
         emptied = _replace_partitions(spark, rebuilt, gold_path, work_path, months)
     else:
         emptied = []
-    state = _record_state(spark, storage.join(work_path, "refresh_state.json"), distinct, months, emptied)
+    top = distinct.agg(F.max("revision_id")).first()[0]
+    state = _write_state(spark, storage.join(work_path, "refresh_state.json"), top, months, emptied)
     distinct.unpersist()
     return state
 

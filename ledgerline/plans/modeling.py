@@ -89,6 +89,8 @@ def linear_job(gold: DataFrame, seed: int = 42, max_iter: int = 10) -> JobResult
 def gbt_job(gold: DataFrame, mode: str = "subset", min_year: int = 2022, seed: int = 42, model=None) -> JobResult:
     """The boosted-trees job; ``model``, if given, is a model already fitted on this job's train side."""
     subset = mode == "subset"
+    # Both counts come from the year folders: no column of the files is read.
+    share = gold.agg(F.round(F.try_divide(100 * F.count_if(F.col("year") >= min_year), F.count(F.lit(1))))).first()[0] if subset else None
     rows = clean.since_year(gold, min_year, mode)
     data = split_rows(rows, seed)
     if model is None:
@@ -100,7 +102,7 @@ def gbt_job(gold: DataFrame, mode: str = "subset", min_year: int = 2022, seed: i
         {
             "features_used": list(models.FEATURES),
             "year_filter": f"year >= {min_year}" if subset else "none",
-            "data_percentage": "~30%" if subset else "100%",
+            "data_percentage": f"~{share or 0:.0f}%" if subset else "100%",
             "model_type": "Gradient Boosted Trees",
             "max_iterations": s["maxIter"],
             "max_depth": s["maxDepth"],
@@ -225,3 +227,25 @@ def saved_gbt(spark: SparkSession, gold: DataFrame, path: str, stamp: str, mode:
     model.write().overwrite().save(path)
     storage.write_text(spark, marker, stamp)
     return model
+
+
+def compare_models(gold: DataFrame, predictions_path: str, report_path: str) -> DataFrame:
+    """Least squares, boosted trees and the train rows' mean on the same held-out lines.
+
+    The held-out lines are written with their identifiers and all three predictions; the
+    figures are computed from what was written, and are written as a report, too.
+    """
+    rows = keyed_rows(gold).persist()
+    train = rows.where(F.col("is_train"))
+    mean = train.agg(F.avg(models.LABEL), F.count(F.lit(1))).first()
+    linear, boosted = models.fit_linear(train), models.fit_gbt(train)
+    test = models.predict(boosted, rows.where(~F.col("is_train"))).withColumnRenamed("prediction", "boosted")
+    guesses = {"mean": F.lit(mean[0]).cast("double"), "linear": linear.prediction()}
+    sinks.export_parquet(test.withColumns(guesses).select(*models.ID_COLUMNS, models.LABEL, *guesses, "boosted"), predictions_path)
+    rows.unpersist()
+    written = gold.sparkSession.read.parquet(predictions_path)
+    figures = [F.lit(mean[1]).alias("train_records"), F.count(F.lit(1)).alias("test_records")]
+    for name in ("mean", "linear", "boosted"):
+        found = dict(zip(("r2", "rmse", "mae"), models.error_metrics(prediction=name)))
+        figures += [c.alias(f"{name}_{m}") for m, c in found.items() if (name, m) != ("mean", "r2")]
+    return save_report(written.agg(*figures), report_path)

@@ -97,10 +97,11 @@ def test_export_predictions_reproduce_report(spark, sf001):
 def test_gbt_reports_and_importance(spark, sf001):
     gold = catalog.ensure_gold(spark, sf001)
     kept = models.training_rows(gold.where(F.col("year") >= 2022)).count()
+    share = round(100 * gold.where(F.col("year") >= 2022).count() / gold.count())
     r = catalog.run_gbt_subset(spark, sf001).first()
     assert r.train_records + r.test_records == kept
     assert (r.year_filter, r.data_percentage, r.max_depth, r.step_size, r.subsampling_rate) == (
-        "year >= 2022", "~30%", 5, 0.1, 0.8
+        "year >= 2022", f"~{share}%", 5, 0.1, 0.8
     )
     assert r.rmse >= r.mae
     imp = catalog.gbt_feature_importance(spark, sf001).toPandas()

@@ -64,6 +64,7 @@ CASES = {
     "return_lines": q.RETURN_LINES_SQL,
     "vendor_share_by_category": q.VENDOR_SHARE_BY_CATEGORY_SQL,
     "store_activity_gaps": q.STORE_ACTIVITY_GAPS_SQL,
+    "item_affinities": q.ITEM_AFFINITIES_SQL,
 }
 
 
