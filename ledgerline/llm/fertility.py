@@ -4,7 +4,8 @@ Prose that a public vocabulary was made for needs few tokens, hardly any bytes i
 place of characters, and uses many different tokens. Texts that don't read as their
 language (symbols stuck to words, all capitals, broken encodings, endless repeats)
 stand out in at least one of these. What is usual differs between languages, so the
-bands are found for each language or script, from all documents.
+bands are found for each language, from all documents. A language of few texts is judged
+by the band of its script, and a rare script by that of the whole table.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ MEASURES = [f"{v}_{m}" for v in VOCABULARIES for m in ("chars_per_token", "token
 # Texts of this length and more scatter alike; no band is narrower than this times its width.
 STEADY_WORDS = 200
 LEAST_SPREAD = 0.002
+ENOUGH = 200  # different texts that a band is made of, at least; smaller groups use a wider group's
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -128,32 +130,40 @@ def script(text) -> F.Column:
 
 
 def measured(docs: DataFrame, tokenizer_dir: str | None = None, id_col: str = "doc_id", text_col: str = "text", language_col: str | None = "lang") -> DataFrame:
-    """Counts and fertility measures of every text, with the ``language`` (or script) whose bands apply to it."""
+    """Counts and fertility measures of every text, with its ``language`` (without one, its script) and ``script``."""
     text = F.col(text_col).cast("string")
     language = F.coalesce(F.col(language_col).cast("string"), script(text)) if language_col else script(text)
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), language.alias("language"), text.alias("text"))
-    fields = f"id {rows.schema['id'].dataType.simpleString()}, text_hash long, language string"
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), language.alias("language"), script(text).alias("script"), text.alias("text"))
+    fields = f"id {rows.schema['id'].dataType.simpleString()}, text_hash long, language string, script string"
     fields += "".join(f", {c} long" for c in COUNTS) + "".join(f", {c} double" for c in MEASURES)
     return rows.mapInArrow(_measure(tokenizer_dir), fields)
 
 
 def bands(measures: DataFrame, width: float = 7.0) -> DataFrame:
-    """For each language, the ``middle`` of every measure and how far below and above it is usual.
+    """For each ``language`` and ``script``, the ``middle`` of every measure and how far below and above it is usual.
 
     Distances to the median are scaled by the root of the text's length up to
     ``STEADY_WORDS``, as short texts scatter more. A band reaches ``width`` times
     the distance of the nearer quartile on its side. Each text counts once for a
     language: many copies of one would otherwise draw the quartiles to the median.
+
+    The band is that of the language, else of the script, else of all texts, whichever
+    first has ``ENOUGH`` texts. Where none has, there is no row: nothing is unusual yet.
     """
-    prose = saved(measures.where(~F.col("base_failed")).select("language", "text_hash", "n_words", *MEASURES).dropDuplicates(["language", "text_hash"]))
-    middles = prose.groupBy("language").agg(*(F.percentile_approx(m, 0.5, 10_000).alias(m) for m in MEASURES))
-    middles = saved(middles.select(F.col("language").alias("of"), *(F.col(m).alias(f"{m}_middle") for m in MEASURES)))
-    apart = prose.join(F.broadcast(middles), F.col("language").eqNullSafe(F.col("of")))  # a row per language
-    quartiles = apart.groupBy("of").agg(*(F.percentile_approx(_distance(m), [0.25, 0.75], 10_000).alias(m) for m in MEASURES))
+    groups = F.array(F.concat(F.lit("language "), "language"), F.concat(F.lit("script "), "script"), F.lit("all"))
+    prose = saved(measures.where(~F.col("base_failed")).select("language", "script", "text_hash", "n_words", *MEASURES).dropDuplicates(["language", "text_hash"]))
+    each = prose.select(F.explode(groups).alias("of"), "n_words", *MEASURES)
+    middles = each.groupBy("of").agg(F.count("*").alias("texts"), *(F.percentile_approx(m, 0.5, 10_000).alias(f"{m}_middle") for m in MEASURES))
+    middles = saved(middles.where(F.col("texts") >= ENOUGH).drop("texts"))
+    quartiles = each.join(small_side(middles), "of").groupBy("of").agg(*(F.percentile_approx(_distance(m), [0.25, 0.75], 10_000).alias(m) for m in MEASURES))
     reach = lambda m, side, sign: F.greatest(sign * F.col(m)[side], F.lit(LEAST_SPREAD)) * width
-    return middles.join(
-        F.broadcast(quartiles.select("of", *(reach(m, 0, -1).alias(f"{m}_below") for m in MEASURES), *(reach(m, 1, 1).alias(f"{m}_above") for m in MEASURES))), "of"
+    limits = middles.join(
+        quartiles.select("of", *(reach(m, 0, -1).alias(f"{m}_below") for m in MEASURES), *(reach(m, 1, 1).alias(f"{m}_above") for m in MEASURES)), "of"
     )
+    # The narrowest group with a band, for each combination that occurs.
+    found = prose.select("language", "script", groups.alias("groups")).distinct().select("language", "script", F.posexplode("groups").alias("at", "of"))
+    best = found.join(limits.select("of"), "of").groupBy("language", "script").agg(F.min_by("of", "at").alias("of"))
+    return saved(best.join(limits, "of").withColumnsRenamed({"language": "of_language", "script": "of_script"}))
 
 
 def _distance(measure: str) -> F.Column:
@@ -168,9 +178,10 @@ def judged(
 
     ``base_failed``: fewer than 50 words, or more than half of them in three-word
     runs that the text repeats. ``outside`` names the measures that lie outside the
-    band of the document's language; ``kept`` is true for documents that pass both.
+    band that applies to the document; ``kept`` is true for documents that pass both.
 
-    A document without a language is judged by its script. Null and blank texts have
+    A document without a language is judged by its script, one of a language with few
+    texts by a wider group. Null and blank texts have
     no words, so they fail. Repeated rows are judged alike. An empty table stays
     empty; other columns are ignored. ``text_hash`` tells the texts of an id apart.
     """
@@ -179,7 +190,8 @@ def judged(
     found = saved(found.withColumn("base_failed", failed))
     limits = bands(found, width)
     beyond = [F.when((_distance(m) < -F.col(f"{m}_below")) | (_distance(m) > F.col(f"{m}_above")), m) for m in MEASURES]
-    rows = found.join(F.broadcast(limits), F.col("language").eqNullSafe(F.col("of")), "left").withColumn("outside", F.array_compact(F.array(*beyond)))
+    same = (F.col("language") == F.col("of_language")) & (F.col("script") == F.col("of_script"))
+    rows = found.join(small_side(limits), same, "left").withColumn("outside", F.array_compact(F.array(*beyond)))
     return rows.select(
         F.col("id").alias(id_col), *COUNTS, "base_failed", (~F.col("base_failed") & (F.size("outside") == 0)).alias("kept"), "outside", "language", *MEASURES, "text_hash"
     )

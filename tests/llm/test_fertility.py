@@ -70,6 +70,21 @@ def test_copies_of_one_text_leave_the_bands_wide(spark):
     assert len(kept & set(range(300))) >= 0.97 * 300
 
 
+@pytest.mark.parametrize("common", [0, 400])
+def test_small_languages_keep_their_clean_texts(spark, common):
+    """Made-up prose of 20 languages with five texts each, alone or beside a large language."""
+    r = random.Random(9)
+    letters = "abcdefghijklmnoprstuvz"
+    rows = []
+    for i in range(100 + common):
+        lang = "big" if i >= 100 else f"l{i // 5}"
+        own = random.Random(lang)
+        known = ["".join(own.choice(letters) for _ in range(own.randrange(2, 9))) for _ in range(300)]
+        rows.append((i, " ".join(r.choice(known) for _ in range(r.randrange(60, 400))), lang))
+    kept = judged(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("kept").count()
+    assert kept >= 0.97 * len(rows)
+
+
 def test_filter_keeps_whole_rows(corpus):
     kept = kept_documents(corpus)
     assert kept.columns == corpus.columns
