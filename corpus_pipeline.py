@@ -1,7 +1,12 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what the one before it kept, and its result is written before the next
-one starts, so a run that stops can go on from the last finished stage.
+one starts. A run with a name that stopped goes on after its last finished stage when it is
+started again under that name.
+
+All stages take null and empty texts, repeated rows, further columns and empty tables: the
+quality rules drop texts without words, so later stages see them only when called alone, where
+they pass unchanged and pack as empty texts.
 """
 
 from __future__ import annotations
@@ -17,7 +22,8 @@ from ledgerline.llm.mixing import mixed_documents
 from ledgerline.llm.ngram_join import first_of_groups
 from ledgerline.llm.packing import pack_examples
 from ledgerline.llm.shared import shared_folder
-from ledgerline.sources.workspace import table_path
+from ledgerline.sources.storage import is_complete, join
+from ledgerline.sources.workspace import checkpoint_dir, table_path
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -58,12 +64,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All stages over the documents of a folder; each result is a table in the session's shared folder."""
+def run(spark: SparkSession, source_dir: str, name: str = "") -> DataFrame:
+    """All stages over the documents of a folder; each result is a table in the session's shared folder.
+
+    ``name`` makes the run one that can be continued; it has to be used for one source only.
+    """
     docs = spark.read.parquet(table_path(source_dir, "documents"))
-    base = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
-    for k, (name, stage) in enumerate(STAGES, 1):
-        path = f"{base}/{k}-{name.replace(' ', '-')}"
-        stage(spark, docs, source_dir).write.parquet(path)
+    base = join(checkpoint_dir(spark) or shared_folder(spark), f"corpus-{name or uuid.uuid4().hex}")
+    for k, (stage_name, stage) in enumerate(STAGES, 1):
+        path = f"{base}/{k}-{stage_name.replace(' ', '-')}"
+        if not is_complete(spark, path):
+            stage(spark, docs, source_dir).write.mode("overwrite").parquet(path)
         docs = spark.read.parquet(path)
     return docs
