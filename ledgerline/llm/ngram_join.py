@@ -5,12 +5,12 @@ n-grams; the product of the matrix with its transpose counts the n-grams that
 two documents share. Only entries that can reach the threshold are worked out:
 
 * Documents with equal n-gram sets are one row, so copies cost nothing more.
-* The columns are dealt into blocks by hash. Two sets of sizes a and b with a
-  Jaccard similarity of at least t differ in at most (a + b)(1 - t)/(1 + t)
-  columns. With more blocks than that, some block of both rows is equal, so
-  rows without an equal block are never compared. This bound is exact: it loses
-  no pair.
-* Rows that equal blocks connect form a tile. Within a tile overlaps are counted
+* Sets with a Jaccard similarity of at least t share at least t of the larger one's
+  columns. So in any fixed order of all columns, they share one of the first 1 - t of
+  each. Rows that share none are never compared. This bound is exact: it loses no pair.
+  Columns that a sample finds in many documents come last in that order, so that common
+  passages don't bring unrelated documents together.
+* Rows that shared columns connect form a tile, a block of the matrix. Within it overlaps are counted
   for one row with all others, over rows whose size allows the threshold; rows not
   connected by that meet those that share one of their rarest n-grams. Tiles with
   many n-grams are cut into pairs of smaller ones.
@@ -18,7 +18,6 @@ two documents share. Only entries that can reach the threshold are worked out:
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,65 +32,48 @@ from ledgerline.llm.word_arrays import ODD_2, mix, shingle_sets, slices
 # n-grams of one side of a tile: 16 MB of hashes.
 TILE_NGRAMS = 2_000_000
 
-# Sizes from one band to the next grow by this factor.
-BAND_RATIO = 1.4
+# Documents, picked by hash, in which common n-grams are looked for; they only set the order of comparison.
+SAMPLE = 30_000
+COMMON = 3  # sampled documents that hold a common n-gram, at least
 
 
-def size_bands(percent: int, longest: int) -> list[tuple[int, int]]:
-    """(first size, column blocks) of bands that cover all set sizes up to ``longest``.
+def leading_columns(grams: np.ndarray, counts: np.ndarray, percent: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first columns of each set, of which similar sets share one, and their numbers.
 
-    The blocks outnumber the columns in which two linked sets of the band can
-    differ, by a margin for blocks in which a small set has no column.
+    ``grams`` are hashes, ascending in each set, so their own order is one by chance;
+    those in ``common`` (sorted) come after all others.
     """
-    bands, first = [], 1
-    while first <= longest:
-        after = max(first + 1, math.ceil(first * BAND_RATIO))
-        differ = 2 * (after - 1) * (100 - percent) // (100 + percent)
-        smallest = max(1, first * percent // 100)
-        empty = (differ + 1) * math.exp(-smallest / (differ + 1))
-        bands.append((first, differ + 1 + math.ceil(empty + 4 * math.sqrt(empty)) if differ else 1))
-        first = after
-    return bands
-
-
-def _band_limit(percent: int, first: int) -> int:
-    return 2 * (max(first + 1, math.ceil(first * BAND_RATIO)) - 1) * (100 - percent) // (100 + percent)
-
-
-def block_keys(grams: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each column block of each set, for the bands in which it can meet a linked set."""
-    bands = size_bands(percent, int(counts.max(initial=0)) * 100 // percent + 1)
-    firsts = np.array([b[0] for b in bands])
-    low = np.searchsorted(firsts, counts, "right") - 1
-    high = np.searchsorted(firsts, counts * 100 // percent, "right") - 1
-    ends = np.cumsum(counts)
-    keys, owners = [], []
-    for band in range(int(low[counts > 0].min(initial=0)), len(bands)):
-        rows = np.flatnonzero((counts > 0) & (low <= band) & (band <= high))
-        if not len(rows):
-            continue
-        blocks = bands[band][1]
-        sizes = counts[rows]
-        at = np.repeat(ends[rows] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
-        cell = np.repeat(np.arange(len(rows)) * blocks, sizes) + (grams[at] % np.uint64(blocks)).astype(np.int64)
-        total = np.zeros(len(rows) * blocks, np.uint64)
-        np.add.at(total, cell, mix(grams[at], ODD_2))
-        filled = np.zeros(len(total), bool)
-        filled[cell] = True
-        # An empty block only counts for sets with too few filled blocks for the bound.
-        few = filled.reshape(len(rows), blocks).sum(1) <= _band_limit(percent, bands[band][0])
-        filled |= np.repeat(few, blocks)
-        salt = mix(np.arange(blocks, dtype=np.uint64) + np.uint64(band * 1_000_003 + 1))
-        keys.append(mix(total + np.tile(salt, len(rows)))[filled])
-        owners.append(np.repeat(rows, blocks)[filled])
-    if not keys:
-        return np.zeros(0, np.int64), np.zeros(len(counts), np.int64)
-    owner = np.concatenate(owners)
-    order = np.argsort(owner, kind="stable")
-    return np.concatenate(keys)[order].view(np.int64), np.bincount(owner, minlength=len(counts))
-
-
-def _signatures(n: int, percent: int):
+    late = np.zeros(len(grams), bool)
+    if len(common):
+        late = common[np.minimum(np.searchsorted(common, grams), len(common) - 1)] == grams
+    owner, starts = np.repeat(np.arange(len(counts)), counts), np.cumsum(counts) - counts
+    before = np.concatenate([[0], np.cumsum(late)])
+    place, late_before = np.arange(len(grams)) - starts[owner], before[:-1] - before[starts][owner]
+    rare = counts - (before[starts + counts] - before[starts])
+    rank = np.where(late, rare[owner] + late_before, place - late_before)
+    first = rank < (counts - (percent * counts + 99) // 100 + 1)[owner]
+    return grams[first].view(np.int64), np.bincount(owner[first], minlength=len(counts))
+
+
+def _grams(n: int):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole):
+                yield pa.RecordBatch.from_arrays([pa.array(shingle_sets(batch.column("text"), n)[0].view(np.int64))], ["gram"])
+
+    return find
+
+
+def common_ngrams(rows: DataFrame, n: int) -> np.ndarray:
+    """Sorted hashes of the n-grams that several of about ``SAMPLE`` different texts have."""
+    at = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
+    share = SAMPLE / max(rows.count(), 1)
+    sample = rows.where(at < F.lit(share * 1_000_000)).select("text").distinct()
+    found = sample.mapInArrow(_grams(n), "gram long").groupBy("gram").count().where(F.col("count") >= COMMON).select("gram").toArrow()
+    return np.sort(found["gram"].to_numpy().view(np.uint64))
+
+
+def _signatures(n: int, percent: int, common: np.ndarray):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole):
@@ -102,7 +84,7 @@ def _signatures(n: int, percent: int):
                 if len(full):
                     prints[0, full] = np.add.reduceat(mix(grams), starts)
                     prints[1, full] = np.add.reduceat(mix(grams, ODD_2), starts)
-                keys, many = block_keys(grams, counts, percent)
+                keys, many = leading_columns(grams, counts, percent, common)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("id"),
@@ -111,7 +93,7 @@ def _signatures(n: int, percent: int):
                         pa.array(prints[1].view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(many)]).astype(np.int32)), pa.array(keys)),
                     ],
-                    ["id", "n_shingles", "print_1", "print_2", "blocks"],
+                    ["id", "n_shingles", "print_1", "print_2", "leading"],
                 )
 
     return sign
@@ -158,14 +140,14 @@ def ngram_join(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "do
     without any, has a null component. Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    signed = saved(rows.mapInArrow(_signatures(n, percent), "id long, n_shingles long, print_1 long, print_2 long, blocks array<long>"))
+    signed = saved(rows.mapInArrow(_signatures(n, percent, common_ngrams(rows, n)), "id long, n_shingles long, print_1 long, print_2 long, leading array<long>"))
     same = ["n_shingles", "print_1", "print_2"]
     classes = saved(signed.where("n_shingles > 0").groupBy(same).agg(F.min("id").alias("first")))
     firsts = classes.where("first IS NOT NULL").select(F.col("first").alias("id"))
 
-    keys = signed.where("n_shingles > 0").join(small_side(firsts), "id", "left_semi").select("id", F.explode("blocks").alias("block"))
-    shared = saved(keys.groupBy("block").agg(F.min("id").alias("hub"), F.max("id").alias("other")).where("hub < other").select("block", "hub"))
-    tiles = saved(components(keys.join(small_side(shared), "block").where("id != hub").select("id", "hub")))
+    keys = signed.where("n_shingles > 0").join(small_side(firsts), "id", "left_semi").select("id", F.explode("leading").alias("column"))
+    shared = saved(keys.groupBy("column").agg(F.min("id").alias("hub"), F.max("id").alias("other")).where("hub < other").select("column", "hub"))
+    tiles = saved(components(keys.join(small_side(shared), "column").where("id != hub").select("id", "hub")))
 
     sizes = signed.select("id", "n_shingles").join(small_side(tiles), F.col("id") == F.col("node")).groupBy("node", "component").agg(F.max("n_shingles").alias("size"))
     parts = sizes.groupBy("component").agg(F.ceil(F.sum("size") / TILE_NGRAMS).alias("parts"))

@@ -56,16 +56,18 @@ def test_nulls_repeats_and_empty_table(spark):
     assert ngram_join(df.limit(0)).count() == 0
 
 
-def test_column_blocks_outnumber_differences():
+@pytest.mark.parametrize("common_share", [0, 0.5, 1])
+def test_similar_sets_share_a_leading_column(common_share):
     r = np.random.default_rng(2)
     for size in (1, 4, 9, 20, 300):
         base = np.unique(r.integers(0, 2**63, size, dtype=np.uint64))
+        common = np.sort(r.choice(base, int(common_share * len(base)), replace=False))
         for _ in range(30):
             other = base.copy()
             for k in range(len(base)):
-                swapped = np.unique(np.concatenate([np.delete(other, 0), r.integers(0, 2**63, 1, dtype=np.uint64)]))
+                swapped = np.unique(np.concatenate([np.delete(other, r.integers(0, len(other))), r.integers(0, 2**63, 1, dtype=np.uint64)]))
                 if 100 * len(np.intersect1d(base, swapped)) < 80 * len(np.union1d(base, swapped)):
                     break
                 other = swapped
-            a, b = (set(nj.block_keys(x, np.array([len(x)]), 80)[0].tolist()) for x in (base, other))
-            assert a & b
+            keys, counts = nj.leading_columns(np.concatenate([base, other]), np.array([len(base), len(other)]), 80, common)
+            assert set(keys[: counts[0]].tolist()) & set(keys[counts[0] :].tolist())
