@@ -742,6 +742,21 @@ def stream_late_window_totals(spark: SparkSession, source_dir: str, files_per_ba
         return streams.late_window_totals_stream(spark, deliveries_glob(source_dir), sink, ckpt, files_per_batch=files_per_batch or None)
 
 
+def stream_anomaly_alerts(spark: SparkSession, source_dir: str, threshold: float = 3.0, files_per_batch: int = 0) -> DataFrame:
+    """Delivered lines whose amount is unusual for their store or item in the cleaned history, raised as they arrive."""
+    from ledgerline.streaming import alerts
+
+    # A changed history judges all deliveries anew.
+    ws = workspace(spark, source_dir)
+    history, name = ws.path("alerts", "history"), f"anomaly_alerts_{threshold:g}"
+    with _exclusive(history):
+        if alerts.saved_history(spark, history) is None:
+            alerts.save_history(ensure_gold(spark, source_dir), history)
+        return alerts.alerts_stream(
+            spark, deliveries_glob(source_dir), history, ws.path("alerts", name), ws.checkpoint(name), threshold, files_per_batch or None
+        )
+
+
 # Forecasts and grain-level regression ------------------------------------------------------
 
 
@@ -766,6 +781,20 @@ def store_item_date_regression(spark: SparkSession, source_dir: str) -> DataFram
     return modeling.store_item_date_regression(ensure_gold(spark, source_dir))
 
 
+def daily_bottle_demand(spark: SparkSession, source_dir: str, test_days: int = 365) -> DataFrame:
+    """Bottles ordered per store, item and day of the last ``test_days`` days, predicted from earlier days; errors go to a report."""
+    from ledgerline.operators import demand, models
+
+    ws = workspace(spark, source_dir)
+    path = ws.path("predictions", f"bottle_demand_{test_days}")
+    with _exclusive(path):
+        sinks.export_parquet(demand.predict_demand(totals.store_item_daily_totals(ensure_gold(spark, source_dir)), test_days), path)
+        written = spark.read.parquet(path)
+        errors = written.agg(F.count(F.lit(1)).alias("test_records"), *models.error_metrics("bottles")[1:]).first()
+        sinks.write_report(spark, errors.asDict(), ws.report(f"bottle_demand_{test_days}"))
+    return written
+
+
 # Supplier, region, price and returns views ------------------------------------------------
 
 
