@@ -12,7 +12,11 @@ from __future__ import annotations
 
 import json
 import threading
+from collections.abc import Sequence
 from contextlib import contextmanager
+from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,6 +125,28 @@ def profile_raw_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.profile(_lines(spark, source_dir))
 
 
+def update_profile(spark: SparkSession, source_dir: str, months: Sequence[date] = ()) -> DataFrame:
+    """Approximate profile of the raw lines up to each month, and of the whole table (null month).
+
+    When the table has changed, only the rows of ``months`` (given by their first days) are
+    read, so name all that are new or were delivered again. Without ``months``, all rows are read.
+    """
+    from ledgerline.plans import profile_upkeep
+
+    folder, current = Workspace(spark, source_dir, ()), workspace(spark, source_dir).base
+    path, seen = folder.path("profile", "months"), folder.path("profile", "source.txt")
+    lines = tables.invoice_lines(spark, source_dir)
+    with _exclusive(path):
+        last = storage.read_text(spark, seen)
+        if months and last:
+            within = [(F.col("date") >= F.lit(m)) & (F.col("date") < F.add_months(F.lit(m), 1)) for m in months]
+            profile_upkeep.save_months(lines.where(reduce(or_, within)), path)
+        elif last != current:
+            profile_upkeep.save_months(tables.spread_if_narrow(lines), path, anew=True)
+        storage.write_text(spark, seen, current)
+    return profile_upkeep.cumulative_profile(profile_upkeep.read_months(spark, path))
+
+
 def approx_cardinalities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct-count estimates of stores, cities, items and categories (HyperLogLog++, 1% error)."""
     return profile.approx_cardinalities(_lines(spark, source_dir))
