@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,8 +71,13 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
 
 
-def pseudonymised_documents(spark: SparkSession, source_dir: str, key: str = "change-me") -> DataFrame:
-    """All documents with surrogates for personal data and secrets. ``key`` has to be kept secret in production."""
+def pseudonymised_documents(spark: SparkSession, source_dir: str, key: str = "") -> DataFrame:
+    """All documents with surrogates for personal data and secrets.
+
+    ``key``, or else the session's setting ``ledgerline.surrogates.key``, has to be kept secret.
+    Without either, a random key is drawn, so that another run gives other surrogates.
+    """
+    key = key or spark.conf.get("ledgerline.surrogates.key", "") or secrets.token_hex(32)
     return replace_entities(documents(spark, source_dir).select("doc_id", "text"), key)
 
 
