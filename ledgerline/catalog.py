@@ -278,6 +278,13 @@ def store_multi_city(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.store_multi_city(_lines(spark, source_dir))
 
 
+def store_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dated periods of each store's name and address."""
+    from ledgerline.operators import history
+
+    return history.store_history(_lines(spark, source_dir))
+
+
 def city_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cities stored in several spellings differing only in case or outer spaces."""
     return quality.city_spelling_variants(_lines(spark, source_dir))

@@ -186,6 +186,27 @@ FROM (SELECT DISTINCT store_number, upper(trim(city)) AS c FROM invoice_lines WH
 GROUP BY store_number HAVING COUNT(*) >= 2
 """
 
+STORE_HISTORY_SQL = """
+WITH counts AS (
+  SELECT store_number, date, upper(trim(store_name)) AS store_name, upper(trim(address)) AS address, upper(trim(city)) AS city, COUNT(*) AS n
+  FROM invoice_lines WHERE date IS NOT NULL AND address IS NOT NULL AND city IS NOT NULL GROUP BY ALL
+), days AS (
+  SELECT * EXCLUDE n FROM counts
+  QUALIFY row_number() OVER (PARTITION BY store_number, date ORDER BY n DESC, store_name, address, city) = 1
+), marked AS (
+  SELECT *, (store_name, address, city) IS DISTINCT FROM lag((store_name, address, city)) OVER (PARTITION BY store_number ORDER BY date) AS starts
+  FROM days
+), runs AS (
+  SELECT *, SUM(starts::INT) OVER (PARTITION BY store_number ORDER BY date) AS run FROM marked
+), periods AS (
+  SELECT store_number, MIN(date) AS valid_from, store_name, address, city, COUNT(*) AS days
+  FROM runs GROUP BY store_number, run, store_name, address, city
+)
+SELECT store_number, valid_from, lead(valid_from) OVER (PARTITION BY store_number ORDER BY valid_from) - 1 AS valid_to,
+       store_name, address, city, days
+FROM periods
+"""
+
 CITY_SPELLING_VARIANTS_SQL = """
 SELECT upper(trim(city)) AS city_key, list_sort(list(city)) AS spellings, SUM(n)::BIGINT AS rows
 FROM (SELECT city, COUNT(*) AS n FROM invoice_lines WHERE city IS NOT NULL GROUP BY city)

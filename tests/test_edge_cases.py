@@ -235,3 +235,17 @@ def test_item_anomalies_are_unusual_for_their_item(spark, sf001):
 
     rows = catalog.item_sales_anomalies(spark, sf001, threshold=2.0).collect()
     assert rows and all(abs(r.z) > 2 and abs(r.residual - (r.sale_dollars - r.prediction)) < 1e-6 for r in rows)
+
+
+def test_store_that_moves_and_returns(spark):
+    from datetime import date
+
+    from ledgerline.operators.history import store_history
+
+    day = lambda d: date(2024, 1, d)
+    lines = [(day(1), "1 Main St", 2), (day(1), "9 Typo", 1), (day(3), " 1 main st ", 1), (day(5), "2 Oak", 1), (day(9), "1 Main St", 1), (None, "3 Elm", 1), (day(9), None, 5)]
+    rows = [("7", d, "Shop", a, "Ames") for d, a, n in lines for _ in range(n)]
+    got = store_history(spark.createDataFrame(rows, "store_number string, date date, store_name string, address string, city string"))
+    assert [(r.valid_from, r.valid_to, r.address, r.days) for r in got.orderBy("valid_from").collect()] == [
+        (day(1), day(4), "1 MAIN ST", 2), (day(5), day(8), "2 OAK", 1), (day(9), None, "1 MAIN ST", 1)
+    ]

@@ -25,6 +25,7 @@ CASES = {
     "removal_breakdown": q.REMOVAL_BREAKDOWN_SQL,
     "restated_lines": q.RESTATED_LINES_SQL,
     "store_multi_city": q.STORE_MULTI_CITY_SQL,
+    "store_history": q.STORE_HISTORY_SQL,
     "city_spelling_variants": q.CITY_SPELLING_VARIANTS_SQL,
     "category_code_check": q.CATEGORY_CODE_CHECK_SQL,
     "gold_top_categories": q.GOLD_TOP_CATEGORIES_SQL,
