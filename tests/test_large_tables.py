@@ -1,10 +1,13 @@
 """What keeps jobs on large tables within the memory and disks of a cluster."""
 
+import tempfile
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators import clean
+from ledgerline.plans import layers
 from ledgerline.sources.schemas import INVOICE_LINE_SCHEMA
 from tests.frames import spark_rows
 from tests.test_edge_cases import line
@@ -28,3 +31,13 @@ def lines(spark):
 def test_only_rows_with_a_repeated_hash_are_compared(lines, large):
     once, rest = clean.set_apart(lines, lines.columns)
     assert (once.count(), rest.count()) == (59 + 1, 3 + 2)
+
+
+def test_gold_is_written_by_tasks_of_like_size(spark, monkeypatch):
+    monkeypatch.setattr(layers, "ROWS_PER_TASK", 20)
+    rows = [line(i, date(2000 + i % 20, 1 + i // 20 % 12, 1), 5.0, 1, 1.0) for i in range(480)]
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    layers.build_gold(clean.add_calendar(spark.createDataFrame(rows, INVOICE_LINE_SCHEMA)), out, rows_per_file=20)
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    sizes = [r["count"] for r in spark.read.parquet(out).groupBy(task.alias("task")).count().collect()]
+    assert len(sizes) == 24 and max(sizes) == 20
