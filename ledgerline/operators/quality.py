@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.text import category_code, city_key
-from ledgerline.operators.clean import row_versions
+from ledgerline.operators.clean import row_versions, set_apart
 from ledgerline.operators.joins import small_side
 from ledgerline.sources.schemas import reject_map_columns
 
@@ -14,11 +15,11 @@ from ledgerline.sources.schemas import reject_map_columns
 def restated_lines(lines: DataFrame, key: str = "invoice_line_id") -> DataFrame:
     """Ids that occur with at least two distinct full rows.
 
-    First every distinct full row with its copy count (partial aggregate),
-    then a second partial aggregate per id: a heavy id or a heavily copied row
-    is collapsed before either shuffle.
+    Ids that occur once drop out first. Then every distinct full row with its copy count
+    (partial aggregate), then a second partial aggregate per id: a heavy id or a heavily
+    copied row is collapsed before either shuffle.
     """
-    versions = row_versions(lines)
+    versions = row_versions(set_apart(lines, [key])[1])
     return (
         versions.groupBy(key)
         .agg(F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("rows"))
@@ -74,22 +75,31 @@ def category_code_check(lines: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
+def _values(c: Column, kind: T.DataType) -> list[Column]:
+    """What to hash of a column so that nulls count where they stand: hashes skip them."""
+    if isinstance(kind, T.StructType):
+        return [c.isNull(), *(v for f in kind for v in _values(c.getField(f.name), f.dataType))]
+    if isinstance(kind, T.ArrayType):
+        c = F.to_json(c, {"ignoreNullFields": "false"})
+    return [c.isNull(), c]
+
+
 def compare_datasets(a: DataFrame, b: DataFrame) -> DataFrame:
     """Row multisets of two datasets compared by column name.
 
-    Rows are grouped over every column with a count from each side; only the
-    surplus of one side over the other is counted. Row order and file layout
-    do not matter, and nulls and NaN equal themselves.
+    Rows are told apart by 128 bits of hashes over every column, so that no whole row is
+    shuffled, and counted on each side; only the surplus of one side over the other counts.
+    Row order and file layout do not matter, and nulls and NaN equal themselves.
     """
     reject_map_columns(a, "compare A")
     cols = sorted(a.columns)
     if sorted(b.columns) != cols:
         missing = sorted(set(a.columns) ^ set(b.columns))
         raise ValueError(f"datasets differ in columns: {', '.join(missing)}")
-    tagged = a.select(*cols, F.lit(1).alias("_a"), F.lit(0).alias("_b")).unionByName(
-        b.select(*cols, F.lit(0).alias("_a"), F.lit(1).alias("_b"))
-    )
-    per_row = tagged.groupBy(*cols).agg(F.sum("_a").alias("na"), F.sum("_b").alias("nb"))
+    tagged = a.select(*cols, F.lit(True).alias("_a")).unionByName(b.select(*cols, F.lit(False).alias("_a")))
+    values = [v for c in cols for v in _values(F.col(c), tagged.schema[c].dataType)]
+    prints = F.xxhash64(*values).alias("_x"), F.xxhash64(F.lit(1), *reversed(values)).alias("_y")
+    per_row = tagged.select("_a", *prints).groupBy("_x", "_y").agg(F.count_if("_a").alias("na"), F.count_if(~F.col("_a")).alias("nb"))
     return per_row.agg(
         F.coalesce(F.sum("na"), F.lit(0)).cast("bigint").alias("rows_a"),
         F.coalesce(F.sum("nb"), F.lit(0)).cast("bigint").alias("rows_b"),

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators import clean
+from ledgerline.operators import clean, quality
 from ledgerline.plans import layers
 from ledgerline.sources.schemas import INVOICE_LINE_SCHEMA
 from tests.frames import spark_rows
@@ -33,6 +33,27 @@ def test_only_rows_with_a_repeated_hash_are_compared(lines, large):
     assert (once.count(), rest.count()) == (59 + 1, 3 + 2)
 
 
+def test_large_tables_get_the_same_answers(lines, large, monkeypatch):
+    reports = (clean.dedupe, clean.row_versions, clean.removal_breakdown, quality.restated_lines)
+    got = [spark_rows(r(lines)) for r in reports]
+    monkeypatch.setattr(clean, "SHUFFLED_BYTES", 1 << 70)
+    assert got == [spark_rows(r(lines)) for r in reports]
+    monkeypatch.setattr(clean, "SHUFFLED_BYTES", 0)
+    monkeypatch.setattr(clean, "REPEATED_HASHES", 1)
+    assert got == [spark_rows(r(lines)) for r in reports]
+
+
+def test_comparison_tells_apart_where_nulls_stand(spark):
+    schema = "a string, b string, s struct<x: double, y: double>, l array<int>"
+    one = spark.createDataFrame([("v", None, (1.0, None), [1, None]), ("v", None, (NAN, 0.0), None)], schema)
+    other = spark.createDataFrame([(None, "v", (1.0, None), [1, None]), ("v", None, (NAN, -0.0), None)], schema)
+    r = quality.compare_datasets(one, other).first()
+    assert (r.rows_a, r.rows_b, r.only_in_a, r.only_in_b, r.identical) == (2, 2, 1, 1, False)
+    moved = one.withColumn("s", F.struct(F.col("s.y").alias("x"), F.col("s.x").alias("y")))
+    assert quality.compare_datasets(one, moved).first().only_in_a == 2
+    assert "Exchange hashpartitioning(_x" in quality.compare_datasets(one, one)._jdf.queryExecution().toString()
+
+
 def test_gold_is_written_by_tasks_of_like_size(spark, monkeypatch):
     monkeypatch.setattr(layers, "ROWS_PER_TASK", 20)
     rows = [line(i, date(2000 + i % 20, 1 + i // 20 % 12, 1), 5.0, 1, 1.0) for i in range(480)]
