@@ -50,11 +50,14 @@ class JobResult:
 
 
 def split_rows(gold: DataFrame, seed: int = 42) -> DataFrame:
-    """Training rows with identifiers and the seeded random ``is_train`` flag, persisted."""
+    """Training rows with identifiers and the seeded random ``is_train`` flag.
+
+    They aren't persisted: gold's few columns are read again sooner than copies of all rows from disk.
+    """
     rows = models.bounded_partitions(models.training_rows(gold, keep=models.ID_COLUMNS))
     # The split flag is a seeded hash of each row, so the fit, the metrics and
     # any export see the same sides, on this run and every rerun.
-    return models.random_split_flag(rows, seed).persist()
+    return models.random_split_flag(rows, seed)
 
 
 def _report(scored: DataFrame, constants: dict, schema: T.StructType) -> DataFrame:
@@ -151,7 +154,7 @@ def keyed_rows(gold: DataFrame, seed: int = 42, train_pct: int = 80) -> DataFram
 
 
 def keyed_linear(gold: DataFrame) -> tuple[DataFrame, models.LinearFit]:
-    rows = keyed_rows(gold).persist()
+    rows = keyed_rows(gold)
     return rows, models.fit_linear(rows.where(F.col("is_train")))
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import clean, quality
-from ledgerline.plans import layers
+from ledgerline.plans import layers, modeling
 from ledgerline.sources.schemas import INVOICE_LINE_SCHEMA
 from tests.frames import spark_rows
 from tests.test_edge_cases import line
@@ -62,3 +62,9 @@ def test_gold_is_written_by_tasks_of_like_size(spark, monkeypatch):
     task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
     sizes = [r["count"] for r in spark.read.parquet(out).groupBy(task.alias("task")).count().collect()]
     assert len(sizes) == 24 and max(sizes) == 20
+
+
+def test_training_rows_are_not_copied_to_disk(lines):
+    gold = clean.gold_rows(clean.add_calendar(lines))
+    assert not modeling.split_rows(gold).storageLevel.useDisk
+    assert not modeling.keyed_linear(gold)[0].storageLevel.useDisk
