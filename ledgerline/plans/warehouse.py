@@ -47,13 +47,12 @@ def publish_tables(spark: SparkSession, source: str, bronze: str, gold: str, pre
     landed = _publish(wanted, bronze, root)
     if landed.columns != BRONZE_SCHEMA.fieldNames() or _fingerprint(landed) != _fingerprint(wanted):
         raise RuntimeError(f"{bronze} doesn't hold the rows of {source}: gold and predictions were left as they are")
-    # A month's rows meet in few tasks, so that each writes few files.
-    cleaned = clean.gold_rows(landed).select(*GOLD_COLUMNS)
-    built = _publish(cleaned.hint("rebalance", "year", "month"), gold, root, ("year", "month")).select(*GOLD_COLUMNS)
+    # A month's rows meet in few tasks, so that each writes few files. They get their features there.
+    distinct = clean.dedupe(clean.keep_valid(landed)).hint("rebalance", "year", "month")
+    built = _publish(clean.add_gold_features(distinct).select(*GOLD_COLUMNS), gold, root, ("year", "month")).select(*GOLD_COLUMNS)
     rows, fit = modeling.keyed_linear(built)
     test = models.predict(fit, rows.where(~F.col("is_train"))).withColumn("residual", F.col("sale_dollars") - F.col("prediction"))
     guessed = _publish(test.select(*modeling.PREDICTION_COLUMNS), predictions, root)
-    rows.unpersist()
 
     def summary(layer: str, df: DataFrame) -> DataFrame:
         sales = exact_sum(F.when(~F.isnan("sale_dollars"), F.col("sale_dollars")))
