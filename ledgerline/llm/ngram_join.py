@@ -7,10 +7,10 @@ two documents share. Only entries that can reach the threshold are worked out:
 * Documents with equal n-gram sets are one row, so copies cost nothing more.
 * The columns are dealt into blocks by hash. Two sets of sizes a and b with a
   Jaccard similarity of at least t differ in at most (a + b)(1 - t)/(1 + t)
-  columns. With more blocks than that, some block of both rows is equal, so
-  rows without an equal block are never compared. This bound is exact: it loses
-  no pair.
-* Rows that equal blocks connect form a tile. Within a tile overlaps are counted
+  columns, and each of these spoils one block. There are more blocks than that, so
+  a row takes part only if all but that many of its blocks are found in other rows:
+  a few common passages are not enough. This bound is exact: it loses no pair.
+* Rows that equal blocks then connect form a tile. Within a tile overlaps are counted
   for one row with all others, over rows whose size allows the threshold; rows not
   connected by that meet those that share one of their rarest n-grams. Tiles with
   many n-grams are cut into pairs of smaller ones.
@@ -35,13 +35,16 @@ TILE_NGRAMS = 2_000_000
 
 # Sizes from one band to the next grow by this factor.
 BAND_RATIO = 1.4
+# Blocks beyond those that can differ, as a part of these.
+MARGIN = 10
 
 
 def size_bands(percent: int, longest: int) -> list[tuple[int, int]]:
     """(first size, column blocks) of bands that cover all set sizes up to ``longest``.
 
     The blocks outnumber the columns in which two linked sets of the band can
-    differ, by a margin for blocks in which a small set has no column.
+    differ, by a margin for blocks in which a small set has no column and for blocks
+    that sets have in common by chance or with a passage.
     """
     bands, first = [], 1
     while first <= longest:
@@ -49,7 +52,7 @@ def size_bands(percent: int, longest: int) -> list[tuple[int, int]]:
         differ = 2 * (after - 1) * (100 - percent) // (100 + percent)
         smallest = max(1, first * percent // 100)
         empty = (differ + 1) * math.exp(-smallest / (differ + 1))
-        bands.append((first, differ + 1 + math.ceil(empty + 4 * math.sqrt(empty)) if differ else 1))
+        bands.append((first, differ + 1 + differ // MARGIN + math.ceil(empty + 4 * math.sqrt(empty)) if differ else 1))
         first = after
     return bands
 
@@ -58,14 +61,18 @@ def _band_limit(percent: int, first: int) -> int:
     return 2 * (max(first + 1, math.ceil(first * BAND_RATIO)) - 1) * (100 - percent) // (100 + percent)
 
 
-def block_keys(grams: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each column block of each set, for the bands in which it can meet a linked set."""
+def block_keys(grams: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each column block of each set, for the bands in which it can meet a linked set.
+
+    Returns the hashes, set after set and band after band, the number of bands of each set, and for
+    each of these the number of hashes and how many of them any linked set of the band has, too.
+    """
     bands = size_bands(percent, int(counts.max(initial=0)) * 100 // percent + 1)
     firsts = np.array([b[0] for b in bands])
     low = np.searchsorted(firsts, counts, "right") - 1
     high = np.searchsorted(firsts, counts * 100 // percent, "right") - 1
     ends = np.cumsum(counts)
-    keys, owners = [], []
+    keys, owners, sizes_of, needed = [], [], [], []
     for band in range(int(low[counts > 0].min(initial=0)), len(bands)):
         rows = np.flatnonzero((counts > 0) & (low <= band) & (band <= high))
         if not len(rows):
@@ -79,16 +86,24 @@ def block_keys(grams: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.
         filled = np.zeros(len(total), bool)
         filled[cell] = True
         # An empty block only counts for sets with too few filled blocks for the bound.
-        few = filled.reshape(len(rows), blocks).sum(1) <= _band_limit(percent, bands[band][0])
+        equal = filled.reshape(len(rows), blocks).sum(1) - _band_limit(percent, bands[band][0])
+        few = equal <= 0
         filled |= np.repeat(few, blocks)
         salt = mix(np.arange(blocks, dtype=np.uint64) + np.uint64(band * 1_000_003 + 1))
         keys.append(mix(total + np.tile(salt, len(rows)))[filled])
-        owners.append(np.repeat(rows, blocks)[filled])
+        owners.append(rows)
+        sizes_of.append(filled.reshape(len(rows), blocks).sum(1))
+        needed.append(np.maximum(equal, 1))
     if not keys:
-        return np.zeros(0, np.int64), np.zeros(len(counts), np.int64)
-    owner = np.concatenate(owners)
+        return np.zeros(0, np.int64), np.zeros(len(counts), np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    owner, many = np.concatenate(owners), np.concatenate(sizes_of)
     order = np.argsort(owner, kind="stable")
-    return np.concatenate(keys)[order].view(np.int64), np.bincount(owner, minlength=len(counts))
+    by_set = np.argsort(np.repeat(owner, many), kind="stable")
+    return np.concatenate(keys)[by_set].view(np.int64), np.bincount(owner, minlength=len(counts)), many[order], np.concatenate(needed)[order]
+
+
+def _offsets(lengths: np.ndarray) -> pa.Array:
+    return pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32))
 
 
 def _signatures(n: int, percent: int):
@@ -102,16 +117,17 @@ def _signatures(n: int, percent: int):
                 if len(full):
                     prints[0, full] = np.add.reduceat(mix(grams), starts)
                     prints[1, full] = np.add.reduceat(mix(grams, ODD_2), starts)
-                keys, many = block_keys(grams, counts, percent)
+                keys, bands, many, needed = block_keys(grams, counts, percent)
+                blocks = pa.ListArray.from_arrays(_offsets(many), pa.array(keys))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("id"),
                         pa.array(counts.astype(np.int64)),
                         pa.array(prints[0].view(np.int64)),
                         pa.array(prints[1].view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(many)]).astype(np.int32)), pa.array(keys)),
+                        pa.ListArray.from_arrays(_offsets(bands), pa.StructArray.from_arrays([pa.array(needed), blocks], ["needed", "blocks"])),
                     ],
-                    ["id", "n_shingles", "print_1", "print_2", "blocks"],
+                    ["id", "n_shingles", "print_1", "print_2", "bands"],
                 )
 
     return sign
@@ -158,14 +174,18 @@ def ngram_join(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "do
     without any, has a null component. Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    signed = saved(rows.mapInArrow(_signatures(n, percent), "id long, n_shingles long, print_1 long, print_2 long, blocks array<long>"))
+    signed = saved(rows.mapInArrow(_signatures(n, percent), "id long, n_shingles long, print_1 long, print_2 long, bands array<struct<needed: long, blocks: array<long>>>"))
     same = ["n_shingles", "print_1", "print_2"]
     classes = saved(signed.where("n_shingles > 0").groupBy(same).agg(F.min("id").alias("first")))
     firsts = classes.where("first IS NOT NULL").select(F.col("first").alias("id"))
 
-    keys = signed.where("n_shingles > 0").join(small_side(firsts), "id", "left_semi").select("id", F.explode("blocks").alias("block"))
-    shared = saved(keys.groupBy("block").agg(F.min("id").alias("hub"), F.max("id").alias("other")).where("hub < other").select("block", "hub"))
-    tiles = saved(components(keys.join(small_side(shared), "block").where("id != hub").select("id", "hub")))
+    bands = signed.where("n_shingles > 0").join(small_side(firsts), "id", "left_semi").select("id", F.posexplode("bands").alias("band", "of"))
+    keys = bands.select("id", "band", "of.needed", F.explode("of.blocks").alias("block"))
+    common = saved(keys.groupBy("block").count().where("count > 1").select("block"))
+    found = keys.join(small_side(common), "block", "left_semi").groupBy("id", "band", "needed").agg(F.collect_list("block").alias("blocks"))
+    met = saved(found.where(F.size("blocks") >= F.col("needed")).select("id", F.explode("blocks").alias("block")))
+    shared = saved(met.groupBy("block").agg(F.min("id").alias("hub"), F.max("id").alias("other")).where("hub < other").select("block", "hub"))
+    tiles = saved(components(met.join(small_side(shared), "block").where("id != hub").select("id", "hub")))
 
     sizes = signed.select("id", "n_shingles").join(small_side(tiles), F.col("id") == F.col("node")).groupBy("node", "component").agg(F.max("n_shingles").alias("size"))
     parts = sizes.groupBy("component").agg(F.ceil(F.sum("size") / TILE_NGRAMS).alias("parts"))

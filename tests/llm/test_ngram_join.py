@@ -69,3 +69,16 @@ def test_column_blocks_outnumber_differences():
                 other = swapped
             a, b = (set(nj.block_keys(x, np.array([len(x)]), 80)[0].tolist()) for x in (base, other))
             assert a & b
+
+
+def test_rows_with_a_common_passage_have_too_few_equal_blocks():
+    r = np.random.default_rng(3)
+    draw = lambda n: r.integers(0, 2**63, n, dtype=np.uint64)
+    for size in (40, 300, 2000):
+        passage, swapped = draw(size), size // 10
+        for mine, other, linked in ((draw(size), draw(size), False), (draw(swapped), draw(swapped), True)):
+            sets = [np.unique(np.concatenate([passage, rest])) for rest in (mine, other)]
+            keys, _, many, needed = nj.block_keys(sets[0], np.array([len(sets[0])]), 80)
+            found = np.isin(keys, nj.block_keys(sets[1], np.array([len(sets[1])]), 80)[0])
+            equal = np.add.reduceat(found, np.cumsum(many) - many, dtype=np.int64)
+            assert (equal >= needed).any() == linked
