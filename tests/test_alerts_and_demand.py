@@ -97,3 +97,11 @@ def test_demand_without_earlier_days(spark):
     rows = spark.createDataFrame([("1", "a", dt.date(2024, 1, 1), 3), ("1", "a", None, 9)], "store_number string, item_number string, date date, bottles long")
     assert [r.prediction for r in demand.predict_demand(rows).collect()] == [0.0]
     assert demand.predict_demand(rows.limit(0)).collect() == []
+
+
+def test_demand_features_are_worked_out_once(spark, scratch):
+    rows = [(s, i, dt.date(2023, 1, 1) + dt.timedelta(days=40 * d), 1 + d % 5) for s in "12" for i in "ab" for d in range(20)]
+    daily = spark.createDataFrame(rows, "store_number string, item_number string, date date, bottles long")
+    got = demand.predict_demand(daily, 365, f"{scratch}/demand-features")
+    assert got.inputFiles() and all("/demand-features/" in f for f in got.inputFiles())
+    assert spark_rows(got) == spark_rows(demand.predict_demand(daily, 365))
