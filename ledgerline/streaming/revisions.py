@@ -10,6 +10,8 @@ batch id, so a replayed batch replaces its own output instead of adding to it.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,6 +63,22 @@ def valid_upserts(stream: DataFrame) -> DataFrame:
     return stream.where((_kind() == revisions.UPSERT) & clean.is_valid())
 
 
+@contextmanager
+def small_state(spark: SparkSession):
+    """Streams started within keep their state in one partition per core at most.
+
+    Every micro-batch opens and commits each partition of the state, so a stream of many
+    small micro-batches spends its time on partitions that hold next to nothing.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, min(int(before), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_to_end(writer):
     """Process everything available now, then stop; a rerun resumes from the checkpoint.
 
@@ -220,9 +238,10 @@ def late_window_totals_stream(
             "changes",
         )
     )
-    q = run_to_end(
-        agg.writeStream.outputMode("update").foreachBatch(_snapshot_writer(sink)).option("checkpointLocation", checkpoint)
-    )
+    writer = agg.writeStream.outputMode("update").foreachBatch(_snapshot_writer(sink)).option("checkpointLocation", checkpoint)
+    with small_state(spark):
+        q = writer.trigger(availableNow=True).start()
+    q.awaitTermination()
     from ledgerline.sources import sinks
 
     sinks.write_report(spark, {"rows_dropped_by_watermark": rows_dropped_by_watermark(q)}, sink + "_report")

@@ -307,3 +307,16 @@ def test_failed_export_check_raises(spark, sf001):
     os.rename(f"{folder}/short", catalog.workspace(spark, folder).bronze)
     with pytest.raises(checks.ExportValidationError):
         catalog.validate_export(spark, folder)
+
+
+def test_late_window_state_has_few_partitions(spark, sf001):
+    folder = _delivery_folder(sf001, [(2014, 2019), (2020, 2026)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        assert catalog.stream_late_window_totals(spark, folder).count() > 0
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    state = catalog._stream_paths(spark, folder, "late_window_totals")[1].replace("file:", "") + "/state/0"
+    assert len([p for p in os.listdir(state) if p.isdigit()]) == spark.sparkContext.defaultParallelism
