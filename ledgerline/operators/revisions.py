@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import change_kind
 from ledgerline.operators import clean
-from ledgerline.operators.joins import small_side
+from ledgerline.operators.joins import small_side, without_keys
 from ledgerline.sources.schemas import LINE_COLUMNS, REVISION_COLUMNS
 
 UPSERT = "upsert"
@@ -54,10 +54,8 @@ def apply_revisions(lines: DataFrame, revs: DataFrame) -> DataFrame:
     last = last_changes(revs)
     # Any change replaces or removes all of a line's rows, so the lines kept as
     # they are those whose id has no change record. Changed ids are few next to
-    # the lines: when their count is small they are broadcast and the lines are
-    # filtered where they are read, unshuffled.
-    changed_ids = small_side(revs.select("invoice_line_id").distinct())
-    unchanged = lines.join(changed_ids, "invoice_line_id", "left_anti").select(
+    # the lines, which are filtered where they are read, unshuffled.
+    unchanged = without_keys(lines, revs.select("invoice_line_id").distinct(), "invoice_line_id").select(
         *LINE_COLUMNS, F.lit(None).cast("bigint").alias("revision_id")
     )
     upserted = last.where(F.col("_kind") == UPSERT).select(*LINE_COLUMNS, "revision_id")

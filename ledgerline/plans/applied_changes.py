@@ -23,12 +23,15 @@ KEY = "invoice_line_id STRING, delivered_at TIMESTAMP_NTZ, revision_id BIGINT"
 
 
 class AppliedChanges:
-    """The record at ``path``; ``kept`` names further columns that it keeps of each change."""
+    """The record at ``path``; ``kept`` names further columns that it keeps of each change.
 
-    def __init__(self, spark: SparkSession, path: str, kept: str = ""):
+    With ``anew`` what an earlier run may have recorded there doesn't count.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, kept: str = "", anew: bool = False):
         self.spark, self.path = spark, path
         self.schema = KEY + (f", {kept}" if kept else "")
-        self.state = json.loads(storage.read_text(spark, storage.join(path, "state.json")) or "{}")
+        self.state = {} if anew else json.loads(storage.read_text(spark, storage.join(path, "state.json")) or "{}")
 
     def _position(self, revs: DataFrame, top: int | None) -> list:
         """The highest id up to ``top``, and how many records there are up to it with which ids."""

@@ -6,6 +6,9 @@ files byte for byte. The new contents are first written to a staging folder
 this run creates, then copied into gold: gold is never read and overwritten
 by the same write, and a rerun after a failure simply rewrites the same
 partitions again.
+
+A gold that doesn't exist yet can start from another one: its rows and the changes are
+then written in one go, without a copy first.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators import clean, revisions
-from ledgerline.operators.joins import small_side
+from ledgerline.operators.joins import small_side, without_keys
 from ledgerline.plans import layers
 from ledgerline.plans.applied_changes import AppliedChanges
 from ledgerline.sources import sinks, storage
@@ -31,13 +34,8 @@ def _month_list(df: DataFrame) -> list[tuple[int | None, int | None]]:
 
 
 def _in_months(months: list[tuple[int | None, int | None]]) -> Column:
-    cond = F.lit(False)
-    for y, m in months:
-        if y is None:
-            cond = cond | F.col("year").isNull()
-        else:
-            cond = cond | ((F.col("year") == y) & (F.col("month") == m))
-    return cond
+    # One look-up per row, however many months there are. Null dates are month 0.
+    return F.coalesce(F.col("year") * 100 + F.col("month"), F.lit(0)).isin([(y or 0) * 100 + (m or 0) for y, m in months])
 
 
 def _month_folder(gold_path: str, month: tuple[int | None, int | None]) -> str:
@@ -84,6 +82,12 @@ def _replace_partitions(
     return emptied
 
 
+def _write_new(spark: SparkSession, rows: DataFrame, gold_path: str, start: str, months: list[tuple[int | None, int | None]]) -> list[tuple[int | None, int | None]]:
+    """Write a whole new gold; returns those of ``months`` that the gold at ``start`` has and the new one hasn't."""
+    sinks.write_partitioned(rows.select(*GOLD_COLUMNS), gold_path)
+    return [ym for ym in months if storage.exists(spark, _month_folder(start, ym)) and not storage.exists(spark, _month_folder(gold_path, ym))]
+
+
 def _marker(staging_root: str) -> str:
     return storage.join(staging_root, "unfinished.json")
 
@@ -114,24 +118,29 @@ def changed_gold_rows(last: DataFrame) -> DataFrame:
     return clean.gold_rows(layers.bronze_rows(upserts)).select(*GOLD_COLUMNS)
 
 
-def merge_revisions_into_gold(spark: SparkSession, gold_path: str, revs: DataFrame, work_path: str) -> dict:
+def merge_revisions_into_gold(spark: SparkSession, gold_path: str, revs: DataFrame, work_path: str, start: str | None = None) -> dict:
     """Upsert the delivered changes that gold doesn't hold yet, by line id; returns the recorded state.
 
     What was applied to each line is kept under ``work_path``, so a run without new
     changes reads only revision ids and writes nothing, and one with few rewrites their
-    months only.
+    months only. With ``start``, a new gold is written from the one at that path and all changes.
     """
-    finish_interrupted(spark, gold_path, work_path)
-    applied = AppliedChanges(spark, storage.join(work_path, "applied"))
+    if not start:
+        finish_interrupted(spark, gold_path, work_path)
+    applied = AppliedChanges(spark, storage.join(work_path, "applied"), anew=bool(start))
     pending = applied.pending(revs).persist()
     months, emptied = [], []
-    if not pending.isEmpty():
-        gold, ids = layers.read_gold(spark, gold_path), small_side(pending.select("invoice_line_id"))
+    if start or not pending.isEmpty():
+        gold, ids = layers.read_gold(spark, start or gold_path), pending.select("invoice_line_id")
         new_rows = changed_gold_rows(pending).persist()
-        old_months = gold.join(ids, "invoice_line_id", "left_semi").select("year", "month")
+        old_months = gold.join(small_side(ids), "invoice_line_id", "left_semi").select("year", "month")
         months = _month_list(old_months.unionByName(new_rows.select("year", "month")))
-        if months:
-            kept = gold.where(_in_months(months)).join(ids, "invoice_line_id", "left_anti")
+        if start:
+            # The files of gold hold one month each, so only the new rows have to be dealt.
+            added = layers.laid_out(new_rows, layers.month_counts(new_rows))
+            emptied = _write_new(spark, without_keys(gold, ids, "invoice_line_id").unionByName(added), gold_path, start, months)
+        elif months:
+            kept = without_keys(gold.where(_in_months(months)), ids, "invoice_line_id")
             emptied = _replace_partitions(spark, kept.unionByName(new_rows), gold_path, work_path, months)
         applied.record(pending, revs)
         new_rows.unpersist()

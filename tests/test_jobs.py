@@ -13,7 +13,7 @@ from ledgerline import catalog
 from ledgerline import catalog_sql as q
 from ledgerline.operators import quality
 from ledgerline.plans import incremental, layers
-from ledgerline.sources import tables
+from ledgerline.sources import sinks, tables
 from tests.frames import duck_rows, spark_rows
 
 
@@ -320,3 +320,21 @@ def test_late_window_state_has_few_partitions(spark, sf001):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     state = catalog._stream_paths(spark, folder, "late_window_totals")[1].replace("file:", "") + "/state/0"
     assert len([p for p in os.listdir(state) if p.isdigit()]) == spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("job", ["merge_revisions_into_gold"])
+def test_first_changed_gold_is_written_once(spark, sf001, job, monkeypatch):
+    folder = _delivery_folder(sf001, [])
+    revs = pq.read_table(f"{sf001}/invoice_line_revisions.parquet")
+    # Changes of some years' lines only, so that other months come from the gold as it was.
+    pq.write_table(revs.filter(pc.less(pc.year(revs["date"]), 2017)), f"{folder}/invoice_line_revisions.parquet")
+    catalog.ensure_gold(spark, folder)
+    written = []
+    with monkeypatch.context() as m:
+        for write in ("write_partitioned", "export_parquet"):
+            m.setattr(sinks, write, lambda df, path, *a, _write=getattr(sinks, write), **k: (written.append(path), _write(df, path, *a, **k)))
+        first = spark_rows(getattr(catalog, job)(spark, folder))
+    assert len(written) == 1
+    views = {t: f"{folder}/{t}.parquet" for t in ("invoice_lines", "invoice_line_revisions", "category_codes")}
+    assert first == duck_rows(q.MERGE_REVISIONS_INTO_GOLD_SQL, views)[1]
+    assert spark_rows(getattr(catalog, job)(spark, folder)) == first

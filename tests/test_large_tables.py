@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators import clean, quality
+from ledgerline.operators import clean, joins, quality
 from ledgerline.plans import layers, modeling
 from ledgerline.sources.schemas import INVOICE_LINE_SCHEMA
 from tests.frames import spark_rows
@@ -68,3 +68,13 @@ def test_training_rows_are_not_copied_to_disk(lines):
     gold = clean.gold_rows(clean.add_calendar(lines))
     assert not modeling.split_rows(gold).storageLevel.useDisk
     assert not modeling.keyed_linear(gold)[0].storageLevel.useDisk
+
+
+def test_many_keys_are_left_out_by_hash(spark, monkeypatch):
+    df = spark.createDataFrame([("a", 1), ("bb", 2), ("bb", 3), ("cc", 4), ("ddd", 5), (None, 6)], "k string, v int")
+    keys = spark.createDataFrame([("a",), ("bb",)], "k string")
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 1)
+    # Lengths as hashes: "cc" has the one of "bb".
+    monkeypatch.setattr(joins.F, "xxhash64", lambda c: F.coalesce(F.length(c), F.lit(0)))
+    rest = joins.without_keys(df, keys, "k")
+    assert sorted(r.v for r in rest.collect()) == [4, 5, 6]
