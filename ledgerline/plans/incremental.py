@@ -148,17 +148,26 @@ def merge_revisions_into_gold(spark: SparkSession, gold_path: str, revs: DataFra
     return _write_state(spark, storage.join(work_path, "merge_state.json"), applied.state.get("position", [None])[0], months, emptied)
 
 
-def refresh_gold_months(spark: SparkSession, gold_path: str, lines: DataFrame, revs: DataFrame, work_path: str) -> dict:
-    """Rebuild only the months the changes touch from the current line states."""
-    finish_interrupted(spark, gold_path, work_path)
+def refresh_gold_months(spark: SparkSession, gold_path: str, lines: DataFrame, revs: DataFrame, work_path: str, start: str | None = None) -> dict:
+    """Rebuild only the months the changes touch from the current line states.
+
+    With ``start``, a new gold is written: those months, and the others of the gold at that path.
+    """
+    if not start:
+        finish_interrupted(spark, gold_path, work_path)
     distinct = revisions.distinct_revisions(revs).persist()
     months = _month_list(revisions.touched_months(lines, distinct))
-    if months:
+    emptied = []
+    if months or start:
         current = revisions.apply_revisions(lines, distinct).select(*LINE_COLUMNS)
         rebuilt = clean.gold_rows(layers.bronze_rows(current).where(_in_months(months)))
-        emptied = _replace_partitions(spark, rebuilt, gold_path, work_path, months)
-    else:
-        emptied = []
+        if start:
+            dates = layers.bronze_rows(lines.select("date").unionByName(distinct.select("date")))
+            others = layers.read_gold(spark, start).where(~_in_months(months))
+            dealt = layers.laid_out(rebuilt, layers.month_counts(dates.where(_in_months(months))))
+            emptied = _write_new(spark, dealt.unionByName(others), gold_path, start, months)
+        else:
+            emptied = _replace_partitions(spark, rebuilt, gold_path, work_path, months)
     top = distinct.agg(F.max("revision_id")).first()[0]
     state = _write_state(spark, storage.join(work_path, "refresh_state.json"), top, months, emptied)
     distinct.unpersist()

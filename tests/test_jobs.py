@@ -322,7 +322,7 @@ def test_late_window_state_has_few_partitions(spark, sf001):
     assert len([p for p in os.listdir(state) if p.isdigit()]) == spark.sparkContext.defaultParallelism
 
 
-@pytest.mark.parametrize("job", ["merge_revisions_into_gold"])
+@pytest.mark.parametrize("job", ["merge_revisions_into_gold", "refresh_gold_months"])
 def test_first_changed_gold_is_written_once(spark, sf001, job, monkeypatch):
     folder = _delivery_folder(sf001, [])
     revs = pq.read_table(f"{sf001}/invoice_line_revisions.parquet")
