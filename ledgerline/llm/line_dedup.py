@@ -5,105 +5,56 @@ MinHash signatures are cut into bands; lines that share a band are candidates, a
 exact Jaccard similarity of their shingles decides. Linked lines form components by
 union-find over the cluster, of which the first line stays.
 
-Lines that share a band are compared in one task, which settles near copies by meeting
-one of them and other lines by their rarest shingles. A band with very many lines is cut
-into parts, and tasks take pairs of parts. Signatures and comparisons are NumPy on Arrow
-batches; everything else is SQL functions.
+In a band's group every line is first compared with one hub. Lines that this leaves
+unconnected meet a few of the connected ones, and only those still left are compared
+with the whole group. So a group of a million near copies costs some millions of
+comparisons, not their square. All of it is SQL functions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import random
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.shared import SPACES, components, saved, small_side, tiles
-from ledgerline.llm.similar_sets import distinct, linked_groups
-from ledgerline.llm.word_arrays import ODD_3, mix, slices
+from ledgerline.llm.shared import SPACES, components, gathered, if_small, saved, small_side
 
-SHINGLE = 12  # characters
+SHINGLE = 12  # characters; bytes in signatures
 BANDS, ROWS = 8, 3  # a pair with a similarity of 0.8 shares a band in 99.7 % of cases
-PART = 32_768  # lines of one band that a task holds on each side
-SIGNED_BYTES = 250_000  # of lines signed at a time, to stay within a core's cache
-_TURNS = np.random.default_rng(5).integers(0, 1 << 64, (BANDS, ROWS), np.uint64)
-
-
-def window_hashes(codes: np.ndarray, n: int) -> np.ndarray:
-    """A hash of the ``n`` codes from each place on; zeros follow the last one."""
-    ahead = lambda x, k: np.concatenate([x[k:], np.zeros(min(k, len(x)), np.uint64)])
-    power = lambda k: np.uint64(pow(int(ODD_3), k, 1 << 64))
-    total, part, done, width = np.zeros(len(codes), np.uint64), codes, 0, 1
-    while width <= n:
-        # ``part`` covers ``width`` codes; those that add up to n are joined.
-        if n & width:
-            total, done = total * power(width) + ahead(part, done), done + width
-        part, width = part * power(width) + ahead(part, width), 2 * width
-    return total
-
-
-def line_shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the shingles at each character that isn't ASCII white space, line after line, and their numbers."""
-    lengths = np.asarray(pc.utf8_length(lines)).astype(np.int64)
-    text = "".join(f"{x}\n" + "\n" * (SHINGLE - 1) for x in lines.to_pylist())
-    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
-    # Lines hold no line ends: these are what parts them, and count as nothing.
-    codes = np.where(codes == 10, np.uint64(0), codes + np.uint64(1))
-    starts = (codes != 0) & (codes != 33) & ((codes < 10) | (codes > 14))
-    ends = np.cumsum(lengths + SHINGLE)
-    before = np.concatenate([[0], np.cumsum(starts)])
-    return mix(window_hashes(codes, SHINGLE)[starts]), before[ends] - before[ends - lengths - SHINGLE]
-
-
-def band_keys(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A hash for each band of each line's MinHash signature: lines x bands. No line is empty."""
-    starts = np.cumsum(counts) - counts
-    keys = np.zeros((len(counts), BANDS), np.uint64)
-    for band, turns in enumerate(_TURNS):
-        keys[:, band] = band + 1
-        for turn in turns:
-            # Turning bits over gives another order of the hashes.
-            keys[:, band] = keys[:, band] * ODD_3 + np.minimum.reduceat(shingles ^ turn, starts)
-    return mix(keys)
-
-
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for batch in slices(whole, "line", SIGNED_BYTES):
-            keys = band_keys(*line_shingles(batch.column("line")))
-            bands = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * BANDS), pa.array(keys.view(np.int64).ravel()))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "text_hash", "at", "h")), bands], ["id", "text_hash", "at", "h", "bands"])
-
-
-def _compare(percent: int):
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-
-        def work(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
-            table = pa.Table.from_batches(rows).combine_chunks()
-            h, tile = table["h"].to_numpy(), table["tile"].to_numpy()
-            found = [distinct(*line_shingles(b.column("line"))) for r in table.to_batches() for b in slices(r, "line")]
-            shingles, counts = (np.concatenate(x) for x in zip(*found))
-            label = linked_groups(shingles, counts, np.cumsum(np.concatenate([[0], tile[1:] != tile[:-1]])), percent)
-            linked = np.flatnonzero(label != np.arange(len(label)))
-            return pa.RecordBatch.from_arrays([pa.array(h[linked]), pa.array(h[label[linked]])], ["a", "b"])
-
-        for whole in batches:
-            for batch in slices(whole, "line"):
-                tile = batch.column("tile").to_numpy()
-                # Rows arrive tile by tile: all but the last tile of a slice are complete.
-                last = int(np.searchsorted(tile, tile[-1]))
-                if last or (held and held[-1].column("tile")[-1].as_py() != tile[0]):
-                    yield work([*held, *([batch.slice(0, last)] if last else [])])
-                    held = []
-                held.append(batch.slice(last))
-        if held:
-            yield work(held)
-
-    return compare
+# Hashes below this, a quarter of all, come first in every row of a signature, so it needs no others where a line has any.
+EARLY = -(1 << 30)
+WHOLE = 32  # shingles at a line's start that are used whatever their hash, for short and repetitive lines
+ANCHORS = 16  # connected members of a group with which each unconnected one is compared before it meets the whole group
+PART = 4_096  # lines of one band that a task compares with others at a time
+_draw = random.Random(5)
+_TURNS = [_draw.getrandbits(30) for _ in range(BANDS * ROWS)]
+
+
+def shingle_set(line: str) -> F.Column:
+    """Hashes of the different shingles at each character of a line that isn't ASCII white space."""
+    found = F.regexp_extract_all(line, F.lit(rf"(?s)(?=(\S.{{0,{SHINGLE - 1}}}))"), F.lit(1))
+    return F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))
+
+
+def signatures(lines: DataFrame) -> DataFrame:
+    """``id``, ``text_hash``, ``at`` and ``h`` of each line with its MinHash signature ``least``.
+
+    Turning bits over gives every row of the signature another order of the shingles' hashes.
+    """
+    place = ["id", "text_hash", "at", "h"]
+    text = lines.select(*place, F.col("line").cast("binary").alias("bytes"))
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.octet_length("bytes") - (SHINGLE - 1)))
+    each = text.select(*place, "bytes", F.explode(starts).alias("start"))
+    each = each.select(*place, "start", F.hash(F.substring("bytes", F.col("start"), F.lit(SHINGLE))).alias("x"))
+    each = each.where((F.col("start") <= WHOLE) | (F.col("x") < EARLY))
+    least = each.groupBy(*place).agg(*(F.min(F.col("x").bitwiseXOR(F.lit(t))).alias(f"m{k}") for k, t in enumerate(_TURNS)))
+    return least.select(*place, F.array(*(f"m{k}" for k in range(len(_TURNS)))).alias("least"))
+
+
+def alike(a: str, b: str) -> F.Column:
+    """Whether two signatures agree in half their rows, as all but 1 in 5,000 do at a similarity of 0.8."""
+    return sum((F.col(a)[k] == F.col(b)[k]).cast("int") for k in range(len(_TURNS))) >= len(_TURNS) // 2
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -114,22 +65,58 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return each.withColumn("line", plain).where("line != ''").withColumn("h", F.xxhash64("line"))
 
 
+def linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` of lines (``x`` and ``y``) whose shingles have a Jaccard similarity of at least ``percent``/100."""
+    n = pairs.count()
+    left = texts.select(F.col("h").alias("x"), F.col("line").alias("x_line")).join(if_small(pairs, n), "x")
+    both = left.join(texts.select(F.col("h").alias("y"), F.col("line").alias("y_line")), "y")
+    sets = both.select("x", "y", shingle_set("x_line").alias("a"), shingle_set("y_line").alias("b"))
+    sizes = sets.select("x", "y", F.size(F.array_intersect("a", "b")).alias("common"), (F.size("a") + F.size("b")).alias("sizes"))
+    return sizes.where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select("x", "y")
+
+
 def similar_lines(lines: DataFrame, signed: DataFrame, percent: int = 80) -> DataFrame:
     """``node`` and ``component`` of lines (by their hash ``h``) that links of at least ``percent``/100 connect.
 
-    ``signed`` has the ``bands`` of each line, so that only candidates are read again.
+    ``signed`` has the signature of each line, so that only candidates are read again.
     """
-    keyed = signed.select("h", F.explode("bands").alias("band"))
+    bands = F.array(*(F.xxhash64(F.lit(b), *(F.col("least")[k] for k in range(b * ROWS, (b + 1) * ROWS))) for b in range(BANDS)))
+    keyed = signed.select("h", F.explode(bands).alias("band"))
     shared = saved(keyed.groupBy("band").agg(F.min("h").alias("a"), F.max("h").alias("b")).where("a < b").select("band"))
     groups = saved(keyed.join(small_side(shared), "band", "left_semi").distinct())
     # Near copies share most of their bands: of bands with the same lines, one is enough.
-    alike = groups.groupBy("band").agg(F.count("*").alias("n"), F.min("h").alias("first"), F.bit_xor("h").alias("all"))
-    chosen = saved(alike.groupBy("n", "first", "all").agg(F.min("band").alias("band")).select("band"))
-    met = groups.join(small_side(chosen), "band", "left_semi").select("h", F.col("band").alias("key"), F.lit(0).alias("level"))
-    met = saved(tiles(met, ["h"], 0, PART).select("tile", "h"))
-    texts = lines.select("h", "line").join(small_side(saved(met.select("h").distinct())), "h", "left_semi").dropDuplicates(["h"])
-    links = texts.join(met, "h").repartition("tile").sortWithinPartitions("tile", "h").mapInArrow(_compare(percent), "a long, b long")
-    return components(links)
+    members = groups.groupBy("band").agg(F.count("*").alias("n"), F.min("h").alias("first"), F.bit_xor("h").alias("all"))
+    chosen = saved(members.groupBy("n", "first", "all").agg(F.min("band").alias("band")).select("band"))
+    met = saved(groups.join(small_side(chosen), "band", "left_semi"))
+    n = met.count()
+    involved = saved(gathered(met.select("h").distinct(), n))
+    texts = saved(lines.select("h", "line").join(small_side(involved), "h", "left_semi").dropDuplicates(["h"]))
+    marks = signed.select("h", "least").join(small_side(involved), "h", "left_semi").dropDuplicates(["h"])
+    state = saved(met.join(marks, "h").select("band", "h", "least", F.col("h").alias("label")))
+
+    first = Window.partitionBy("band").orderBy("h")
+    links = met.select(F.col("h").alias("node"), F.col("h").alias("component")).limit(0)
+    for step in ("hub", "anchors", "all"):
+        # Members that carry a group's commonest label are connected already.
+        counts = state.groupBy("band", "label").count().groupBy("band")
+        common = counts.agg(F.max_by("label", F.struct("count", "label")).alias("common"), F.count("*").alias("labels"), F.sum("count").alias("n")).where("labels > 1")
+        split = saved(state.join(common, "band").select(*state.columns, (F.col("label") == F.col("common")).alias("joined"), F.ceil(F.col("n") / PART).alias("parts")))
+        if split.isEmpty():
+            break
+        left, others = split.where("NOT joined"), split
+        if step == "hub":
+            left = split.withColumn("place", F.row_number().over(first)).where("place = 1")
+        elif step == "anchors":
+            others = split.where("joined").withColumn("place", F.row_number().over(first)).where(F.col("place") <= ANCHORS)
+        # Large groups are dealt over several tasks, each of which has all of ``left``.
+        left = left.select("band", F.explode(F.sequence(F.lit(1).cast("long"), "parts")).alias("part"), F.col("h").alias("other"), F.col("least").alias("other_least"), F.col("label").alias("other_label"))
+        others = others.withColumn("part", F.pmod("h", "parts") + 1)
+        pairs = others.join(left, ["band", "part"]).where((F.col("label") != F.col("other_label")) & alike("least", "other_least"))
+        pairs = saved(pairs.select(F.least("h", "other").alias("x"), F.greatest("h", "other").alias("y")).distinct())
+        # Components found so far stand for the links that made them.
+        links = saved(components(linked(pairs, texts, percent).union(links)))
+        state = state.drop("label").join(small_side(links), F.col("h") == F.col("node"), "left").select("band", "h", "least", F.coalesce("component", "h").alias("label"))
+    return links
 
 
 def drop_similar_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -143,8 +130,7 @@ def drop_similar_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id
     text are one document, so they keep the same lines. Other columns pass unchanged.
     """
     lines = _lines(docs, id_col, text_col)
-    fields = f"id {lines.schema['id'].dataType.simpleString()}, text_hash long, at int, h long"
-    signed = saved(lines.select("id", "text_hash", "at", "h", "line").mapInArrow(_sign, f"{fields}, bands array<long>"))
+    signed = saved(signatures(lines))
     similar = saved(similar_lines(lines, signed, percent))
     place = F.struct("id", "text_hash", "at")
     placed = signed.select("id", "text_hash", "at", "h").join(small_side(similar), F.col("h") == F.col("node"), "left")
