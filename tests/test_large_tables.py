@@ -2,11 +2,12 @@
 
 import tempfile
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators import clean, joins, quality
+from ledgerline.operators import clean, joins, models, quality
 from ledgerline.plans import layers, modeling
 from ledgerline.sources.schemas import INVOICE_LINE_SCHEMA
 from tests.frames import spark_rows
@@ -70,6 +71,19 @@ def test_training_rows_are_not_copied_to_disk(lines):
     assert not modeling.keyed_linear(gold)[0].storageLevel.useDisk
 
 
+def test_boosted_trees_read_large_tables_in_small_parts(spark, monkeypatch):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.range(0, 120, 1, 12).select(*(F.col("id").cast("double").alias(c) for c in (*models.FEATURES, models.LABEL)))
+    rows.write.mode("overwrite").parquet(out)
+    monkeypatch.setattr(models, "GBTRegressor", lambda **_: SimpleNamespace(fit=lambda df: df.rdd.getNumPartitions()))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    assert models.fit_gbt(spark.read.parquet(out)) < 12
+    monkeypatch.setattr(models, "LARGE_PER_CORE", 0)
+    monkeypatch.setattr(models, "SCAN_BYTES", 1 << 20)
+    assert models.fit_gbt(spark.read.parquet(out)) == 12
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
 def test_many_keys_are_left_out_by_hash(spark, monkeypatch):
     df = spark.createDataFrame([("a", 1), ("bb", 2), ("bb", 3), ("cc", 4), ("ddd", 5), (None, 6)], "k string, v int")
     keys = spark.createDataFrame([("a",), ("bb",)], "k string")
